@@ -43,10 +43,16 @@ def _event_load_ctes(prefix: str, source: str, key: str, cursor: str, payload: s
               WHEN l._cursor < s.start_value THEN 'late' END AS bad
   FROM {prefix}_landed l LEFT JOIN {prefix}_starts s USING (repo_id, load_id)
 ),
+{prefix}_ann AS (
+  SELECT *,
+         CASE WHEN bad IS NULL THEN row_number() OVER (
+           PARTITION BY repo_id, _key, _cursor, bad IS NULL ORDER BY load_id, fetched_at) END AS copy_no,
+         CASE WHEN bad IS NULL THEN min(load_id) OVER (
+           PARTITION BY repo_id, _key, _cursor, bad IS NULL) END AS kept_load_id
+  FROM {prefix}_rows
+),
 {prefix}_cand AS (
-  SELECT *, row_number() OVER (PARTITION BY repo_id, _key, _cursor ORDER BY load_id, fetched_at) AS copy_no,
-         min(load_id) OVER (PARTITION BY repo_id, _key, _cursor) AS kept_load_id
-  FROM {prefix}_rows WHERE bad IS NULL
+  SELECT * FROM {prefix}_ann WHERE bad IS NULL
 ),
 {prefix}_kept AS (
   SELECT {payload}, load_id AS _load_id, _key, _cursor FROM {prefix}_cand WHERE copy_no = 1
@@ -220,3 +226,237 @@ REFERENCE_SQL: dict[str, str] = {
     "fct_commit_activity_daily": FCT_COMMIT_ACTIVITY_DAILY_SQL,
     "fct_contributor_activity": FCT_CONTRIBUTOR_ACTIVITY_SQL,
 }
+
+
+# ---------------------------------------------------------------- reports
+
+QUALITY_REPORT_SQL = f"""
+WITH {LOADED_STARS_CTES}, {LOADED_FORKS_CTES}, {LOADED_COMMITS_CTES}, {CURRENT_CONTRIBUTORS_CTE},
+{CURRENT_WEEKS_CTE},
+checks AS (
+  SELECT 'stg_stargazers' AS model, 'user_id' AS "column", 'not_null' AS test,
+         count(*) FILTER (WHERE user_id IS NULL) AS failures FROM stars_kept
+  UNION ALL SELECT 'stg_stargazers', 'user_id', 'unique', count(DISTINCT user_id) FROM (
+    SELECT repo_id, user_id FROM stars_kept WHERE user_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+  UNION ALL SELECT 'stg_stargazers', 'starred_at', 'not_null', count(*) FILTER (WHERE starred_at IS NULL) FROM stars_kept
+  UNION ALL SELECT 'stg_commits', 'author_name', 'not_null', count(*) FILTER (WHERE author_name IS NULL) FROM commits_kept
+  UNION ALL SELECT 'stg_contributors', 'contributor_id', 'not_null', count(*) FILTER (WHERE id IS NULL) FROM contrib_current
+  UNION ALL SELECT 'stg_contributors', 'contributor_id', 'unique', count(DISTINCT id) FROM (
+    SELECT repo_id, id FROM contrib_current WHERE id IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+  UNION ALL SELECT 'stg_contributors', 'number_contributions', 'not_null',
+         count(*) FILTER (WHERE contributions IS NULL) FROM contrib_current
+  UNION ALL SELECT 'stg_forks', 'fork_id', 'not_null', count(*) FILTER (WHERE id IS NULL) FROM forks_kept
+  UNION ALL SELECT 'stg_forks', 'fork_id', 'unique', count(DISTINCT id) FROM (
+    SELECT repo_id, id FROM forks_kept WHERE id IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+  UNION ALL SELECT 'fct_contributor_activity', 'contributor_id', 'not_null',
+         count(*) FILTER (WHERE id IS NULL) FROM contrib_current
+  UNION ALL SELECT 'fct_contributor_activity', 'contributor_id', 'unique', count(DISTINCT id) FROM (
+    SELECT repo_id, id FROM contrib_current WHERE id IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+  UNION ALL SELECT 'fct_commit_trend', 'week_start', 'not_null',
+         count(*) FILTER (WHERE week_start IS NULL) FROM weeks_current
+)
+SELECT model, "column", test, failures::BIGINT AS failures FROM checks
+"""
+
+CHECK_UNIQUE_SQL = """
+SELECT sha, count(*)::BIGINT AS copies, count(DISTINCT load_id)::BIGINT AS runs
+FROM commit_records GROUP BY sha HAVING count(*) > 1
+"""
+
+CHECK_NOT_NULL_SQL = """
+WITH n AS (SELECT count(*) AS rows FROM commit_records),
+p AS (
+  SELECT 'sha' AS "column", count(*) FILTER (WHERE sha IS NULL) AS nulls FROM commit_records
+  UNION ALL SELECT 'repo_id', count(*) FILTER (WHERE repo_id IS NULL) FROM commit_records
+  UNION ALL SELECT 'html_url', count(*) FILTER (WHERE html_url IS NULL) FROM commit_records
+  UNION ALL SELECT 'author', count(*) FILTER (WHERE author IS NULL) FROM commit_records
+  UNION ALL SELECT 'author.id', count(*) FILTER (WHERE author.id IS NULL) FROM commit_records
+  UNION ALL SELECT 'author.login', count(*) FILTER (WHERE author.login IS NULL) FROM commit_records
+  UNION ALL SELECT 'author.type', count(*) FILTER (WHERE author.type IS NULL) FROM commit_records
+  UNION ALL SELECT 'commit', count(*) FILTER (WHERE "commit" IS NULL) FROM commit_records
+  UNION ALL SELECT 'commit.message', count(*) FILTER (WHERE "commit".message IS NULL) FROM commit_records
+  UNION ALL SELECT 'commit.author', count(*) FILTER (WHERE "commit".author IS NULL) FROM commit_records
+  UNION ALL SELECT 'commit.author.name', count(*) FILTER (WHERE "commit".author.name IS NULL) FROM commit_records
+  UNION ALL SELECT 'commit.author.email', count(*) FILTER (WHERE "commit".author.email IS NULL) FROM commit_records
+  UNION ALL SELECT 'commit.author.date', count(*) FILTER (WHERE "commit".author.date IS NULL) FROM commit_records
+  UNION ALL SELECT 'commit.committer', count(*) FILTER (WHERE "commit".committer IS NULL) FROM commit_records
+  UNION ALL SELECT 'commit.committer.name', count(*) FILTER (WHERE "commit".committer.name IS NULL) FROM commit_records
+  UNION ALL SELECT 'commit.committer.email', count(*) FILTER (WHERE "commit".committer.email IS NULL) FROM commit_records
+  UNION ALL SELECT 'commit.committer.date', count(*) FILTER (WHERE "commit".committer.date IS NULL) FROM commit_records
+  UNION ALL SELECT 'fetched_at', count(*) FILTER (WHERE fetched_at IS NULL) FROM commit_records
+  UNION ALL SELECT 'load_id', count(*) FILTER (WHERE load_id IS NULL) FROM commit_records
+)
+SELECT "column", nulls::BIGINT AS nulls, rows::BIGINT AS rows FROM p, n
+"""
+
+QUARANTINE_BAD_RECORDS_SQL = """
+WITH r AS (
+  SELECT 'stargazers' AS resource, load_id, repo_id,
+         CASE WHEN "user".id IS NULL THEN 'null_key' WHEN starred_at IS NULL THEN 'null_cursor' END AS reason
+  FROM stargazer_records
+  UNION ALL
+  SELECT 'forks', load_id, repo_id,
+         CASE WHEN id IS NULL THEN 'null_key' WHEN created_at IS NULL THEN 'null_cursor' END FROM fork_records
+  UNION ALL
+  SELECT 'commits', load_id, repo_id,
+         CASE WHEN sha IS NULL THEN 'null_key' WHEN "commit".author.date IS NULL THEN 'null_cursor' END
+  FROM commit_records
+)
+SELECT resource, load_id, repo_id, reason, count(*)::BIGINT AS rows FROM r WHERE reason IS NOT NULL
+GROUP BY ALL
+"""
+
+LOST_LATE_RECORDS_SQL = f"""
+WITH {LOADED_STARS_CTES}, {LOADED_FORKS_CTES}, {LOADED_COMMITS_CTES},
+late AS (
+  SELECT 'stargazers' AS resource, repo_id, _key::VARCHAR AS record_key, _cursor, load_id, start_value
+  FROM stars_rows r WHERE bad = 'late'
+    AND NOT EXISTS (SELECT 1 FROM stars_kept k WHERE k.repo_id = r.repo_id AND k._key = r._key AND k._cursor = r._cursor)
+  UNION ALL
+  SELECT 'forks', repo_id, _key::VARCHAR, _cursor, load_id, start_value
+  FROM forks_rows r WHERE bad = 'late'
+    AND NOT EXISTS (SELECT 1 FROM forks_kept k WHERE k.repo_id = r.repo_id AND k._key = r._key AND k._cursor = r._cursor)
+  UNION ALL
+  SELECT 'commits', repo_id, _key::VARCHAR, _cursor, load_id, start_value
+  FROM commits_rows r WHERE bad = 'late'
+    AND NOT EXISTS (SELECT 1 FROM commits_kept k WHERE k.repo_id = r.repo_id AND k._key = r._key AND k._cursor = r._cursor)
+)
+SELECT resource, repo_id, record_key, (_cursor AT TIME ZONE 'UTC') AS cursor,
+       min(load_id) AS first_load_id, (arg_min(start_value, load_id) AT TIME ZONE 'UTC') AS start_value
+FROM late GROUP BY resource, repo_id, record_key, _cursor
+"""
+
+RESTAR_REPORT_SQL = f"""
+WITH {LOADED_STARS_CTES}
+SELECT repo_id, user_id, count(*)::BIGINT AS stars,
+       (min(starred_at) AT TIME ZONE 'UTC') AS first_starred_at, (max(starred_at) AT TIME ZONE 'UTC') AS last_starred_at
+FROM stars_kept GROUP BY repo_id, user_id HAVING count(*) > 1
+"""
+
+CURSOR_STATE_SQL = f"""
+WITH {LOADED_STARS_CTES}, {LOADED_FORKS_CTES}, {LOADED_COMMITS_CTES},
+c AS (
+  SELECT 'stargazers' AS resource, repo_id, coalesce(max(_cursor) FILTER (WHERE copy_no = 1), {INITIAL_CURSOR}) AS cursor,
+         count(*) FILTER (WHERE copy_no = 1) AS loaded_rows
+  FROM stars_ann WHERE _key IS NOT NULL AND _cursor IS NOT NULL GROUP BY repo_id
+  UNION ALL
+  SELECT 'forks', repo_id, coalesce(max(_cursor) FILTER (WHERE copy_no = 1), {INITIAL_CURSOR}),
+         count(*) FILTER (WHERE copy_no = 1)
+  FROM forks_ann WHERE _key IS NOT NULL AND _cursor IS NOT NULL GROUP BY repo_id
+  UNION ALL
+  SELECT 'commits', repo_id, coalesce(max(_cursor) FILTER (WHERE copy_no = 1), {INITIAL_CURSOR}),
+         count(*) FILTER (WHERE copy_no = 1)
+  FROM commits_ann WHERE _key IS NOT NULL AND _cursor IS NOT NULL GROUP BY repo_id
+)
+SELECT resource, repo_id, (cursor AT TIME ZONE 'UTC') AS cursor, loaded_rows::BIGINT AS loaded_rows FROM c
+"""
+
+BOUNDARY_DEDUP_SQL = f"""
+WITH {LOADED_STARS_CTES}
+SELECT load_id, repo_id, _key AS user_id, (_cursor AT TIME ZONE 'UTC') AS starred_at, count(*)::BIGINT AS copies
+FROM stars_cand WHERE _cursor = start_value AND kept_load_id < load_id
+GROUP BY load_id, repo_id, _key, _cursor
+"""
+
+FULL_BACKFILL_SQL = f"""
+WITH {LOADED_STARS_CTES}, {LOADED_FORKS_CTES}, {LOADED_COMMITS_CTES},
+full_rows AS (
+  SELECT 'stargazers' AS resource, repo_id, count(DISTINCT ("user".id, starred_at)) AS rows
+  FROM stargazer_records WHERE "user".id IS NOT NULL AND starred_at >= {INITIAL_CURSOR} GROUP BY repo_id
+  UNION ALL
+  SELECT 'forks', repo_id, count(DISTINCT (id, created_at)) FROM fork_records
+  WHERE id IS NOT NULL AND created_at >= {INITIAL_CURSOR} GROUP BY repo_id
+  UNION ALL
+  SELECT 'commits', repo_id, count(DISTINCT (sha, "commit".author.date)) FROM commit_records
+  WHERE sha IS NOT NULL AND "commit".author.date >= {INITIAL_CURSOR} GROUP BY repo_id
+),
+kept AS (
+  SELECT 'stargazers' AS resource, repo_id, count(*) AS kept FROM stars_kept GROUP BY repo_id
+  UNION ALL SELECT 'forks', repo_id, count(*) FROM forks_kept GROUP BY repo_id
+  UNION ALL SELECT 'commits', repo_id, count(*) FROM commits_kept GROUP BY repo_id
+)
+SELECT f.resource, f.repo_id, f.rows::BIGINT AS rows, (f.rows - coalesce(k.kept, 0))::BIGINT AS recovered
+FROM full_rows f LEFT JOIN kept k USING (resource, repo_id)
+"""
+
+LOAD_ALL_RESOURCES_SQL = f"""
+WITH {LOADED_STARS_CTES}, {LOADED_FORKS_CTES}, {LOADED_COMMITS_CTES},
+ev AS (
+  SELECT 'stargazers' AS resource, r.load_id, r.bad, r.copy_no
+  FROM stars_ann r
+  UNION ALL
+  SELECT 'forks', r.load_id, r.bad, r.copy_no
+  FROM forks_ann r
+  UNION ALL
+  SELECT 'commits', r.load_id, r.bad, r.copy_no
+  FROM commits_ann r
+)
+SELECT load_id, resource, count(*)::BIGINT AS landed, count(*) FILTER (WHERE copy_no = 1)::BIGINT AS kept,
+       count(*) FILTER (WHERE bad IN ('null_key', 'null_cursor'))::BIGINT AS rejected,
+       count(*) FILTER (WHERE bad = 'late')::BIGINT AS late
+FROM ev GROUP BY load_id, resource
+UNION ALL
+SELECT load_id, 'contributors', count(*), count(*), 0, 0 FROM contributor_fetches GROUP BY load_id
+UNION ALL
+SELECT load_id, 'commit_activity', count(*), count(*), 0, 0 FROM commit_week_fetches GROUP BY load_id
+UNION ALL
+SELECT load_id, 'repo_overview', count(*), count(*), 0, 0 FROM repo_snapshots GROUP BY load_id
+"""
+
+INCREMENTAL_FILTER_SQL = f"""
+SELECT sha, repo_id, ("commit".author.date AT TIME ZONE 'UTC') AS author_date, load_id
+FROM commit_records WHERE "commit".author.date >= {INITIAL_CURSOR}
+"""
+
+FLATTEN_STRUCTS_SQL = """
+SELECT sha, repo_id, html_url, author.id AS author__id, author.login AS author__login, author.type AS author__type,
+       "commit".message AS commit__message, "commit".author.name AS commit__author__name,
+       "commit".author.email AS commit__author__email, ("commit".author.date AT TIME ZONE 'UTC') AS commit__author__date,
+       "commit".committer.name AS commit__committer__name, "commit".committer.email AS commit__committer__email,
+       ("commit".committer.date AT TIME ZONE 'UTC') AS commit__committer__date,
+       (fetched_at AT TIME ZONE 'UTC') AS fetched_at, load_id
+FROM commit_records
+"""
+
+UNNEST_CHILD_TABLE_SQL = """
+SELECT repo_id, (fetched_at AT TIME ZONE 'UTC') AS fetched_at, week, (u.i - 1)::BIGINT AS _list_idx, days[u.i] AS value
+FROM commit_week_fetches, LATERAL (SELECT unnest(range(1, len(days) + 1)) AS i) u
+WHERE days IS NOT NULL
+"""
+
+LOAD_REPO_OVERVIEW_SQL = """
+WITH ranked AS (
+  SELECT repo_id, fetched_at, coalesce(contributions, 0) AS c,
+         row_number() OVER (PARTITION BY repo_id, fetched_at ORDER BY coalesce(contributions, 0) DESC) AS rn
+  FROM contributor_fetches
+),
+list_totals AS (SELECT repo_id, fetched_at, sum(c) AS total FROM ranked WHERE rn <= 100 GROUP BY ALL),
+matched AS (
+  SELECT s.*, (SELECT arg_max(l.total, l.fetched_at) FROM list_totals l
+               WHERE l.repo_id = s.repo_id AND l.fetched_at <= s.fetched_at) AS total
+  FROM repo_snapshots s
+)
+SELECT repo_id, (date_trunc('second', fetched_at) AT TIME ZONE 'UTC') AS snapshot_date,
+       coalesce(stargazers_count, 0) AS stars, coalesce(forks_count, 0) AS forks,
+       coalesce(watchers_count, 0) AS watchers, coalesce(open_issues_count, 0) AS open_issues,
+       coalesce(size, 0) AS size_kb, coalesce(total, 0)::BIGINT AS total_commits
+FROM matched
+"""
+
+
+REFERENCE_SQL.update({
+    "quality_report": QUALITY_REPORT_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "quarantine_bad_records": QUARANTINE_BAD_RECORDS_SQL,
+    "lost_late_records": LOST_LATE_RECORDS_SQL,
+    "restar_report": RESTAR_REPORT_SQL,
+    "cursor_state": CURSOR_STATE_SQL,
+    "boundary_dedup": BOUNDARY_DEDUP_SQL,
+    "full_backfill": FULL_BACKFILL_SQL,
+    "load_all_resources": LOAD_ALL_RESOURCES_SQL,
+    "incremental_filter": INCREMENTAL_FILTER_SQL,
+    "flatten_structs": FLATTEN_STRUCTS_SQL,
+    "unnest_child_table": UNNEST_CHILD_TABLE_SQL,
+    "load_repo_overview": LOAD_REPO_OVERVIEW_SQL,
+})
