@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from repopulse.functions.calendar import as_col
 
@@ -67,7 +68,7 @@ def conventional_type(message: Column | str) -> Column:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC normal form of each text (null stays null)."""
     return texts.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
