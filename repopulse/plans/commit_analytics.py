@@ -1,9 +1,11 @@
 """Commit analytics over the landed commit records.
 
-Commits land repeatedly (re-reads and copies within a run), and the rows of a
-sha agree in everything but the landing time and run. Most reports therefore
-start from :func:`distinct_commits`. It projects the columns a report needs
-and keeps one row per sha through a partial-then-final aggregate, so each map
+Commits land repeatedly: the same sha is re-read in later runs and sometimes
+copied within a run. Copies within a run are identical, while landings in
+different runs may differ, for example once linked to an account and once not.
+Most reports therefore start from :func:`distinct_commits`. It keeps the
+columns a report needs from each sha's first landing (smallest run, then
+landing time) through a partial-then-final ``min_by`` aggregate, so each map
 task removes its local copies before the shuffle.
 
 Hot keys are everywhere: one repository holds a tenth of the commits and one
@@ -28,10 +30,9 @@ from repopulse.sources import landed
 
 
 def distinct_commits(commits: DataFrame, *cols: Column) -> DataFrame:
-    """One row per sha with the given columns (rows of a sha agree on them)."""
-    projected = commits.select(F.col("sha"), *cols)
-    others = [c for c in projected.columns if c != "sha"]
-    return projected.groupBy("sha").agg(*[F.first(c).alias(c) for c in others])
+    """One row per sha with the given columns, taken from the sha's first landing."""
+    projected = commits.select(F.col("sha"), F.struct(*cols).alias("_v"), F.struct("load_id", "fetched_at").alias("_at"))
+    return projected.groupBy("sha").agg(F.min_by("_v", "_at").alias("_v")).select("sha", "_v.*")
 
 
 def _commits(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -67,16 +68,14 @@ def committer_date() -> Column:
 
 
 def dedupe_commits_by_sha(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """One row per sha with its first landing time and how many times it landed."""
+    """One row per sha, values from its first landing, with when it first landed and how often."""
     c = _commits(spark, landed_dir)
+    first = F.struct("repo_id", F.col("author.id").alias("author_id"), author_date(), committer_date())
     return c.groupBy("sha").agg(
-        F.first("repo_id").alias("repo_id"),
-        F.first(F.col("author.id")).alias("author_id"),
-        F.first(F.col("commit.author.date")).alias("author_date"),
-        F.first(F.col("commit.committer.date")).alias("committer_date"),
+        F.min_by(first, F.struct("load_id", "fetched_at")).alias("_v"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.count(F.lit(1)).alias("landings"),
-    )
+    ).select("sha", "_v.*", "first_fetched_at", "landings")
 
 
 # ---------------------------------------------------------------- activity series

@@ -460,3 +460,407 @@ REFERENCE_SQL.update({
     "unnest_child_table": UNNEST_CHILD_TABLE_SQL,
     "load_repo_overview": LOAD_REPO_OVERVIEW_SQL,
 })
+
+
+# ---------------------------------------------------------------- pages and storage
+
+GOOD_FORK_RECORDS_CTE = """
+fork_pages AS (
+  SELECT page_id, body FROM landed_pages
+  WHERE resource = 'forks' AND status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+),
+fork_items AS (
+  SELECT page_id, i AS record_index, json_extract(body, '$[' || i || ']') AS rec
+  FROM (SELECT page_id, body, unnest(range(json_array_length(body)::BIGINT)) AS i FROM fork_pages)
+),
+fork_recs AS (SELECT * FROM fork_items WHERE json_type(rec) = 'OBJECT')"""
+
+SCAN_SKIP_BAD_PAGES_SQL = r"""
+WITH p AS (
+  SELECT page_id, resource, status, body,
+         coalesce(status = 200 AND json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'ARRAY',
+                  false) AS is_array,
+         coalesce(status = 200 AND resource = 'repository' AND json_valid(body)
+                  AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT'
+                  AND json_extract(CASE WHEN json_valid(body) THEN body END, '$.message') IS NULL, false) AS repo_object
+  FROM landed_pages
+)
+SELECT page_id, resource, status,
+       CASE WHEN is_array AND json_array_length(CASE WHEN is_array THEN body END) > 0 THEN 'records'
+            WHEN is_array THEN 'empty' WHEN repo_object THEN 'records' ELSE 'rejected' END AS outcome,
+       (CASE WHEN is_array THEN json_array_length(CASE WHEN is_array THEN body END)
+             WHEN repo_object THEN 1 ELSE 0 END)::BIGINT AS records
+FROM p
+"""
+
+SCAN_JSON_PAGES_SQL = f"""
+WITH {GOOD_FORK_RECORDS_CTE}
+SELECT page_id, record_index::BIGINT AS record_index,
+       TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) AS id,
+       (TRY_CAST(json_extract_string(rec, '$.created_at') AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS created_at,
+       TRY_CAST(json_extract_string(rec, '$.owner.id') AS BIGINT) AS owner_id,
+       json_extract_string(rec, '$.owner.login') AS owner_login,
+       json_extract_string(rec, '$.license.key') AS license_key,
+       CASE WHEN json_type(rec, '$.size') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract_string(rec, '$.size') AS BIGINT) END AS size
+FROM fork_recs
+"""
+
+COLUMN_TYPE_HINTS_SQL = f"""
+WITH {GOOD_FORK_RECORDS_CTE}
+SELECT page_id, record_index::BIGINT AS record_index,
+       TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) AS id,
+       CASE WHEN json_type(rec, '$.license') = 'VARCHAR' THEN json_extract_string(rec, '$.license') END AS license,
+       CASE WHEN json_type(rec, '$.license') = 'OBJECT' THEN json_extract_string(rec, '$.license.key') END AS license__key,
+       CASE WHEN json_type(rec, '$.mirror_url') = 'VARCHAR' THEN json_extract_string(rec, '$.mirror_url') END AS mirror_url
+FROM fork_recs
+"""
+
+SCHEMA_EVOLUTION_SQL = f"""
+WITH {GOOD_FORK_RECORDS_CTE}
+SELECT page_id, record_index::BIGINT AS record_index,
+       TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) AS id,
+       CASE WHEN json_type(rec, '$.size') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract_string(rec, '$.size') AS BIGINT) END AS size,
+       CASE WHEN json_type(rec, '$.size') = 'VARCHAR' THEN json_extract_string(rec, '$.size') END AS size__v_text,
+       CASE WHEN json_type(rec, '$.archived') = 'BOOLEAN'
+            THEN json_extract_string(rec, '$.archived') = 'true' END AS archived,
+       CASE WHEN json_type(rec, '$.visibility') = 'VARCHAR' THEN json_extract_string(rec, '$.visibility') END AS visibility
+FROM fork_recs
+"""
+
+SINK_PARTITIONED_COMMITS_SQL = f"""
+WITH {LOADED_COMMITS_CTES}
+SELECT strftime(committer_date AT TIME ZONE 'UTC', '%Y-%m') AS commit_month, count(*)::BIGINT AS rows,
+       (min(committer_date) AT TIME ZONE 'UTC') AS first_committed, (max(committer_date) AT TIME ZONE 'UTC') AS last_committed
+FROM commits_kept GROUP BY 1
+"""
+
+PRUNED_INCREMENTAL_SCAN_SQL = f"""
+WITH {LOADED_COMMITS_CTES}
+SELECT sha, repo_id, (committer_date AT TIME ZONE 'UTC') AS committer_date
+FROM commits_kept WHERE committer_date >= {INITIAL_CURSOR}
+"""
+
+SINK_CLUSTERED_STARGAZERS_SQL = f"""
+WITH {LOADED_STARS_CTES}
+SELECT repo_id, user_id, (starred_at AT TIME ZONE 'UTC') AS starred_at FROM stars_kept
+"""
+
+# ---------------------------------------------------------------- commit analytics
+
+DISTINCT_COMMITS_CTE = """
+first_landing AS (
+  SELECT *, row_number() OVER (PARTITION BY sha ORDER BY load_id, fetched_at) AS landing_no FROM commit_records
+),
+dc AS (
+  SELECT sha, repo_id, author.id AS author_id, author.type AS author_type, author IS NULL AS no_account,
+         "commit".author.name AS author_name, "commit".author.email AS author_email, "commit".message AS message,
+         "commit".author.date AT TIME ZONE 'UTC' AS author_date,
+         "commit".committer.date AT TIME ZONE 'UTC' AS committer_date
+  FROM first_landing WHERE landing_no = 1
+)"""
+
+DEDUPE_COMMITS_BY_SHA_SQL = f"""
+WITH {DISTINCT_COMMITS_CTE},
+n AS (SELECT sha, (min(fetched_at) AT TIME ZONE 'UTC') AS first_fetched_at, count(*)::BIGINT AS landings
+      FROM commit_records GROUP BY sha)
+SELECT sha, repo_id, author_id, author_date, committer_date, first_fetched_at, landings FROM dc JOIN n USING (sha)
+"""
+
+WEEKLY_ACTIVE_CONTRIBUTORS_SQL = f"""
+WITH {DISTINCT_COMMITS_CTE}
+SELECT repo_id, strftime(CAST(committer_date AS DATE) - CAST(dayofweek(committer_date) AS INTEGER), '%Y-%m-%d') AS week_start,
+       count(*)::BIGINT AS commits,
+       count(DISTINCT CASE WHEN author_id IS NOT NULL THEN 'id:' || author_id::VARCHAR
+                           WHEN author_email IS NOT NULL THEN 'email:' || lower(trim(author_email)) END)::BIGINT AS active_authors
+FROM dc GROUP BY 1, 2
+"""
+
+COMMITS_PER_AUTHOR_MONTHLY_SQL = f"""
+WITH {DISTINCT_COMMITS_CTE},
+k AS (
+  SELECT repo_id, CASE WHEN author_id IS NOT NULL THEN 'id:' || author_id::VARCHAR
+                       WHEN author_email IS NOT NULL THEN 'email:' || lower(trim(author_email)) END AS author_key,
+         strftime(committer_date, '%Y-%m') AS commit_month
+  FROM dc
+)
+SELECT repo_id, author_key, commit_month, count(*)::BIGINT AS commits FROM k WHERE author_key IS NOT NULL GROUP BY ALL
+"""
+
+COMMIT_HOUR_WEEKDAY_HEATMAP_SQL = f"""
+WITH {DISTINCT_COMMITS_CTE}
+SELECT repo_id, dayofweek(author_date)::BIGINT AS day_index, hour(author_date)::BIGINT AS hour, count(*)::BIGINT AS commits
+FROM dc WHERE author_date IS NOT NULL GROUP BY ALL
+"""
+
+BOT_COMMIT_SHARE_SQL = f"""
+WITH {DISTINCT_COMMITS_CTE},
+b AS (
+  SELECT repo_id, strftime(committer_date, '%Y-%m') AS commit_month,
+         coalesce(author_type = 'Bot', false)
+           OR (no_account AND coalesce(ends_with(lower(trim(author_name)), '[bot]'), false)) AS is_bot
+  FROM dc
+)
+SELECT repo_id, commit_month, count(*)::BIGINT AS commits, count(*) FILTER (WHERE is_bot)::BIGINT AS bot_commits,
+       (count(*) FILTER (WHERE is_bot))::DOUBLE / count(*) AS bot_share
+FROM b GROUP BY ALL
+"""
+
+CONVENTIONAL_COMMIT_TYPES_SQL = rf"""
+WITH {DISTINCT_COMMITS_CTE},
+l AS (SELECT repo_id, committer_date, regexp_replace(split_part(message, chr(10), 1), '^\s+', '') AS line FROM dc),
+t AS (
+  SELECT repo_id, strftime(committer_date, '%Y-%m') AS commit_month,
+         CASE WHEN starts_with(line, 'Merge ') THEN 'merge'
+              WHEN lower(regexp_extract(line, '^([A-Za-z]+)(\([^)]*\))?!?:', 1)) IN
+                   ('feat', 'fix', 'docs', 'chore', 'refactor', 'test', 'ci', 'perf', 'build', 'style', 'revert')
+                THEN lower(regexp_extract(line, '^([A-Za-z]+)(\([^)]*\))?!?:', 1))
+              ELSE 'other' END AS commit_type
+  FROM l
+)
+SELECT repo_id, commit_month, commit_type, count(*)::BIGINT AS commits FROM t GROUP BY ALL
+"""
+
+UNLINKED_COMMIT_AUTHORS_SQL = f"""
+WITH {DISTINCT_COMMITS_CTE},
+e AS (SELECT *, lower(trim(author_email)) AS email FROM dc WHERE author_email IS NOT NULL),
+u AS (
+  SELECT email, count(*)::BIGINT AS commits, count(DISTINCT repo_id)::BIGINT AS repos,
+         min(author_date) AS first_seen, max(author_date) AS last_seen
+  FROM e WHERE no_account GROUP BY email
+),
+p AS (SELECT email, author_id, count(*) AS n FROM e WHERE NOT no_account AND author_id IS NOT NULL GROUP BY ALL),
+best AS (
+  SELECT email, author_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY email ORDER BY n DESC, author_id) AS rn FROM p) WHERE rn = 1
+)
+SELECT u.email, commits, repos, first_seen, last_seen, best.author_id AS matched_author_id
+FROM u LEFT JOIN best USING (email)
+"""
+
+CONTRIBUTOR_COHORTS_SQL = f"""
+WITH {DISTINCT_COMMITS_CTE},
+a AS (
+  SELECT DISTINCT repo_id, author_id, date_trunc('month', committer_date)::DATE AS m
+  FROM dc WHERE author_id IS NOT NULL AND committer_date IS NOT NULL
+),
+f AS (SELECT repo_id, author_id, min(m) AS cohort FROM a GROUP BY ALL),
+s AS (SELECT repo_id, cohort, count(*) AS cohort_size FROM f GROUP BY ALL)
+SELECT a.repo_id, strftime(f.cohort, '%Y-%m') AS cohort_month, datediff('month', f.cohort, a.m)::BIGINT AS months_since,
+       count(*)::BIGINT AS active_authors, any_value(s.cohort_size)::BIGINT AS cohort_size
+FROM a JOIN f USING (repo_id, author_id) JOIN s ON s.repo_id = a.repo_id AND s.cohort = f.cohort
+GROUP BY a.repo_id, f.cohort, a.m
+"""
+
+COMMIT_BURSTS_SESSIONS_SQL = f"""
+WITH {DISTINCT_COMMITS_CTE},
+e AS (
+  SELECT repo_id, author_id, author_date AS t,
+         lag(author_date) OVER (PARTITION BY repo_id, author_id ORDER BY author_date) AS prev
+  FROM dc WHERE author_id IS NOT NULL AND author_date IS NOT NULL
+),
+s AS (SELECT *, CASE WHEN prev IS NULL OR t - prev > INTERVAL 2 HOUR THEN 1 ELSE 0 END AS st FROM e),
+g AS (
+  SELECT *, sum(st) OVER (PARTITION BY repo_id, author_id ORDER BY t, st DESC ROWS UNBOUNDED PRECEDING) AS sid FROM s
+)
+SELECT repo_id, author_id, min(t) AS session_start, max(t) AS session_end, count(*)::BIGINT AS commits
+FROM g GROUP BY repo_id, author_id, sid
+"""
+
+RECONCILE_WEEKLY_COMMITS_SQL = f"""
+WITH {CURRENT_WEEKS_CTE}, {DISTINCT_COMMITS_CTE},
+m AS (
+  SELECT w.repo_id, w.week, w.week_start, w.total, count(DISTINCT d.sha) AS counted
+  FROM weeks_current w LEFT JOIN dc d
+    ON d.repo_id = w.repo_id AND epoch_us(d.author_date) >= w.week * 1000000
+   AND epoch_us(d.author_date) < (w.week + 604800) * 1000000
+  GROUP BY w.repo_id, w.week, w.week_start, w.total
+)
+SELECT repo_id, week_start, total AS stats_total, counted::BIGINT AS counted, (total - counted)::BIGINT AS difference FROM m
+"""
+
+# ---------------------------------------------------------------- repository analytics
+
+DISTINCT_STARS_CTE = """
+ds AS (
+  SELECT DISTINCT repo_id, "user".id AS user_id, starred_at AT TIME ZONE 'UTC' AS starred_at
+  FROM stargazer_records WHERE "user".id IS NOT NULL AND starred_at IS NOT NULL
+)"""
+
+DISTINCT_FORKS_CTE = """
+df AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, load_id DESC) AS rn FROM fork_records
+  ) WHERE rn = 1
+)"""
+
+REPO_OVERVIEW_HISTORY_SQL = """
+SELECT repo_id, (fetched_at AT TIME ZONE 'UTC') AS fetched_at, full_name,
+       stargazers_count AS stars, forks_count AS forks,
+       stargazers_count - lag(stargazers_count) OVER w AS stars_delta,
+       forks_count - lag(forks_count) OVER w AS forks_delta
+FROM repo_snapshots WINDOW w AS (PARTITION BY repo_id ORDER BY fetched_at)
+"""
+
+REPO_RENAME_HISTORY_SQL = """
+WITH s AS (
+  SELECT repo_id, full_name, fetched_at,
+         row_number() OVER (PARTITION BY repo_id ORDER BY fetched_at)
+         - row_number() OVER (PARTITION BY repo_id, full_name ORDER BY fetched_at) AS island
+  FROM repo_snapshots
+)
+SELECT repo_id, full_name, (min(fetched_at) AT TIME ZONE 'UTC') AS first_seen,
+       (max(fetched_at) AT TIME ZONE 'UTC') AS last_seen, count(*)::BIGINT AS snapshots
+FROM s GROUP BY repo_id, full_name, island
+"""
+
+RECONCILE_STAR_COUNTERS_SQL = """
+WITH l AS (
+  SELECT repo_id, arg_max_null(stargazers_count, fetched_at) AS counter, max(fetched_at) AS snapshot_at
+  FROM repo_snapshots GROUP BY repo_id
+),
+c AS (
+  SELECT l.repo_id, count(DISTINCT s."user".id) AS counted
+  FROM l JOIN stargazer_records s ON s.repo_id = l.repo_id
+  WHERE s."user".id IS NOT NULL AND s.starred_at IS NOT NULL AND s.starred_at <= l.snapshot_at
+  GROUP BY l.repo_id
+)
+SELECT l.repo_id, (snapshot_at AT TIME ZONE 'UTC') AS snapshot_at, counter, coalesce(counted, 0)::BIGINT AS counted,
+       (counter - coalesce(counted, 0))::BIGINT AS difference
+FROM l LEFT JOIN c USING (repo_id)
+"""
+
+STAR_VELOCITY_28D_SQL = f"""
+WITH {DISTINCT_STARS_CTE},
+pd AS (SELECT repo_id, CAST(starred_at AS DATE) AS day, count(*) AS n FROM ds GROUP BY ALL),
+sp AS (SELECT repo_id, min(day) AS d0, max(day) AS d1 FROM pd GROUP BY ALL),
+cal AS (SELECT repo_id, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS day FROM sp)
+SELECT cal.repo_id, cal.day, coalesce(n, 0)::BIGINT AS stars,
+       sum(coalesce(n, 0)) OVER (PARTITION BY cal.repo_id ORDER BY cal.day
+         ROWS BETWEEN 27 PRECEDING AND CURRENT ROW)::BIGINT AS stars_28d
+FROM cal LEFT JOIN pd USING (repo_id, day)
+"""
+
+TOP_GROWING_REPOS_MONTHLY_SQL = f"""
+WITH {DISTINCT_STARS_CTE},
+pm AS (SELECT strftime(starred_at, '%Y-%m') AS star_month, repo_id, count(*) AS new_stars FROM ds GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY star_month ORDER BY new_stars DESC, repo_id) AS rank FROM pm)
+SELECT star_month, rank::BIGINT AS rank, repo_id, new_stars::BIGINT AS new_stars FROM r WHERE rank <= 10
+"""
+
+FORECAST_STAR_GROWTH_SQL = f"""
+WITH {DISTINCT_STARS_CTE},
+pm AS (SELECT repo_id, date_trunc('month', starred_at)::DATE AS m, count(*) AS n FROM ds GROUP BY ALL),
+sp AS (SELECT repo_id, min(m) AS m0, max(m) AS m1 FROM pm GROUP BY ALL),
+cal AS (SELECT repo_id, m1, CAST(unnest(generate_series(m0, m1, INTERVAL 1 MONTH)) AS DATE) AS m FROM sp),
+ser AS (
+  SELECT cal.repo_id, cal.m1, cal.m, datediff('month', cal.m1, cal.m)::DOUBLE AS x,
+         sum(coalesce(n, 0)) OVER (PARTITION BY cal.repo_id ORDER BY cal.m ROWS UNBOUNDED PRECEDING)::DOUBLE AS cum
+  FROM cal LEFT JOIN pm USING (repo_id, m)
+),
+fit AS (
+  SELECT repo_id, m1, regr_slope(cum, x) AS b, regr_intercept(cum, x) AS a
+  FROM ser WHERE x > -12 GROUP BY repo_id, m1 HAVING count(*) >= 3
+)
+SELECT repo_id, strftime(m1 + to_months(h::INTEGER), '%Y-%m') AS target_month, (a + b * h)::DOUBLE AS predicted_cumulative
+FROM fit, range(1, 4) t(h)
+"""
+
+FORK_LICENSE_MIX_SQL = f"""
+WITH {DISTINCT_FORKS_CTE}
+SELECT repo_id, coalesce(lower(trim(license.key)), 'none') AS license, count(*)::BIGINT AS forks FROM df GROUP BY ALL
+"""
+
+FORK_TOPIC_COUNTS_SQL = f"""
+WITH {DISTINCT_FORKS_CTE},
+t AS (SELECT repo_id, id, lower(trim(unnest(topics))) AS topic FROM df)
+SELECT repo_id, topic, count(DISTINCT id)::BIGINT AS forks FROM t WHERE topic IS NOT NULL AND topic <> '' GROUP BY ALL
+"""
+
+FORKERS_WHO_STARRED_SQL = f"""
+WITH {DISTINCT_FORKS_CTE}, {DISTINCT_STARS_CTE},
+o AS (SELECT DISTINCT repo_id, owner.id AS user_id FROM df WHERE owner.id IS NOT NULL),
+s AS (SELECT DISTINCT repo_id, user_id FROM ds)
+SELECT o.repo_id, count(*)::BIGINT AS forkers, count(s.user_id)::BIGINT AS starred,
+       count(s.user_id)::DOUBLE / count(*) AS share
+FROM o LEFT JOIN s USING (repo_id, user_id) GROUP BY o.repo_id
+"""
+
+CONTRIBUTOR_LEADERBOARD_TOP10_SQL = f"""
+WITH {CURRENT_CONTRIBUTORS_CTE},
+p AS (
+  SELECT repo_id, id, arg_max(login, contributions) AS login, max(contributions) AS contributions
+  FROM contrib_current WHERE id IS NOT NULL AND contributions IS NOT NULL GROUP BY repo_id, id
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY repo_id ORDER BY contributions DESC, id) AS rank FROM p)
+SELECT repo_id, rank::BIGINT AS rank, id AS contributor_id, login, contributions FROM r WHERE rank <= 10
+"""
+
+WEEKLY_COMMIT_HISTORY_SQL = """
+WITH b AS (
+  SELECT repo_id, week, arg_max(total, fetched_at) AS total, max(fetched_at) AS fetched_at
+  FROM commit_week_fetches GROUP BY repo_id, week
+)
+SELECT repo_id, strftime(to_timestamp(week) AT TIME ZONE 'UTC', '%Y-%m-%d') AS week_start, total AS weekly_commits,
+       sum(total) OVER (PARTITION BY repo_id ORDER BY week ROWS UNBOUNDED PRECEDING)::BIGINT AS cumulative_commits,
+       (fetched_at AT TIME ZONE 'UTC') AS source_fetched_at
+FROM b
+"""
+
+REPO_ACTIVITY_SUMMARY_SQL = f"""
+WITH {DISTINCT_STARS_CTE},
+repos AS (
+  SELECT repo_id FROM repo_snapshots UNION SELECT repo_id FROM stargazer_records
+  UNION SELECT repo_id FROM fork_records UNION SELECT repo_id FROM commit_records
+),
+sn AS (
+  SELECT repo_id, arg_max(full_name, fetched_at) AS full_name,
+         arg_max(stargazers_count, fetched_at) FILTER (WHERE stargazers_count IS NOT NULL) AS stars_counter
+  FROM repo_snapshots GROUP BY repo_id
+),
+st AS (SELECT repo_id, count(DISTINCT user_id) AS stargazers FROM ds GROUP BY repo_id),
+fk AS (SELECT repo_id, count(DISTINCT id) AS forks FROM fork_records GROUP BY repo_id),
+cm AS (
+  SELECT repo_id, count(DISTINCT sha) AS commits, count(DISTINCT author.id) AS committers,
+         min("commit".author.date) AS first_commit_at, max("commit".committer.date) AS last_commit_at
+  FROM commit_records GROUP BY repo_id
+)
+SELECT repos.repo_id, sn.full_name, sn.stars_counter, coalesce(st.stargazers, 0)::BIGINT AS stargazers,
+       coalesce(fk.forks, 0)::BIGINT AS forks, coalesce(cm.commits, 0)::BIGINT AS commits,
+       coalesce(cm.committers, 0)::BIGINT AS committers,
+       (cm.first_commit_at AT TIME ZONE 'UTC') AS first_commit_at, (cm.last_commit_at AT TIME ZONE 'UTC') AS last_commit_at
+FROM repos LEFT JOIN sn USING (repo_id) LEFT JOIN st USING (repo_id) LEFT JOIN fk USING (repo_id) LEFT JOIN cm USING (repo_id)
+"""
+
+REFERENCE_SQL.update({
+    "scan_skip_bad_pages": SCAN_SKIP_BAD_PAGES_SQL,
+    "scan_json_pages": SCAN_JSON_PAGES_SQL,
+    "column_type_hints": COLUMN_TYPE_HINTS_SQL,
+    "schema_evolution": SCHEMA_EVOLUTION_SQL,
+    "sink_partitioned_commits": SINK_PARTITIONED_COMMITS_SQL,
+    "pruned_incremental_scan": PRUNED_INCREMENTAL_SCAN_SQL,
+    "sink_clustered_stargazers": SINK_CLUSTERED_STARGAZERS_SQL,
+    "dedupe_commits_by_sha": DEDUPE_COMMITS_BY_SHA_SQL,
+    "weekly_active_contributors": WEEKLY_ACTIVE_CONTRIBUTORS_SQL,
+    "commits_per_author_monthly": COMMITS_PER_AUTHOR_MONTHLY_SQL,
+    "commit_hour_weekday_heatmap": COMMIT_HOUR_WEEKDAY_HEATMAP_SQL,
+    "bot_commit_share": BOT_COMMIT_SHARE_SQL,
+    "conventional_commit_types": CONVENTIONAL_COMMIT_TYPES_SQL,
+    "unlinked_commit_authors": UNLINKED_COMMIT_AUTHORS_SQL,
+    "contributor_cohorts": CONTRIBUTOR_COHORTS_SQL,
+    "commit_bursts_sessions": COMMIT_BURSTS_SESSIONS_SQL,
+    "reconcile_weekly_commits": RECONCILE_WEEKLY_COMMITS_SQL,
+    "repo_overview_history": REPO_OVERVIEW_HISTORY_SQL,
+    "repo_rename_history": REPO_RENAME_HISTORY_SQL,
+    "reconcile_star_counters": RECONCILE_STAR_COUNTERS_SQL,
+    "star_velocity_28d": STAR_VELOCITY_28D_SQL,
+    "top_growing_repos_monthly": TOP_GROWING_REPOS_MONTHLY_SQL,
+    "forecast_star_growth": FORECAST_STAR_GROWTH_SQL,
+    "fork_license_mix": FORK_LICENSE_MIX_SQL,
+    "fork_topic_counts": FORK_TOPIC_COUNTS_SQL,
+    "forkers_who_starred": FORKERS_WHO_STARRED_SQL,
+    "contributor_leaderboard_top10": CONTRIBUTOR_LEADERBOARD_TOP10_SQL,
+    "weekly_commit_history": WEEKLY_COMMIT_HISTORY_SQL,
+    "repo_activity_summary": REPO_ACTIVITY_SUMMARY_SQL,
+})

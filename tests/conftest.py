@@ -105,13 +105,16 @@ def canonical_rows(frame: pd.DataFrame) -> list[tuple]:
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    frame = pd.DataFrame([r.asDict() for r in df.collect()], columns=df.columns)
-    return list(df.columns), canonical_rows(frame)
+    rows = [tuple(_canon(v) for v in r) for r in df.collect()]
+    return list(df.columns), sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
-    frame = con.execute(sql).df()
-    return list(frame.columns), canonical_rows(frame)
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    frame = pd.DataFrame.from_records(cur.fetchall(), columns=cols, coerce_float=False)
+    rows = [tuple(_canon(v) for v in row) for row in frame.astype(object).itertuples(index=False, name=None)]
+    return cols, sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
 def assert_same(df, con, sql: str) -> None:
