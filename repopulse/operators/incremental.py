@@ -64,6 +64,7 @@ class EventResource:
     key: Callable[[], Column]
     cursor: Callable[[], Column]
     key_name: str
+    cursor_name: str
     columns: Callable[[], list[Column]]
 
     def keyed(self, landed: DataFrame) -> DataFrame:
@@ -118,6 +119,7 @@ STARGAZERS = EventResource(
     key=lambda: F.col("user.id"),
     cursor=lambda: F.col("starred_at"),
     key_name="user_id",
+    cursor_name="starred_at",
     columns=_star_columns,
 )
 
@@ -126,6 +128,7 @@ FORKS = EventResource(
     key=lambda: F.col("id"),
     cursor=lambda: F.col("created_at"),
     key_name="id",
+    cursor_name="created_at",
     columns=_fork_columns,
 )
 
@@ -134,6 +137,7 @@ COMMITS = EventResource(
     key=lambda: F.col("sha"),
     cursor=lambda: F.col("commit.author.date"),
     key_name="sha",
+    cursor_name="author_date",
     columns=_commit_columns,
 )
 
@@ -236,6 +240,23 @@ def saved_cursors(
     )
 
 
+def prior_state(loaded: DataFrame, resource: EventResource) -> tuple[DataFrame, DataFrame]:
+    """Saved cursors and boundary rows recovered from an already loaded table.
+
+    The cursor of each repository is the largest loaded cursor, one aggregate
+    over the loaded table, so no state lives outside the destination. Boundary
+    rows are the loaded (repo, key, cursor) at that cursor, which a new run
+    must not load again.
+    """
+    cursors = loaded.groupBy("repo_id").agg(F.max(resource.cursor_name).alias("cursor"))
+    boundary = loaded.join(
+        cursors, (loaded["repo_id"] == cursors["repo_id"]) & (loaded[resource.cursor_name] == cursors["cursor"])
+    ).select(
+        loaded["repo_id"], loaded[resource.key_name].alias("_key"), loaded[resource.cursor_name].alias("_cursor")
+    )
+    return cursors, boundary
+
+
 def incremental_filter(rows: DataFrame, cursor: Column, since: str | dt.datetime) -> DataFrame:
     """Rows whose cursor is at or after ``since``; null cursors are dropped."""
     return rows.where(cursor >= timestamp_literal(since))

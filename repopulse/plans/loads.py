@@ -85,28 +85,53 @@ def _load_events(
     resource: inc.EventResource,
     warehouse: sinks.Warehouse,
     initial_cursor,
+    incremental: bool = False,
 ) -> DataFrame:
-    """Write kept rows, the quarantine and the saved cursors of one event resource."""
-    ann = annotated(landed_rows, resource, initial_cursor)
+    """Write kept rows, the quarantine and the saved cursors of one event resource.
+
+    With ``incremental`` the runs in ``landed_rows`` continue an existing
+    table: start values and boundary rows come from what is already loaded
+    (excluding these runs, so a retried trigger recomputes the same rows),
+    and only the run periods these runs fall in are rewritten.
+    """
+    path = warehouse.raw(resource.name)
+    write = sinks.append_runs
+    prior_cursors = prior_boundary = None
+    if incremental and sinks.table_exists(spark, path):
+        runs = landed_rows.select(F.col("load_id").alias("_load_id")).distinct()
+        loaded = spark.read.parquet(path).join(runs, "_load_id", "left_anti")
+        prior_cursors, prior_boundary = inc.prior_state(loaded, resource)
+        prior_cursors, prior_boundary = prior_cursors.checkpoint(), prior_boundary.checkpoint()
+
+        def write(df, target):
+            sinks.merge_runs(spark, df, target)
+
+    ann = inc.annotate_runs(resource.keyed(landed_rows), initial_cursor, prior_cursors, prior_boundary)
     if resource is inc.FORKS:
         kept = ann.where(F.col("_outcome") == inc.KEPT).select(
             *resource.columns(), F.col("load_id").alias("_load_id"),
             row_id("id", "_cursor").alias("_row_id"), F.col("topics"),
         )
-        sinks.append_runs(kept.drop("topics"), warehouse.raw("forks"))
+        write(kept.drop("topics"), path)
         topics = unnest_child_table(kept, "topics", ["_row_id", "_load_id"]).withColumnRenamed(
             "_row_id", "_parent_id"
         )
-        sinks.append_runs(topics, warehouse.raw("forks__topics"))
+        write(topics, warehouse.raw("forks__topics"))
     else:
-        sinks.append_runs(inc.kept_rows(ann, resource), warehouse.raw(resource.name))
+        write(inc.kept_rows(ann, resource), path)
     rejected = ann.where(F.col("_outcome").isin(inc.NULL_KEY, inc.NULL_CURSOR)).select(
         "repo_id", F.col("_outcome").alias("reason"), F.to_json(F.struct(*landed_rows.columns)).alias("record"),
         F.col("load_id").alias("_load_id"),
     )
-    sinks.append_runs(rejected, warehouse.raw(f"{resource.name}__quarantine"))
-    sinks.overwrite_table(inc.saved_cursors(ann, initial_cursor), warehouse.raw(f"{resource.name}__cursor"))
-    return spark.read.parquet(warehouse.raw(resource.name))
+    write(rejected, warehouse.raw(f"{resource.name}__quarantine"))
+    loaded_now = spark.read.parquet(path)
+    cursors = loaded_now.groupBy("repo_id").agg(
+        F.max(resource.cursor_name).alias("cursor"), F.count(F.lit(1)).alias("loaded_rows")
+    )
+    if not incremental:
+        cursors = inc.saved_cursors(ann, initial_cursor)
+    sinks.overwrite_table(cursors.checkpoint() if incremental else cursors, warehouse.raw(f"{resource.name}__cursor"))
+    return spark.read.parquet(path)
 
 
 def _warehouse(spark: SparkSession, warehouse: sinks.Warehouse | None, label: str) -> sinks.Warehouse:
@@ -226,7 +251,7 @@ def list_top_sums(lists: DataFrame, page: int = SNAPSHOT_CONTRIBUTOR_PAGE) -> Da
     )
 
 
-def overview_rows(snaps: DataFrame, lists: DataFrame, page: int = SNAPSHOT_CONTRIBUTOR_PAGE) -> DataFrame:
+def overview_rows(snaps: DataFrame, sums: DataFrame) -> DataFrame:
     """One counter row per snapshot with total commits of the latest list at or before it.
 
     The "latest list at or before" is an as-of lookup. Snapshots and list totals
@@ -235,7 +260,6 @@ def overview_rows(snaps: DataFrame, lists: DataFrame, page: int = SNAPSHOT_CONTR
     snapshot. The timeline has one row per fetch, not per event, so no pair of
     snapshot and list is ever formed.
     """
-    sums = list_top_sums(lists, page)
     snap_side = snaps.select(
         "repo_id", "fetched_at", F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("list_total"),
         "stargazers_count", "forks_count", "watchers_count", "open_issues_count", "size",
@@ -275,7 +299,7 @@ def load_repo_overview(
     wh = _warehouse(spark, warehouse, "load_repo_overview")
     snaps = landed.snapshots(spark, landed_dir)
     lists = landed.contributor_lists(spark, landed_dir)
-    rows = overview_rows(snaps, lists)
+    rows = overview_rows(snaps, list_top_sums(lists))
     sinks.append_runs(rows, wh.raw("repo_overview"))
     return spark.read.parquet(wh.raw("repo_overview")).select(*OVERVIEW_COLUMNS)
 

@@ -864,3 +864,58 @@ REFERENCE_SQL.update({
     "weekly_commit_history": WEEKLY_COMMIT_HISTORY_SQL,
     "repo_activity_summary": REPO_ACTIVITY_SUMMARY_SQL,
 })
+
+
+# ---------------------------------------------------------------- streams (their final results)
+
+HOURLY_REFRESH_SQL = f"""
+WITH {LOADED_STARS_CTES}, {LOADED_FORKS_CTES}, {LOADED_COMMITS_CTES}, {CURRENT_CONTRIBUTORS_CTE}, {CURRENT_WEEKS_CTE}
+SELECT 'stargazers' AS resource, repo_id, count(*)::BIGINT AS rows, (max(starred_at) AT TIME ZONE 'UTC') AS cursor
+FROM stars_kept GROUP BY repo_id
+UNION ALL SELECT 'forks', repo_id, count(*), max(created_at) AT TIME ZONE 'UTC' FROM forks_kept GROUP BY repo_id
+UNION ALL SELECT 'commits', repo_id, count(*), max(author_date) AT TIME ZONE 'UTC' FROM commits_kept GROUP BY repo_id
+UNION ALL SELECT 'contributors', repo_id, count(*), NULL FROM contrib_current GROUP BY repo_id
+UNION ALL SELECT 'commit_activity', repo_id, count(*), NULL FROM weeks_current GROUP BY repo_id
+UNION ALL SELECT 'repo_overview', repo_id, count(*), NULL FROM repo_snapshots GROUP BY repo_id
+"""
+
+STREAM_COMMIT_DEDUPE_SQL = """
+WITH f AS (
+  SELECT *, row_number() OVER (PARTITION BY sha ORDER BY load_id, fetched_at) AS landing_no FROM commit_records
+)
+SELECT sha, repo_id, ("commit".author.date AT TIME ZONE 'UTC') AS author_date, load_id AS first_load_id
+FROM f WHERE landing_no = 1
+"""
+
+STREAM_FORK_GROWTH_SQL = """
+WITH f AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY load_id, fetched_at) AS landing_no FROM fork_records
+)
+SELECT repo_id, strftime(created_at AT TIME ZONE 'UTC', '%Y-%m') AS fork_month, count(*)::BIGINT AS forks
+FROM f WHERE landing_no = 1 GROUP BY ALL
+"""
+
+STREAM_STAR_COUNTS_HOURLY_SQL = """
+WITH runs AS (
+  SELECT load_id, max(starred_at) AS m FROM stargazer_records WHERE starred_at IS NOT NULL GROUP BY load_id
+),
+bounds AS (
+  SELECT load_id, max(m) OVER (ORDER BY load_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  - INTERVAL 24 HOUR AS bound
+  FROM runs
+),
+kept AS (
+  SELECT DISTINCT s.repo_id, s."user".id AS user_id, s.starred_at
+  FROM stargazer_records s JOIN bounds b USING (load_id)
+  WHERE s."user".id IS NOT NULL AND s.starred_at IS NOT NULL AND (b.bound IS NULL OR s.starred_at >= b.bound)
+)
+SELECT repo_id, date_trunc('hour', starred_at AT TIME ZONE 'UTC') AS window_start, count(*)::BIGINT AS stars
+FROM kept GROUP BY ALL
+"""
+
+REFERENCE_SQL.update({
+    "hourly_refresh": HOURLY_REFRESH_SQL,
+    "stream_commit_dedupe": STREAM_COMMIT_DEDUPE_SQL,
+    "stream_fork_growth": STREAM_FORK_GROWTH_SQL,
+    "stream_star_counts_hourly": STREAM_STAR_COUNTS_HOURLY_SQL,
+})

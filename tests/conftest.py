@@ -67,7 +67,7 @@ def duck_for(landed_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _canon(value):
-    if value is None:
+    if value is None or value is pd.NaT:
         return None
     if isinstance(value, float):
         if math.isnan(value):
