@@ -202,15 +202,14 @@ def annotate_runs(
         seen = prior_boundary.select("repo_id", "_key", "_cursor").distinct().withColumn("_seen", F.lit(True))
         candidates = candidates.join(seen, ["repo_id", "_key", "_cursor"], "left")
         already = F.coalesce(F.col("_seen"), F.lit(False))
-        candidates = candidates.withColumn(
-            "_kept_load_id", F.when(already, F.lit("")).otherwise(F.col("_kept_load_id"))
-        ).drop("_seen")
     else:
-        already = F.lit(False)
-    candidates = candidates.withColumn(
-        "_outcome",
-        F.when((F.col("_copy") == 1) & ~already, F.lit(KEPT)).otherwise(F.lit(DUPLICATE)),
-    ).drop("_copy")
+        candidates = candidates.withColumn("_seen", F.lit(False))
+        already = F.col("_seen")
+    candidates = (
+        candidates.withColumn("_outcome", F.when((F.col("_copy") == 1) & ~already, F.lit(KEPT)).otherwise(F.lit(DUPLICATE)))
+        .withColumn("_kept_load_id", F.when(already, F.lit("")).otherwise(F.col("_kept_load_id")))
+        .drop("_copy", "_seen")
+    )
     others = joined.where(F.col("_outcome").isNotNull()).withColumn(
         "_kept_load_id", F.lit(None).cast("string")
     )
@@ -248,11 +247,10 @@ def prior_state(loaded: DataFrame, resource: EventResource) -> tuple[DataFrame,
     rows are the loaded (repo, key, cursor) at that cursor, which a new run
     must not load again.
     """
-    cursors = loaded.groupBy("repo_id").agg(F.max(resource.cursor_name).alias("cursor"))
-    boundary = loaded.join(
-        cursors, (loaded["repo_id"] == cursors["repo_id"]) & (loaded[resource.cursor_name] == cursors["cursor"])
-    ).select(
-        loaded["repo_id"], loaded[resource.key_name].alias("_key"), loaded[resource.cursor_name].alias("_cursor")
+    rows = loaded.select("repo_id", F.col(resource.key_name).alias("_key"), F.col(resource.cursor_name).alias("_cursor"))
+    cursors = rows.groupBy("repo_id").agg(F.max("_cursor").alias("cursor"))
+    boundary = rows.join(cursors.withColumnRenamed("cursor", "_cursor"), ["repo_id", "_cursor"]).select(
+        "repo_id", "_key", "_cursor"
     )
     return cursors, boundary
 

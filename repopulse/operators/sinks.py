@@ -147,6 +147,10 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+#: Names of JSON-ish kinds used in side-column suffixes.
+SIDE_COLUMN_KIND = {"string": "text", "boolean": "bool"}
+
+
 def reconcile_types(batch: DataFrame, stored: T.StructType | None) -> DataFrame:
     """Align a batch with a stored schema before appending.
 
@@ -164,7 +168,8 @@ def reconcile_types(batch: DataFrame, stored: T.StructType | None) -> DataFrame:
             out.append(F.col(field.name))
             continue
         casted = F.col(field.name).try_cast(want)
-        side = f"{field.name}__v_{field.dataType.simpleString()}"
+        kind = field.dataType.simpleString()
+        side = f"{field.name}__v_{SIDE_COLUMN_KIND.get(kind, kind)}"
         out.append(casted.alias(field.name))
         out.append(F.when(casted.isNull() & F.col(field.name).isNotNull(), F.col(field.name)).alias(side))
     return batch.select(*out)
