@@ -181,9 +181,12 @@ def annotate_runs(
     """Every landed row with its run's ``_start_value`` and its ``_outcome``.
 
     ``_outcome`` is kept, duplicate, late, null_key or null_cursor.
-    ``_kept_load_id`` is the run that kept the row's (repo, key, cursor), for
-    candidates. ``prior_boundary`` (repo_id, _key, _cursor) lists rows loaded
-    outside ``keyed`` at the prior cursor, which are duplicates here.
+    Rows at or after their start value come one per (repo, key, cursor, run),
+    with ``_copies`` counting that run's copies (see :func:`collapse_copies`).
+    Other rows come one per landed row with ``_copies`` 1. ``_kept_load_id``
+    is the run that kept the row's (repo, key, cursor), for candidates.
+    ``prior_boundary`` (repo_id, _key, _cursor) lists rows loaded outside
+    ``keyed`` at the prior cursor, which are duplicates here.
     """
     starts = run_start_values(keyed, initial_cursor, prior_cursors).drop("_run_max")
     joined = keyed.join(starts, ["repo_id", "load_id"], "left")
@@ -193,8 +196,8 @@ def annotate_runs(
         .when(F.col("_cursor") < F.col("_start_value"), F.lit(LATE))
     )
     joined = joined.withColumn("_outcome", status)
-    candidates = joined.where(F.col("_outcome").isNull())
-    first_landing = Window.partitionBy("repo_id", "_key", "_cursor").orderBy("load_id", "fetched_at")
+    candidates = collapse_copies(joined.where(F.col("_outcome").isNull()))
+    first_landing = Window.partitionBy("repo_id", "_key", "_cursor").orderBy("load_id")
     candidates = candidates.withColumn("_copy", F.row_number().over(first_landing)).withColumn(
         "_kept_load_id", F.first("load_id").over(first_landing)
     )
@@ -212,10 +215,27 @@ def annotate_runs(
     )
     others = joined.where(F.col("_outcome").isNotNull()).withColumn(
         "_kept_load_id", F.lit(None).cast("string")
-    )
+    ).withColumn("_copies", F.lit(1).cast("bigint"))
     return candidates.unionByName(others)
 
 
+def collapse_copies(rows: DataFrame) -> DataFrame:
+    """One row per landing: copies of a (repo, key, cursor) within one run become one row.
+
+    The row keeps its earliest landed copy and counts the copies in
+    ``_copies``. It is a partial-then-final aggregate, so a record landed a
+    huge number of times shrinks on the map side. Ordering landings across
+    runs then sees at most one row per run.
+    """
+    group = ["repo_id", "_key", "_cursor", "load_id"]
+    payload = [c for c in rows.columns if c not in group and c != "fetched_at"]
+    return rows.groupBy(*group).agg(
+        F.min_by(F.struct(*payload), "fetched_at").alias("_row"),
+        F.min("fetched_at").alias("fetched_at"),
+        F.count(F.lit(1)).alias("_copies"),
+    ).select(*group, "fetched_at", "_row.*", "_copies")
+
+
 def kept_rows(annotated: DataFrame, resource: EventResource) -> DataFrame:
     """Loaded-table rows: the kept landings, projected, with their run as ``_load_id``."""
     return annotated.where(F.col("_outcome") == KEPT).select(

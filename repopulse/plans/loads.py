@@ -89,6 +89,10 @@ def _load_events(
 ) -> DataFrame:
     """Write kept rows, the quarantine and the saved cursors of one event resource.
 
+    Only the kept rows need the run annotation. Rejected rows are a filter on
+    the landed rows, and the saved cursors are an aggregate over the written
+    table. Each of the three writes is one pass.
+
     With ``incremental`` the runs in ``landed_rows`` continue an existing
     table: start values and boundary rows come from what is already loaded
     (excluding these runs, so a retried trigger recomputes the same rows),
@@ -106,12 +110,13 @@ def _load_events(
         def write(df, target):
             sinks.merge_runs(spark, df, target)
 
-    ann = inc.annotate_runs(resource.keyed(landed_rows), initial_cursor, prior_cursors, prior_boundary)
+    keyed = resource.keyed(landed_rows)
+    ann = inc.annotate_runs(keyed, initial_cursor, prior_cursors, prior_boundary)
     if resource is inc.FORKS:
         kept = ann.where(F.col("_outcome") == inc.KEPT).select(
             *resource.columns(), F.col("load_id").alias("_load_id"),
             row_id("id", "_cursor").alias("_row_id"), F.col("topics"),
-        )
+        ).checkpoint()
         write(kept.drop("topics"), path)
         topics = unnest_child_table(kept, "topics", ["_row_id", "_load_id"]).withColumnRenamed(
             "_row_id", "_parent_id"
@@ -119,18 +124,25 @@ def _load_events(
         write(topics, warehouse.raw("forks__topics"))
     else:
         write(inc.kept_rows(ann, resource), path)
-    rejected = ann.where(F.col("_outcome").isin(inc.NULL_KEY, inc.NULL_CURSOR)).select(
-        "repo_id", F.col("_outcome").alias("reason"), F.to_json(F.struct(*landed_rows.columns)).alias("record"),
+    invalid = F.col("_key").isNull() | F.col("_cursor").isNull()
+    rejected = keyed.where(invalid).select(
+        "repo_id",
+        F.when(F.col("_key").isNull(), F.lit(inc.NULL_KEY)).otherwise(F.lit(inc.NULL_CURSOR)).alias("reason"),
+        F.to_json(F.struct(*landed_rows.columns)).alias("record"),
         F.col("load_id").alias("_load_id"),
     )
     write(rejected, warehouse.raw(f"{resource.name}__quarantine"))
     loaded_now = spark.read.parquet(path)
-    cursors = loaded_now.groupBy("repo_id").agg(
+    per_repo = loaded_now.groupBy("repo_id").agg(
         F.max(resource.cursor_name).alias("cursor"), F.count(F.lit(1)).alias("loaded_rows")
     )
-    if not incremental:
-        cursors = inc.saved_cursors(ann, initial_cursor)
-    sinks.overwrite_table(cursors.checkpoint() if incremental else cursors, warehouse.raw(f"{resource.name}__cursor"))
+    landed_repos = keyed.where(~invalid).select("repo_id").distinct()
+    cursors = landed_repos.join(per_repo, "repo_id", "full").select(
+        "repo_id",
+        F.coalesce("cursor", inc.timestamp_literal(initial_cursor)).alias("cursor"),
+        F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows"),
+    )
+    sinks.overwrite_table(cursors, warehouse.raw(f"{resource.name}__cursor"))
     return spark.read.parquet(path)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.operators import incremental as inc
@@ -207,18 +207,26 @@ def boundary_duplicates(spark: SparkSession, landed_dir: str, initial_cursor=INI
         & (F.col("_kept_load_id") < F.col("load_id"))
     )
     return at_boundary.groupBy("load_id", "repo_id", F.col("_key").alias("user_id"), F.col("_cursor").alias("starred_at")).agg(
-        F.count(F.lit(1)).alias("copies")
+        F.sum("_copies").cast("bigint").alias("copies")
     )
 
 
 def backfill_rows(keyed: DataFrame, initial_cursor=INITIAL) -> DataFrame:
-    """All valid landings at or after the initial cursor, one per (repo, key, cursor), as one run."""
+    """All valid landings at or after the initial cursor, one per (repo, key, cursor), as one run.
+
+    Each (repo, key, cursor) keeps its first landing through a
+    partial-then-final ``min_by``, so many copies of one record shrink before
+    the shuffle.
+    """
     valid = (
         F.col("_key").isNotNull() & F.col("_cursor").isNotNull()
         & (F.col("_cursor") >= inc.timestamp_literal(initial_cursor))
     )
-    first = Window.partitionBy("repo_id", "_key", "_cursor").orderBy("load_id", "fetched_at")
-    return keyed.where(valid).withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") == 1).drop("_copy")
+    group = ["repo_id", "_key", "_cursor"]
+    payload = [c for c in keyed.columns if c not in group]
+    return keyed.where(valid).groupBy(*group).agg(
+        F.min_by(F.struct(*payload), F.struct("load_id", "fetched_at")).alias("_row")
+    ).select(*group, "_row.*")
 
 
 def full_backfill(
@@ -238,8 +246,8 @@ def full_backfill(
         keyed = res.keyed(rows)
         rebuilt = backfill_rows(keyed, initial_cursor)
         sinks.append_runs(rebuilt.select(*res.columns(), F.col("load_id").alias("_load_id")), wh.raw(name))
-        per_repo = rebuilt.groupBy("repo_id").agg(
-            F.count(F.lit(1)).alias("rows"), F.max("_cursor").alias("cursor")
+        per_repo = spark.read.parquet(wh.raw(name)).groupBy("repo_id").agg(
+            F.count(F.lit(1)).alias("rows"), F.max(res.cursor_name).alias("cursor")
         )
         sinks.overwrite_table(per_repo.select("repo_id", "cursor", F.col("rows").alias("loaded_rows")),
                               wh.raw(f"{name}__cursor"))
@@ -257,17 +265,9 @@ def full_backfill(
 # ---------------------------------------------------------------- whole loads
 
 
-def load_report(annotated_by_resource: dict[str, DataFrame], replaced: dict[str, DataFrame]) -> DataFrame:
-    """Landed, kept, rejected and late rows per run and resource."""
+def replaced_load_report(replaced: dict[str, DataFrame]) -> DataFrame:
+    """Load report rows of replaced resources: everything landed is kept, nothing rejected or late."""
     frames = []
-    for name, ann in annotated_by_resource.items():
-        o = F.col("_outcome")
-        frames.append(ann.groupBy("load_id").agg(
-            F.count(F.lit(1)).alias("landed"),
-            F.count_if(o == inc.KEPT).alias("kept"),
-            F.count_if(o.isin(inc.NULL_KEY, inc.NULL_CURSOR)).alias("rejected"),
-            F.count_if(o == inc.LATE).alias("late"),
-        ).select("load_id", F.lit(name).alias("resource"), "landed", "kept", "rejected", "late"))
     for name, rows in replaced.items():
         frames.append(rows.groupBy("load_id").agg(F.count(F.lit(1)).alias("landed")).select(
             "load_id", F.lit(name).alias("resource"), "landed", F.col("landed").alias("kept"),
@@ -276,6 +276,35 @@ def load_report(annotated_by_resource: dict[str, DataFrame], replaced: dict[str,
     return _union(frames)
 
 
+def event_load_report(
+    landed_rows: DataFrame, resource: inc.EventResource, loaded: DataFrame, initial_cursor=INITIAL
+) -> DataFrame:
+    """Landed, kept, rejected and late rows per run of one event resource.
+
+    Kept rows are counted in the written table. Late rows need only the
+    per-run start values, a small table, not the full de-duplicating
+    annotation.
+    """
+    keyed = resource.keyed(landed_rows)
+    invalid = F.col("_key").isNull() | F.col("_cursor").isNull()
+    starts = inc.run_start_values(keyed, initial_cursor).select("repo_id", "load_id", "_start_value")
+    landed_counts = keyed.groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("landed"), F.count_if(invalid).alias("rejected")
+    )
+    late = (
+        keyed.where(~invalid).join(starts, ["repo_id", "load_id"])
+        .where(F.col("_cursor") < F.col("_start_value"))
+        .groupBy("load_id").agg(F.count(F.lit(1)).alias("late"))
+    )
+    kept = loaded.groupBy(F.col("_load_id").alias("load_id")).agg(F.count(F.lit(1)).alias("kept"))
+    return (
+        landed_counts.join(kept, "load_id", "left").join(late, "load_id", "left")
+        .select("load_id", F.lit(resource.name).alias("resource"), "landed",
+                F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept"), "rejected",
+                F.coalesce("late", F.lit(0)).cast("bigint").alias("late"))
+    )
+
+
 def load_all(
     spark: SparkSession, landed_dir: str, warehouse: sinks.Warehouse, initial_cursor=INITIAL
 ) -> DataFrame:
@@ -286,16 +315,16 @@ def load_all(
     loads.load_contributors(spark, landed_dir, warehouse)
     loads.load_commit_activity(spark, landed_dir, warehouse)
     loads.load_repo_overview(spark, landed_dir, warehouse)
-    annotated = {
-        name: loads.annotated(rows, inc.EVENT_RESOURCES[name], initial_cursor)
+    frames = [
+        event_load_report(rows, inc.EVENT_RESOURCES[name], spark.read.parquet(warehouse.raw(name)), initial_cursor)
         for name, rows in _event_tables(spark, landed_dir).items()
-    }
+    ]
     replaced = {
         "contributors": landed.contributor_lists(spark, landed_dir),
         "commit_activity": landed.week_stats(spark, landed_dir),
         "repo_overview": landed.snapshots(spark, landed_dir),
     }
-    return load_report(annotated, replaced)
+    return _union(frames).unionByName(replaced_load_report(replaced))
 
 
 def load_all_resources(
