@@ -25,11 +25,17 @@ from pyspark.sql.utils import AnalysisException
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Root folder holding the raw namespace (loaded tables) and the mart namespace."""
+    """Root folder holding the raw namespace (loaded tables) and the mart namespace.
+
+    ``run_grain`` is the storage period of event tables: ``month`` suits
+    backfills of many small runs. ``day`` or ``run`` suit an hourly stream,
+    whose triggers then rewrite only the day or run they add.
+    """
 
     root: str
     raw_namespace: str = "raw"
     mart_namespace: str = "mart"
+    run_grain: str = "month"
 
     def raw(self, name: str) -> str:
         return f"{self.root}/{self.raw_namespace}/{name}"

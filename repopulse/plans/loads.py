@@ -91,7 +91,8 @@ def _load_events(
 
     Only the kept rows need the run annotation. Rejected rows are a filter on
     the landed rows, and the saved cursors are an aggregate over the written
-    table. Each of the three writes is one pass.
+    table. The cursor each repository holds after each run is kept as
+    ``<resource>__cursor_history``, from the small per-run start values.
 
     With ``incremental`` the runs in ``landed_rows`` continue an existing
     table: start values and boundary rows come from what is already loaded
@@ -99,7 +100,10 @@ def _load_events(
     and only the run periods these runs fall in are rewritten.
     """
     path = warehouse.raw(resource.name)
-    write = sinks.append_runs
+
+    def write(df, target):
+        sinks.append_runs(df, target, grain=warehouse.run_grain)
+
     prior_cursors = prior_boundary = None
     if incremental and sinks.table_exists(spark, path):
         runs = landed_rows.select(F.col("load_id").alias("_load_id")).distinct()
@@ -108,7 +112,7 @@ def _load_events(
         prior_cursors, prior_boundary = prior_cursors.checkpoint(), prior_boundary.checkpoint()
 
         def write(df, target):
-            sinks.merge_runs(spark, df, target)
+            sinks.merge_runs(spark, df, target, grain=warehouse.run_grain)
 
     keyed = resource.keyed(landed_rows)
     ann = inc.annotate_runs(keyed, initial_cursor, prior_cursors, prior_boundary)
@@ -143,6 +147,11 @@ def _load_events(
         F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows"),
     )
     sinks.overwrite_table(cursors, warehouse.raw(f"{resource.name}__cursor"))
+    history = inc.run_start_values(keyed, initial_cursor, prior_cursors).select(
+        "repo_id", F.col("load_id").alias("_load_id"),
+        F.greatest("_start_value", "_run_max").alias("cursor_after_run"),
+    )
+    write(history, warehouse.raw(f"{resource.name}__cursor_history"))
     return spark.read.parquet(path)
 
 
@@ -312,7 +321,7 @@ def load_repo_overview(
     snaps = landed.snapshots(spark, landed_dir)
     lists = landed.contributor_lists(spark, landed_dir)
     rows = overview_rows(snaps, list_top_sums(lists))
-    sinks.append_runs(rows, wh.raw("repo_overview"))
+    sinks.append_runs(rows, wh.raw("repo_overview"), grain=wh.run_grain)
     return spark.read.parquet(wh.raw("repo_overview")).select(*OVERVIEW_COLUMNS)
 
 

@@ -919,3 +919,23 @@ REFERENCE_SQL.update({
     "stream_fork_growth": STREAM_FORK_GROWTH_SQL,
     "stream_star_counts_hourly": STREAM_STAR_COUNTS_HOURLY_SQL,
 })
+
+CONTRIBUTOR_BUS_FACTOR_SQL = f"""
+WITH {CURRENT_CONTRIBUTORS_CTE},
+p AS (
+  SELECT repo_id, id, max(contributions) AS c FROM contrib_current
+  WHERE id IS NOT NULL AND contributions IS NOT NULL GROUP BY repo_id, id
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY repo_id ORDER BY c DESC, id) AS rank,
+         sum(c) OVER (PARTITION BY repo_id ORDER BY c DESC, id ROWS UNBOUNDED PRECEDING) AS running,
+         sum(c) OVER (PARTITION BY repo_id) AS total
+  FROM p
+)
+SELECT repo_id, count(*)::BIGINT AS contributors, max(total)::BIGINT AS total_contributions,
+       min(rank) FILTER (WHERE running >= total * 0.5)::BIGINT AS bus_factor,
+       (max(c)::DOUBLE / max(total)) AS top_share
+FROM r GROUP BY repo_id
+"""
+
+REFERENCE_SQL["contributor_bus_factor"] = CONTRIBUTOR_BUS_FACTOR_SQL

@@ -308,3 +308,34 @@ def repo_activity_summary(spark: SparkSession, landed_dir: str) -> DataFrame:
         F.max("first_commit_at").alias("first_commit_at"),
         F.max("last_commit_at").alias("last_commit_at"),
     )
+
+
+#: Share of all contributions the bus factor must cover.
+BUS_FACTOR_SHARE = 0.5
+
+
+def contributor_bus_factor(spark: SparkSession, landed_dir: str, share: float = BUS_FACTOR_SHARE) -> DataFrame:
+    """Per repository: how few contributors of the current list make up ``share`` of its contributions.
+
+    Contributors are the list's non-null ids, each counted once with its
+    largest contribution count. They are ranked by contributions (ties to the
+    smaller id) and summed in that order. The bus factor is the smallest rank
+    whose running sum reaches ``share`` of the total. A low number means the
+    work rests on few people. The window runs over one repository's list,
+    which is bounded by the list size, not by the events.
+    """
+    configure(spark)
+    current = contributor_rows(landed.contributor_lists(spark, landed_dir)).where(
+        F.col("id").isNotNull() & F.col("contributions").isNotNull()
+    )
+    per_id = current.groupBy("repo_id", "id").agg(F.max("contributions").alias("c"))
+    order = Window.partitionBy("repo_id").orderBy(F.desc("c"), "id")
+    ranked = per_id.withColumn("rank", F.row_number().over(order)).withColumn(
+        "running", F.sum("c").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("total", F.sum("c").over(Window.partitionBy("repo_id")))
+    return ranked.groupBy("repo_id").agg(
+        F.count(F.lit(1)).alias("contributors"),
+        F.max("total").cast("bigint").alias("total_contributions"),
+        F.min(F.when(F.col("running") >= F.col("total") * F.lit(share), F.col("rank"))).cast("bigint").alias("bus_factor"),
+        (F.max("c") / F.max("total")).cast("double").alias("top_share"),
+    )

@@ -245,7 +245,8 @@ def full_backfill(
         res = inc.EVENT_RESOURCES[name]
         keyed = res.keyed(rows)
         rebuilt = backfill_rows(keyed, initial_cursor)
-        sinks.append_runs(rebuilt.select(*res.columns(), F.col("load_id").alias("_load_id")), wh.raw(name))
+        sinks.append_runs(rebuilt.select(*res.columns(), F.col("load_id").alias("_load_id")), wh.raw(name),
+                          grain=wh.run_grain)
         per_repo = spark.read.parquet(wh.raw(name)).groupBy("repo_id").agg(
             F.count(F.lit(1)).alias("rows"), F.max(res.cursor_name).alias("cursor")
         )

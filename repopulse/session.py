@@ -26,6 +26,9 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.filterPushdown": "true",
     # Per-run and per-month partitions are rewritten in place, never the whole table.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (seen commits and forks) grows without bound; keep it off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

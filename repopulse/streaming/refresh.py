@@ -62,7 +62,7 @@ def load_trigger(spark: SparkSession, batch: DataFrame, wh: sinks.Warehouse, ini
                 lists.select("repo_id", "fetched_at", F.col("load_id").alias("_load_id")).distinct(),
                 ["repo_id", "fetched_at"],
             )
-            sinks.merge_runs(spark, totals, wh.raw("contributor_list_totals"))
+            sinks.merge_runs(spark, totals, wh.raw("contributor_list_totals"), grain=wh.run_grain)
         weeks = batch.where(F.col("resource") == "commit_activity").select("commit_activity.*")
         if _has_rows(weeks):
             current = loads.week_rows(weeks, with_days=True).checkpoint()
@@ -74,7 +74,7 @@ def load_trigger(spark: SparkSession, batch: DataFrame, wh: sinks.Warehouse, ini
                 sums = spark.read.parquet(wh.raw("contributor_list_totals")).select("repo_id", "fetched_at", "list_total")
             else:
                 sums = spark.createDataFrame([], "repo_id bigint, fetched_at timestamp, list_total bigint")
-            sinks.merge_runs(spark, loads.overview_rows(snaps, sums), wh.raw("repo_overview"))
+            sinks.merge_runs(spark, loads.overview_rows(snaps, sums), wh.raw("repo_overview"), grain=wh.run_grain)
         if all(sinks.table_exists(spark, wh.raw(t)) for t in RAW_TABLES):
             reports.rebuild_marts(spark, wh).collect()
     finally:

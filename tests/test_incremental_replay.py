@@ -90,3 +90,37 @@ def test_initial_cursor_parameter(spark, small_dir):
     early = loads.stargazer_rows(rows, dt.datetime(2015, 1, 1)).count()
     late = loads.stargazer_rows(rows, "2030-01-01 00:00:00").count()
     assert late == 0 and early >= loads.stargazer_rows(rows).count()
+
+
+def replay_cursors(rows: pd.DataFrame, initial: pd.Timestamp = INITIAL) -> dict[tuple, pd.Timestamp]:
+    """Cursor each repository holds after each of its runs that landed a valid row."""
+    out = {}
+    for repo, repo_rows in rows.groupby("repo_id"):
+        cursor = initial
+        for run, run_rows in sorted(repo_rows.groupby("load_id"), key=lambda kv: kv[0]):
+            valid = run_rows.dropna(subset=["key", "cursor"])
+            if valid.empty:
+                continue
+            kept = valid[valid["cursor"] >= cursor]
+            if not kept.empty:
+                cursor = max(cursor, kept["cursor"].max())
+            out[(repo, run)] = cursor
+    return out
+
+
+def test_cursor_history_equals_replay(spark, odd_dir, tmp_path):
+    from repopulse.operators.sinks import Warehouse
+
+    wh = Warehouse(str(tmp_path / "wh"))
+    loads.load_stargazers(spark, odd_dir, warehouse=wh)
+    rows = inc.STARGAZERS.keyed(landed.stars(spark, odd_dir)).select(
+        "repo_id", "load_id", F.col("_key").alias("key"), F.col("_cursor").alias("cursor")
+    )
+    frame = pd.DataFrame([r.asDict() for r in rows.collect()], columns=["repo_id", "load_id", "key", "cursor"])
+    frame["cursor"] = frame["cursor"].map(_naive)
+    expected = replay_cursors(frame)
+    got = {
+        (r["repo_id"], r["_load_id"]): _naive(r["cursor_after_run"])
+        for r in spark.read.parquet(wh.raw("stargazers__cursor_history")).collect()
+    }
+    assert got == expected
