@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.calendar import epoch_day_label, month_start, year_month_label
-from repopulse.plans.loads import contributor_rows, latest_fetch
+from repopulse.plans.loads import contributor_rows
 from repopulse.session import configure
 from repopulse.sources import landed
 
