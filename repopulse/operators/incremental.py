@@ -177,6 +177,7 @@ def annotate_runs(
     initial_cursor: str | dt.datetime = DEFAULT_INITIAL_CURSOR,
     prior_cursors: DataFrame | None = None,
     prior_boundary: DataFrame | None = None,
+    starts: DataFrame | None = None,
 ) -> DataFrame:
     """Every landed row with its run's ``_start_value`` and its ``_outcome``.
 
@@ -186,9 +187,12 @@ def annotate_runs(
     Other rows come one per landed row with ``_copies`` 1. ``_kept_load_id``
     is the run that kept the row's (repo, key, cursor), for candidates.
     ``prior_boundary`` (repo_id, _key, _cursor) lists rows loaded outside
-    ``keyed`` at the prior cursor, which are duplicates here.
+    ``keyed`` at the prior cursor, which are duplicates here. ``starts`` may
+    pass start values already computed by :func:`run_start_values`.
     """
-    starts = run_start_values(keyed, initial_cursor, prior_cursors).drop("_run_max")
+    if starts is None:
+        starts = run_start_values(keyed, initial_cursor, prior_cursors)
+    starts = starts.select("repo_id", "load_id", "_start_value")
     joined = keyed.join(starts, ["repo_id", "load_id"], "left")
     status = (
         F.when(F.col("_key").isNull(), F.lit(NULL_KEY))

@@ -115,7 +115,9 @@ def _load_events(
             sinks.merge_runs(spark, df, target, grain=warehouse.run_grain)
 
     keyed = resource.keyed(landed_rows)
-    ann = inc.annotate_runs(keyed, initial_cursor, prior_cursors, prior_boundary)
+    # One small row per (repository, run), shared by the annotation and the cursor history.
+    starts = inc.run_start_values(keyed, initial_cursor, prior_cursors).checkpoint()
+    ann = inc.annotate_runs(keyed, initial_cursor, prior_cursors, prior_boundary, starts=starts)
     if resource is inc.FORKS:
         kept = ann.where(F.col("_outcome") == inc.KEPT).select(
             *resource.columns(), F.col("load_id").alias("_load_id"),
@@ -147,7 +149,7 @@ def _load_events(
         F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows"),
     )
     sinks.overwrite_table(cursors, warehouse.raw(f"{resource.name}__cursor"))
-    history = inc.run_start_values(keyed, initial_cursor, prior_cursors).select(
+    history = starts.select(
         "repo_id", F.col("load_id").alias("_load_id"),
         F.greatest("_start_value", "_run_max").alias("cursor_after_run"),
     )
