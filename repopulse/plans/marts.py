@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.calendar import weekday_name, year_month_label, year_of
+from repopulse.operators import sinks
 from repopulse.plans import loads, staging
-from repopulse.session import configure
+from repopulse.session import configure, new_work_dir
 from repopulse.sources import landed
 
 MONTH = "month"
@@ -82,40 +83,65 @@ def contributor_activity(stg_contrib: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a landing folder
 
+def mart_order(name: str) -> list:
+    """Row order of each mart."""
+    return {
+        "fct_star_growth_monthly": ["repo_id", "star_year_month"],
+        "fct_star_growth_yearly": ["repo_id", "star_year"],
+        "fct_fork_growth_monthly": ["repo_id", "fork_year_month"],
+        "fct_fork_growth_yearly": ["repo_id", "fork_year"],
+        "fct_commit_trend": ["repo_id", "week_start"],
+        "fct_commit_activity_daily": ["repo_id", F.desc("week_start"), "day_index"],
+        "fct_contributor_activity": ["repo_id", F.desc_nulls_last("number_contributions"), "contributor_id"],
+    }[name]
+
+
+def publish_mart(spark: SparkSession, df: DataFrame, name: str, warehouse: sinks.Warehouse | None = None) -> DataFrame:
+    """Overwrite a mart table in the mart namespace and return it, read back in mart order."""
+    wh = warehouse or sinks.Warehouse(new_work_dir(spark, name))
+    sinks.overwrite_table(df, wh.mart(name))
+    return spark.read.parquet(wh.mart(name)).orderBy(*mart_order(name))
+
 
-def star_growth_monthly(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return star_growth(staging.stargazers_view(spark, landed_dir), MONTH)
+def star_growth_monthly(spark: SparkSession, landed_dir: str, warehouse: sinks.Warehouse | None = None) -> DataFrame:
+    df = star_growth(staging.stargazers_view(spark, landed_dir), MONTH)
+    return publish_mart(spark, df, "fct_star_growth_monthly", warehouse)
 
 
-def star_growth_yearly(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return star_growth(staging.stargazers_view(spark, landed_dir), YEAR)
+def star_growth_yearly(spark: SparkSession, landed_dir: str, warehouse: sinks.Warehouse | None = None) -> DataFrame:
+    df = star_growth(staging.stargazers_view(spark, landed_dir), YEAR)
+    return publish_mart(spark, df, "fct_star_growth_yearly", warehouse)
 
 
-def fork_growth_monthly(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return fork_growth(staging.forks_view(spark, landed_dir), MONTH)
+def fork_growth_monthly(spark: SparkSession, landed_dir: str, warehouse: sinks.Warehouse | None = None) -> DataFrame:
+    df = fork_growth(staging.forks_view(spark, landed_dir), MONTH)
+    return publish_mart(spark, df, "fct_fork_growth_monthly", warehouse)
 
 
-def fork_growth_yearly(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return fork_growth(staging.forks_view(spark, landed_dir), YEAR)
+def fork_growth_yearly(spark: SparkSession, landed_dir: str, warehouse: sinks.Warehouse | None = None) -> DataFrame:
+    df = fork_growth(staging.forks_view(spark, landed_dir), YEAR)
+    return publish_mart(spark, df, "fct_fork_growth_yearly", warehouse)
 
 
-def commit_trend_weekly(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return commit_trend(staging.commit_activity_view(spark, landed_dir))
+def commit_trend_weekly(spark: SparkSession, landed_dir: str, warehouse: sinks.Warehouse | None = None) -> DataFrame:
+    df = commit_trend(staging.commit_activity_view(spark, landed_dir))
+    return publish_mart(spark, df, "fct_commit_trend", warehouse)
 
 
-def commit_activity_by_weekday(spark: SparkSession, landed_dir: str) -> DataFrame:
+def commit_activity_by_weekday(spark: SparkSession, landed_dir: str, warehouse: sinks.Warehouse | None = None) -> DataFrame:
     configure(spark)
     weeks = loads.week_rows(landed.week_stats(spark, landed_dir), with_days=True)
-    return commit_activity_daily(
+    df = commit_activity_daily(
         staging.stg_commit_activity(weeks), staging.stg_commit_activity_days(loads.week_day_rows(weeks))
     )
+    return publish_mart(spark, df, "fct_commit_activity_daily", warehouse)
 
 
-def contributor_leaderboard(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return contributor_activity(staging.contributors_view(spark, landed_dir))
+def contributor_leaderboard(spark: SparkSession, landed_dir: str, warehouse: sinks.Warehouse | None = None) -> DataFrame:
+    df = contributor_activity(staging.contributors_view(spark, landed_dir))
+    return publish_mart(spark, df, "fct_contributor_activity", warehouse)
 
 
-#: Mart builders over staging DataFrames, by mart table name.
 def build_marts(stg: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """All seven marts from the six staging models."""
     return {

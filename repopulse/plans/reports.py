@@ -138,17 +138,27 @@ def repeated_commit_shas(spark: SparkSession, landed_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- load outcomes
 
 
-def rejected_records(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Landed event rows a load must reject (null key or cursor), counted per run and repository."""
+def rejected_records(
+    spark: SparkSession, landed_dir: str, warehouse: sinks.Warehouse | None = None
+) -> DataFrame:
+    """Landed event rows a load must reject (null key or cursor), counted per run and repository.
+
+    The rejected rows themselves are kept, whole and with their run, in a
+    quarantine table per resource.
+    """
     configure(spark)
+    wh = warehouse or sinks.Warehouse(new_work_dir(spark, "quarantine_bad_records"))
     frames = []
     for name, rows in _event_tables(spark, landed_dir).items():
         res = inc.EVENT_RESOURCES[name]
         reason = F.when(res.key().isNull(), F.lit(inc.NULL_KEY)).when(res.cursor().isNull(), F.lit(inc.NULL_CURSOR))
+        rejected = rows.select(
+            "repo_id", reason.alias("reason"), F.to_json(F.struct(*rows.columns)).alias("record"),
+            F.col("load_id").alias("_load_id"),
+        ).where(F.col("reason").isNotNull())
+        sinks.append_runs(rejected, wh.raw(f"{name}__quarantine"), grain=wh.run_grain)
         frames.append(
-            rows.select("load_id", "repo_id", reason.alias("reason"))
-            .where(F.col("reason").isNotNull())
-            .groupBy("load_id", "repo_id", "reason").count()
+            rejected.groupBy(F.col("_load_id").alias("load_id"), "repo_id", "reason").count()
             .select(F.lit(name).alias("resource"), "load_id", "repo_id", "reason", F.col("count").alias("rows"))
         )
     return _union(frames)

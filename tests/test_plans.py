@@ -10,14 +10,15 @@ def plan_text(df) -> str:
 
 
 def test_marts_have_no_python_in_the_plan(spark, small_dir):
-    for job in (marts.star_growth_monthly, marts.fork_growth_yearly, marts.commit_activity_by_weekday,
-                marts.contributor_leaderboard, marts.commit_trend_weekly):
-        text = plan_text(job(spark, small_dir))
+    stg = reports.staging_from_landed(spark, small_dir)
+    for df in marts.build_marts(stg).values():
+        text = plan_text(df)
         assert "EvalPython" not in text and "PythonUDF" not in text
 
 
 def test_growth_aggregates_before_the_shuffle(spark, small_dir):
-    text = plan_text(marts.star_growth_monthly(spark, small_dir))
+    stg = reports.staging_from_landed(spark, small_dir)
+    text = plan_text(marts.star_growth(stg["stg_stargazers"], marts.MONTH))
     assert "partial_count" in text
 
 
