@@ -27,6 +27,33 @@ def running_total(value: str, order: list[str], keys: tuple[str, ...] = ("repo_i
     return F.sum(value).over(w)
 
 
+def period_counts(
+    events: DataFrame, ts: str, counted: str, prefix: str, keys: tuple[str, ...] = ("repo_id",)
+) -> DataFrame:
+    """Per (keys, year, month): how many events carry a non-null ``counted`` value.
+
+    A month whose values are all null still has a row, with 0. Months are
+    additive, so counts of separate batches of events can be summed.
+    """
+    return events.groupBy(
+        *keys, year_of(ts).alias(f"{prefix}_year"), year_month_label(ts).alias(f"{prefix}_year_month")
+    ).agg(F.count(counted).alias("total"))
+
+
+def growth_from_counts(
+    counts: DataFrame, grain: str, prefix: str, keys: tuple[str, ...] = ("repo_id",)
+) -> DataFrame:
+    """New and cumulative counts per period from monthly counts (summed when counts repeat a month)."""
+    year_col, month_col = f"{prefix}_year", f"{prefix}_year_month"
+    period = [year_col, month_col] if grain == MONTH else [year_col]
+    order = [month_col] if grain == MONTH else [year_col]
+    total, cumulative = f"total_{prefix}s", f"cumulative_{prefix}s"
+    per_period = counts.groupBy(*keys, *period).agg(F.sum("total").cast("bigint").alias(total))
+    return per_period.withColumn(cumulative, running_total(total, order, keys).cast("bigint")).orderBy(
+        *keys, *order
+    )
+
+
 def growth(
     events: DataFrame, ts: str, counted: str, grain: str, prefix: str, keys: tuple[str, ...] = ("repo_id",)
 ) -> DataFrame:
@@ -35,18 +62,7 @@ def growth(
     Counts non-null ``counted`` values (not distinct). Periods with no events
     have no row, and a period whose values are all null shows 0.
     """
-    year_col = f"{prefix}_year"
-    period_cols = [year_of(ts).alias(year_col)]
-    order = [year_col]
-    if grain == MONTH:
-        month_col = f"{prefix}_year_month"
-        period_cols.append(year_month_label(ts).alias(month_col))
-        order = [month_col]
-    total, cumulative = f"total_{prefix}s", f"cumulative_{prefix}s"
-    per_period = events.groupBy(*keys, *period_cols).agg(F.count(counted).alias(total))
-    return per_period.withColumn(cumulative, running_total(total, order, keys).cast("bigint")).orderBy(
-        *keys, *order
-    )
+    return growth_from_counts(period_counts(events, ts, counted, prefix, keys), grain, prefix, keys)
 
 
 def star_growth(stg_stars: DataFrame, grain: str) -> DataFrame:
@@ -142,13 +158,26 @@ def contributor_leaderboard(spark: SparkSession, landed_dir: str, warehouse: sin
     return publish_mart(spark, df, "fct_contributor_activity", warehouse)
 
 
-def build_marts(stg: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All seven marts from the six staging models."""
+#: Timestamp and counted column of each growth mart's staging model.
+GROWTH_INPUTS = {"star": ("starred_at", "user_id"), "fork": ("created_at", "owner_id")}
+
+
+def build_marts(stg: dict[str, DataFrame], counts: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """All seven marts from the six staging models.
+
+    ``counts`` may give monthly counts for ``star`` and ``fork`` (see
+    :func:`period_counts`), which then replace a recount of the staging rows.
+    """
+    if counts is None:
+        counts = {
+            "star": period_counts(stg["stg_stargazers"], *GROWTH_INPUTS["star"], "star"),
+            "fork": period_counts(stg["stg_forks"], *GROWTH_INPUTS["fork"], "fork"),
+        }
     return {
-        "fct_star_growth_monthly": star_growth(stg["stg_stargazers"], MONTH),
-        "fct_star_growth_yearly": star_growth(stg["stg_stargazers"], YEAR),
-        "fct_fork_growth_monthly": fork_growth(stg["stg_forks"], MONTH),
-        "fct_fork_growth_yearly": fork_growth(stg["stg_forks"], YEAR),
+        "fct_star_growth_monthly": growth_from_counts(counts["star"], MONTH, "star"),
+        "fct_star_growth_yearly": growth_from_counts(counts["star"], YEAR, "star"),
+        "fct_fork_growth_monthly": growth_from_counts(counts["fork"], MONTH, "fork"),
+        "fct_fork_growth_yearly": growth_from_counts(counts["fork"], YEAR, "fork"),
         "fct_commit_trend": commit_trend(stg["stg_commit_activity"]),
         "fct_commit_activity_daily": commit_activity_daily(
             stg["stg_commit_activity"], stg["stg_commit_activity_days"]

@@ -366,9 +366,13 @@ def staging_from_warehouse(spark: SparkSession, wh: sinks.Warehouse) -> dict[str
     return models
 
 
-def rebuild_marts(spark: SparkSession, wh: sinks.Warehouse) -> DataFrame:
-    """Publish staging views over the raw tables, overwrite the seven marts, report row counts."""
-    built = marts.build_marts(staging_from_warehouse(spark, wh))
+def rebuild_marts(spark: SparkSession, wh: sinks.Warehouse, counts: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Publish staging views over the raw tables, overwrite the seven marts, report row counts.
+
+    ``counts`` may supply maintained monthly star and fork counts for the
+    growth marts (see :func:`repopulse.plans.marts.build_marts`).
+    """
+    built = marts.build_marts(staging_from_warehouse(spark, wh), counts)
     counts = []
     for name, df in built.items():
         sinks.overwrite_table(df, wh.mart(name))

@@ -13,6 +13,10 @@ Exactly-once without a transactional table format:
   excluding its own runs, and rewrites only the run periods it touches.
   Replaying an interrupted trigger therefore writes the same rows again.
 
+Runs are the unit of landing: the loader lands each run's rows of a table in
+one file, so a trigger sees whole runs. That is what makes replacing a
+trigger's runs on replay exact.
+
 Run it with ``trigger(availableNow=True)`` from whatever scheduler starts the
 hourly job, or with a processing-time trigger as a long-running stream.
 """
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 
 from repopulse.operators import incremental as inc
 from repopulse.operators import sinks
-from repopulse.plans import loads, reports
+from repopulse.plans import loads, marts, reports
 from repopulse.session import configure, new_work_dir
 from repopulse.streaming.sources import enveloped_streams
 
@@ -47,14 +51,56 @@ def _has_rows(df: DataFrame) -> bool:
     return df.limit(1).count() > 0
 
 
-def load_trigger(spark: SparkSession, batch: DataFrame, wh: sinks.Warehouse, initial_cursor=inc.DEFAULT_INITIAL_CURSOR) -> None:
-    """Load the runs of one trigger into the raw tables, then rebuild the marts."""
+#: Growth-mart prefix, staging columns and raw columns of the event resources counted per month.
+COUNTED = {
+    "stargazers": ("star", "starred_at", "user_id"),
+    "forks": ("fork", "created_at", "owner__id"),
+}
+
+
+def record_month_deltas(
+    spark: SparkSession, wh: sinks.Warehouse, name: str, runs: DataFrame, batch_id: int
+) -> None:
+    """Monthly counts of the rows this trigger's runs added, stored under the trigger's batch id.
+
+    The rows are read back from the raw table after the load, so a replayed
+    trigger writes the same delta. The delta replaces its own ``_batch``
+    partition, which makes the write idempotent.
+    """
+    prefix, ts, counted = COUNTED[name]
+    added = spark.read.parquet(wh.raw(name)).join(runs, "_load_id", "left_semi")
+    delta = marts.period_counts(added, ts, counted, prefix).withColumn("_batch", F.lit(batch_id))
+    sinks.write_partitioned(delta, wh.raw(f"{name}__month_deltas"), "_batch")
+
+
+def month_counts(spark: SparkSession, wh: sinks.Warehouse) -> dict[str, DataFrame] | None:
+    """Monthly star and fork counts summed over all triggers' deltas, if both exist."""
+    paths = {name: wh.raw(f"{name}__month_deltas") for name in COUNTED}
+    if not all(sinks.table_exists(spark, p) for p in paths.values()):
+        return None
+    return {COUNTED[name][0]: spark.read.parquet(p).drop("_batch") for name, p in paths.items()}
+
+
+def load_trigger(
+    spark: SparkSession, batch: DataFrame, wh: sinks.Warehouse, initial_cursor=inc.DEFAULT_INITIAL_CURSOR,
+    batch_id: int = 0,
+) -> None:
+    """Load the runs of one trigger into the raw tables, then rebuild the marts.
+
+    Growth marts are rebuilt from maintained monthly counts: each trigger adds
+    the counts of its own rows, so the marts never recount the full event
+    tables. The current-state marts (weeks, contributors) come from their
+    small replaced tables.
+    """
     batch = batch.persist()
     try:
         for name in ("stargazers", "forks", "commits"):
             rows = batch.where(F.col("resource") == name).select(f"{name}.*")
             if _has_rows(rows):
                 loads._load_events(spark, rows, inc.EVENT_RESOURCES[name], wh, initial_cursor, incremental=True)
+                if name in COUNTED:
+                    runs = rows.select(F.col("load_id").alias("_load_id")).distinct()
+                    record_month_deltas(spark, wh, name, runs, batch_id)
         lists = batch.where(F.col("resource") == "contributors").select("contributors.*")
         if _has_rows(lists):
             sinks.replace_per_repository(loads.contributor_rows(lists), wh.raw("contributors"))
@@ -76,7 +122,7 @@ def load_trigger(spark: SparkSession, batch: DataFrame, wh: sinks.Warehouse, ini
                 sums = spark.createDataFrame([], "repo_id bigint, fetched_at timestamp, list_total bigint")
             sinks.merge_runs(spark, loads.overview_rows(snaps, sums), wh.raw("repo_overview"), grain=wh.run_grain)
         if all(sinks.table_exists(spark, wh.raw(t)) for t in RAW_TABLES):
-            reports.rebuild_marts(spark, wh).collect()
+            reports.rebuild_marts(spark, wh, month_counts(spark, wh)).collect()
     finally:
         batch.unpersist()
 
@@ -95,7 +141,7 @@ def start_refresh(
     configure(spark)
     stream = enveloped_streams(spark, landed_dir, LANDED_BY_RESOURCE, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: load_trigger(spark, batch, wh, initial_cursor)
+        lambda batch, batch_id: load_trigger(spark, batch, wh, initial_cursor, batch_id)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
