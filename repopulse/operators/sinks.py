@@ -8,8 +8,10 @@ nothing.
   the month of ``load_id`` by default). Each write replaces exactly the
   periods it covers with their complete content (dynamic partition
   overwrite), so a retried or repeated load rewrites the same rows.
-* Current-state tables are replaced per repository (``repo_id`` partitions),
-  so a new list for one repository never touches another's rows.
+* Current-state tables are replaced per repository. They are stored in a
+  fixed number of hash buckets of ``repo_id``, and a replacement rewrites only
+  the buckets it touches. Other repositories' rows in those buckets are
+  carried over unchanged.
 * Marts are rebuilt in full.
 """
 
@@ -102,9 +104,30 @@ def merge_runs(spark: SparkSession, new_rows: DataFrame, path: str, run_col: str
     _dynamic(_spread(merged, "_load_period", run_col)).partitionBy("_load_period").parquet(path)
 
 
-def replace_per_repository(df: DataFrame, path: str, repo_col: str = "repo_id") -> None:
-    """Replace the rows of the repositories present in ``df``; others stay untouched."""
-    _dynamic(_spread(df, repo_col)).partitionBy(repo_col).parquet(path)
+#: Hash buckets of a replaced table; bounds its folder count whatever the number of repositories.
+REPO_BUCKETS = 64
+
+
+def replace_per_repository(df: DataFrame, path: str, repo_col: str = "repo_id", buckets: int = REPO_BUCKETS) -> None:
+    """Replace the rows of the repositories present in ``df``; other repositories keep theirs.
+
+    Rows live in ``_repo_bucket`` partitions. The touched buckets are rebuilt
+    from their stored rows of other repositories plus the new rows. That
+    merge is checkpointed before the overwrite, so the write never reads the
+    files it replaces.
+    """
+    spark = df.sparkSession
+    new = df.withColumn("_repo_bucket", F.pmod(F.xxhash64(F.col(repo_col)), F.lit(buckets)))
+    if table_exists(spark, path):
+        touched = new.select("_repo_bucket").distinct()
+        replaced = new.select(repo_col).distinct()
+        others = (
+            spark.read.parquet(path)
+            .join(touched, "_repo_bucket", "left_semi")
+            .join(replaced, repo_col, "left_anti")
+        )
+        new = others.unionByName(new, allowMissingColumns=True).checkpoint()
+    _dynamic(_spread(new, "_repo_bucket", repo_col)).partitionBy("_repo_bucket").parquet(path)
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:

@@ -189,3 +189,25 @@ def test_quality_checks_flag_repeats_per_repository(spark):
     assert found[("stg_contributors", "number_contributions", "not_null")] == 1
     assert found[("fct_commit_trend", "week_start", "not_null")] == 1
     assert found[("stg_stargazers", "user_id", "unique")] == 0
+
+
+def test_replacing_a_repository_keeps_the_others(spark, tmp_path):
+    path = str(tmp_path / "lists")
+    ddl = "repo_id bigint, id bigint, contributions bigint"
+    sinks.replace_per_repository(spark.createDataFrame([(1, 10, 5), (2, 20, 6), (3, 30, 7)], ddl), path, buckets=2)
+    newer = spark.createDataFrame([(2, 21, 9)], ddl)
+    sinks.replace_per_repository(newer, path, buckets=2)
+    sinks.replace_per_repository(newer, path, buckets=2)
+    rows = sorted(tuple(r) for r in spark.read.parquet(path).select("repo_id", "id", "contributions").collect())
+    assert rows == [(1, 10, 5), (2, 21, 9), (3, 30, 7)]
+
+
+def test_merging_runs_replaces_only_their_rows(spark, tmp_path):
+    path = str(tmp_path / "events")
+    ddl = "repo_id bigint, v bigint, _load_id string"
+    sinks.append_runs(spark.createDataFrame([(1, 1, "ld-2024010100"), (1, 2, "ld-2024010200")], ddl), path)
+    retry = spark.createDataFrame([(1, 3, "ld-2024010200"), (1, 4, "ld-2024010300")], ddl)
+    sinks.merge_runs(spark, retry, path)
+    sinks.merge_runs(spark, retry, path)
+    rows = sorted((r["v"], r["_load_id"]) for r in spark.read.parquet(path).collect())
+    assert rows == [(1, "ld-2024010100"), (3, "ld-2024010200"), (4, "ld-2024010300")]
