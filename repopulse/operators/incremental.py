@@ -279,6 +279,29 @@ def prior_state(loaded: DataFrame, resource: EventResource) -> tuple[DataFrame,
     return cursors, boundary
 
 
+def boundary_state(state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cursors and boundary rows from stream-state rows (repo_id, _key, _cursor) of earlier triggers.
+
+    Cursors only grow, so a repository's cursor is its largest recorded
+    cursor, and its boundary rows are the recorded rows at that cursor.
+    """
+    cursors = state.groupBy("repo_id").agg(F.max("_cursor").alias("cursor"))
+    boundary = state.join(cursors.withColumnRenamed("cursor", "_cursor"), ["repo_id", "_cursor"]).select(
+        "repo_id", "_key", "_cursor"
+    ).distinct()
+    return cursors, boundary
+
+
+def next_boundary_state(prior_boundary: DataFrame | None, kept: DataFrame) -> DataFrame:
+    """Stream-state rows a trigger records: for each repository it touched, the rows at its new cursor."""
+    touched = kept.select("repo_id").distinct()
+    rows = kept
+    if prior_boundary is not None:
+        rows = prior_boundary.join(touched, "repo_id", "left_semi").unionByName(kept)
+    newest = rows.groupBy("repo_id").agg(F.max("_cursor").alias("_cursor"))
+    return rows.join(newest, ["repo_id", "_cursor"]).select("repo_id", "_key", "_cursor").distinct()
+
+
 def incremental_filter(rows: DataFrame, cursor: Column, since: str | dt.datetime) -> DataFrame:
     """Rows whose cursor is at or after ``since``; null cursors are dropped."""
     return rows.where(cursor >= timestamp_literal(since))

@@ -94,10 +94,13 @@ def _load_events(
     table. The cursor each repository holds after each run is kept as
     ``<resource>__cursor_history``, from the small per-run start values.
 
-    With ``incremental`` the runs in ``landed_rows`` continue an existing
-    table: start values and boundary rows come from what is already loaded
-    (excluding these runs, so a retried trigger recomputes the same rows),
-    and only the run periods these runs fall in are rewritten.
+    With ``incremental`` the runs in ``landed_rows`` are one stream trigger
+    continuing an existing table. Start values and boundary rows come from
+    the small ``<resource>__stream_state`` table, as recorded by triggers that
+    ended before this trigger's first run. Without it, they come from the
+    loaded rows of other runs. Either way a retried or regrouped trigger
+    recomputes the same rows, and only the run periods these runs fall in are
+    rewritten.
     """
     path = warehouse.raw(resource.name)
 
@@ -105,11 +108,20 @@ def _load_events(
         sinks.append_runs(df, target, grain=warehouse.run_grain)
 
     prior_cursors = prior_boundary = None
-    if incremental and sinks.table_exists(spark, path):
+    state_path = warehouse.raw(f"{resource.name}__stream_state")
+    if incremental:
+        # The trigger's first and last run: two values, read once.
+        bounds = landed_rows.agg(F.min("load_id").alias("lo"), F.max("load_id").alias("hi")).first()
+    if incremental and sinks.table_exists(spark, state_path):
+        earlier = spark.read.parquet(state_path).where(F.col("_until_run") < bounds["lo"])
+        prior_cursors, prior_boundary = inc.boundary_state(earlier)
+        prior_cursors, prior_boundary = prior_cursors.checkpoint(), prior_boundary.checkpoint()
+    elif incremental and sinks.table_exists(spark, path):
         runs = landed_rows.select(F.col("load_id").alias("_load_id")).distinct()
         loaded = spark.read.parquet(path).join(runs, "_load_id", "left_anti")
         prior_cursors, prior_boundary = inc.prior_state(loaded, resource)
         prior_cursors, prior_boundary = prior_cursors.checkpoint(), prior_boundary.checkpoint()
+    if incremental and sinks.table_exists(spark, path):
 
         def write(df, target):
             sinks.merge_runs(spark, df, target, grain=warehouse.run_grain)
@@ -154,6 +166,10 @@ def _load_events(
         F.greatest("_start_value", "_run_max").alias("cursor_after_run"),
     )
     write(history, warehouse.raw(f"{resource.name}__cursor_history"))
+    if incremental:
+        kept_now = ann.where(F.col("_outcome") == inc.KEPT).select("repo_id", "_key", "_cursor")
+        state = inc.next_boundary_state(prior_boundary, kept_now).withColumn("_until_run", F.lit(bounds["hi"]))
+        sinks.write_partitioned(state, state_path, "_until_run")
     return spark.read.parquet(path)
 
 

@@ -58,19 +58,19 @@ COUNTED = {
 }
 
 
-def record_month_deltas(
-    spark: SparkSession, wh: sinks.Warehouse, name: str, runs: DataFrame, batch_id: int
-) -> None:
-    """Monthly counts of the rows this trigger's runs added, stored under the trigger's batch id.
+def record_month_deltas(spark: SparkSession, wh: sinks.Warehouse, name: str, runs: DataFrame) -> None:
+    """Monthly counts of the rows each of this trigger's runs added, stored per run.
 
-    The rows are read back from the raw table after the load, so a replayed
-    trigger writes the same delta. The delta replaces its own ``_batch``
-    partition, which makes the write idempotent.
+    The rows are read back from the raw table after the load, and the counts
+    replace the same runs' earlier counts. A replayed or regrouped trigger
+    therefore writes the same deltas.
     """
     prefix, ts, counted = COUNTED[name]
-    added = spark.read.parquet(wh.raw(name)).join(runs, "_load_id", "left_semi")
-    delta = marts.period_counts(added, ts, counted, prefix).withColumn("_batch", F.lit(batch_id))
-    sinks.write_partitioned(delta, wh.raw(f"{name}__month_deltas"), "_batch")
+    # Joining on the storage period as well lets Spark prune to the periods these runs fall in.
+    runs = runs.withColumn("_load_period", sinks.run_period("_load_id", wh.run_grain))
+    added = spark.read.parquet(wh.raw(name)).join(runs, ["_load_period", "_load_id"], "left_semi")
+    delta = marts.period_counts(added, ts, counted, prefix, keys=("repo_id", "_load_id"))
+    sinks.merge_runs(spark, delta, wh.raw(f"{name}__month_deltas"), grain=wh.run_grain)
 
 
 def month_counts(spark: SparkSession, wh: sinks.Warehouse) -> dict[str, DataFrame] | None:
@@ -78,12 +78,11 @@ def month_counts(spark: SparkSession, wh: sinks.Warehouse) -> dict[str, DataFram
     paths = {name: wh.raw(f"{name}__month_deltas") for name in COUNTED}
     if not all(sinks.table_exists(spark, p) for p in paths.values()):
         return None
-    return {COUNTED[name][0]: spark.read.parquet(p).drop("_batch") for name, p in paths.items()}
+    return {COUNTED[name][0]: spark.read.parquet(p).drop("_load_id", "_load_period") for name, p in paths.items()}
 
 
 def load_trigger(
-    spark: SparkSession, batch: DataFrame, wh: sinks.Warehouse, initial_cursor=inc.DEFAULT_INITIAL_CURSOR,
-    batch_id: int = 0,
+    spark: SparkSession, batch: DataFrame, wh: sinks.Warehouse, initial_cursor=inc.DEFAULT_INITIAL_CURSOR
 ) -> None:
     """Load the runs of one trigger into the raw tables, then rebuild the marts.
 
@@ -99,8 +98,7 @@ def load_trigger(
             if _has_rows(rows):
                 loads._load_events(spark, rows, inc.EVENT_RESOURCES[name], wh, initial_cursor, incremental=True)
                 if name in COUNTED:
-                    runs = rows.select(F.col("load_id").alias("_load_id")).distinct()
-                    record_month_deltas(spark, wh, name, runs, batch_id)
+                    record_month_deltas(spark, wh, name, rows.select(F.col("load_id").alias("_load_id")).distinct())
         lists = batch.where(F.col("resource") == "contributors").select("contributors.*")
         if _has_rows(lists):
             sinks.replace_per_repository(loads.contributor_rows(lists), wh.raw("contributors"))
@@ -141,7 +139,7 @@ def start_refresh(
     configure(spark)
     stream = enveloped_streams(spark, landed_dir, LANDED_BY_RESOURCE, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: load_trigger(spark, batch, wh, initial_cursor, batch_id)
+        lambda batch, batch_id: load_trigger(spark, batch, wh, initial_cursor)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
