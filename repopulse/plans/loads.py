@@ -79,7 +79,7 @@ def commit_rows(landed_rows: DataFrame, initial_cursor=INITIAL) -> DataFrame:
     return inc.kept_rows(annotated(landed_rows, inc.COMMITS, initial_cursor), inc.COMMITS)
 
 
-def _load_events(
+def load_events(
     spark: SparkSession,
     landed_rows: DataFrame,
     resource: inc.EventResource,
@@ -183,7 +183,7 @@ def load_stargazers(
     """Append landed stars run by run; returns the loaded stargazers table."""
     configure(spark)
     wh = _warehouse(spark, warehouse, "load_stargazers")
-    out = _load_events(spark, landed.stars(spark, landed_dir), inc.STARGAZERS, wh, initial_cursor)
+    out = load_events(spark, landed.stars(spark, landed_dir), inc.STARGAZERS, wh, initial_cursor)
     return out.select(*STARGAZER_COLUMNS)
 
 
@@ -193,7 +193,7 @@ def load_forks(
     """Append landed forks run by run, topics to ``forks__topics``; returns the loaded forks."""
     configure(spark)
     wh = _warehouse(spark, warehouse, "load_forks")
-    out = _load_events(spark, landed.forks(spark, landed_dir), inc.FORKS, wh, initial_cursor)
+    out = load_events(spark, landed.forks(spark, landed_dir), inc.FORKS, wh, initial_cursor)
     return out.select(*FORK_COLUMNS)
 
 
@@ -203,7 +203,7 @@ def load_commits(
     """Append landed commits run by run; returns the loaded commits."""
     configure(spark)
     wh = _warehouse(spark, warehouse, "load_commits")
-    out = _load_events(spark, landed.commits(spark, landed_dir), inc.COMMITS, wh, initial_cursor)
+    out = load_events(spark, landed.commits(spark, landed_dir), inc.COMMITS, wh, initial_cursor)
     return out.select(*COMMIT_COLUMNS)
 
 

@@ -96,7 +96,7 @@ def load_trigger(
         for name in ("stargazers", "forks", "commits"):
             rows = batch.where(F.col("resource") == name).select(f"{name}.*")
             if _has_rows(rows):
-                loads._load_events(spark, rows, inc.EVENT_RESOURCES[name], wh, initial_cursor, incremental=True)
+                loads.load_events(spark, rows, inc.EVENT_RESOURCES[name], wh, initial_cursor, incremental=True)
                 if name in COUNTED:
                     record_month_deltas(spark, wh, name, rows.select(F.col("load_id").alias("_load_id")).distinct())
         lists = batch.where(F.col("resource") == "contributors").select("contributors.*")
