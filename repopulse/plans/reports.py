@@ -10,6 +10,7 @@ profile.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,16 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def run_together(tasks: list) -> list:
+    """Run independent Spark jobs from separate driver threads so their stages share the cluster.
+
+    Each task is a zero-argument callable. The results come back in order,
+    and the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def _event_tables(spark: SparkSession, landed_dir: str) -> dict[str, DataFrame]:
     return {
         "stargazers": landed.stars(spark, landed_dir),
@@ -319,13 +330,18 @@ def event_load_report(
 def load_all(
     spark: SparkSession, landed_dir: str, warehouse: sinks.Warehouse, initial_cursor=INITIAL
 ) -> DataFrame:
-    """Load all six resources into ``warehouse`` and return the load report (unwritten)."""
-    loads.load_stargazers(spark, landed_dir, initial_cursor, warehouse)
-    loads.load_forks(spark, landed_dir, initial_cursor, warehouse)
-    loads.load_commits(spark, landed_dir, initial_cursor, warehouse)
-    loads.load_contributors(spark, landed_dir, warehouse)
-    loads.load_commit_activity(spark, landed_dir, warehouse)
-    loads.load_repo_overview(spark, landed_dir, warehouse)
+    """Load all six resources into ``warehouse`` and return the load report (unwritten).
+
+    The six loads read and write disjoint tables, so they run together.
+    """
+    run_together([
+        lambda: loads.load_stargazers(spark, landed_dir, initial_cursor, warehouse),
+        lambda: loads.load_forks(spark, landed_dir, initial_cursor, warehouse),
+        lambda: loads.load_commits(spark, landed_dir, initial_cursor, warehouse),
+        lambda: loads.load_contributors(spark, landed_dir, warehouse),
+        lambda: loads.load_commit_activity(spark, landed_dir, warehouse),
+        lambda: loads.load_repo_overview(spark, landed_dir, warehouse),
+    ])
     frames = [
         event_load_report(rows, inc.EVENT_RESOURCES[name], spark.read.parquet(warehouse.raw(name)), initial_cursor)
         for name, rows in _event_tables(spark, landed_dir).items()
@@ -373,13 +389,11 @@ def rebuild_marts(spark: SparkSession, wh: sinks.Warehouse, counts: dict[str, Da
     growth marts (see :func:`repopulse.plans.marts.build_marts`).
     """
     built = marts.build_marts(staging_from_warehouse(spark, wh), counts)
-    counts = []
-    for name, df in built.items():
-        sinks.overwrite_table(df, wh.mart(name))
-        counts.append(spark.read.parquet(wh.mart(name)).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("mart"), "rows"
-        ))
-    return _union(counts)
+    run_together([lambda df=df, name=name: sinks.overwrite_table(df, wh.mart(name)) for name, df in built.items()])
+    return _union([
+        spark.read.parquet(wh.mart(name)).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("mart"), "rows")
+        for name in built
+    ])
 
 
 def refresh_marts(
