@@ -93,25 +93,13 @@ def load_trigger(
     """
     batch = batch.persist()
     try:
-        for name in ("stargazers", "forks", "commits"):
-            rows = batch.where(F.col("resource") == name).select(f"{name}.*")
-            if _has_rows(rows):
-                loads.load_events(spark, rows, inc.EVENT_RESOURCES[name], wh, initial_cursor, incremental=True)
-                if name in COUNTED:
-                    record_month_deltas(spark, wh, name, rows.select(F.col("load_id").alias("_load_id")).distinct())
-        lists = batch.where(F.col("resource") == "contributors").select("contributors.*")
-        if _has_rows(lists):
-            sinks.replace_per_repository(loads.contributor_rows(lists), wh.raw("contributors"))
-            totals = loads.list_top_sums(lists).join(
-                lists.select("repo_id", "fetched_at", F.col("load_id").alias("_load_id")).distinct(),
-                ["repo_id", "fetched_at"],
-            )
-            sinks.merge_runs(spark, totals, wh.raw("contributor_list_totals"), grain=wh.run_grain)
-        weeks = batch.where(F.col("resource") == "commit_activity").select("commit_activity.*")
-        if _has_rows(weeks):
-            current = loads.week_rows(weeks, with_days=True).checkpoint()
-            sinks.replace_per_repository(current.drop("days"), wh.raw("commit_activity"))
-            sinks.replace_per_repository(loads.week_day_rows(current), wh.raw("commit_activity__days"))
+        reports.run_together([
+            lambda name=name: _load_event_resource(spark, batch, wh, name, initial_cursor)
+            for name in ("stargazers", "forks", "commits")
+        ] + [
+            lambda: _replace_contributors(spark, batch, wh),
+            lambda: _replace_weeks(batch, wh),
+        ])
         snaps = batch.where(F.col("resource") == "repo_overview").select("repo_overview.*")
         if _has_rows(snaps):
             if sinks.table_exists(spark, wh.raw("contributor_list_totals")):
@@ -125,6 +113,33 @@ def load_trigger(
         batch.unpersist()
 
 
+def _load_event_resource(spark: SparkSession, batch: DataFrame, wh: sinks.Warehouse, name: str, initial_cursor) -> None:
+    rows = batch.where(F.col("resource") == name).select(f"{name}.*")
+    if _has_rows(rows):
+        loads.load_events(spark, rows, inc.EVENT_RESOURCES[name], wh, initial_cursor, incremental=True)
+        if name in COUNTED:
+            record_month_deltas(spark, wh, name, rows.select(F.col("load_id").alias("_load_id")).distinct())
+
+
+def _replace_contributors(spark: SparkSession, batch: DataFrame, wh: sinks.Warehouse) -> None:
+    lists = batch.where(F.col("resource") == "contributors").select("contributors.*")
+    if _has_rows(lists):
+        sinks.replace_per_repository(loads.contributor_rows(lists), wh.raw("contributors"))
+        totals = loads.list_top_sums(lists).join(
+            lists.select("repo_id", "fetched_at", F.col("load_id").alias("_load_id")).distinct(),
+            ["repo_id", "fetched_at"],
+        )
+        sinks.merge_runs(spark, totals, wh.raw("contributor_list_totals"), grain=wh.run_grain)
+
+
+def _replace_weeks(batch: DataFrame, wh: sinks.Warehouse) -> None:
+    weeks = batch.where(F.col("resource") == "commit_activity").select("commit_activity.*")
+    if _has_rows(weeks):
+        current = loads.week_rows(weeks, with_days=True).checkpoint()
+        sinks.replace_per_repository(current.drop("days"), wh.raw("commit_activity"))
+        sinks.replace_per_repository(loads.week_day_rows(current), wh.raw("commit_activity__days"))
+
+
 def start_refresh(
     spark: SparkSession,
     landed_dir: str,
