@@ -261,8 +261,8 @@ def full_backfill(
     """
     configure(spark)
     wh = warehouse or sinks.Warehouse(new_work_dir(spark, "full_backfill"))
-    frames = []
-    for name, rows in _event_tables(spark, landed_dir).items():
+
+    def rebuild(name: str, rows: DataFrame) -> DataFrame:
         res = inc.EVENT_RESOURCES[name]
         keyed = res.keyed(rows)
         rebuilt = backfill_rows(keyed, initial_cursor)
@@ -275,13 +275,15 @@ def full_backfill(
                               wh.raw(f"{name}__cursor"))
         kept = inc.annotate_runs(keyed, initial_cursor).where(F.col("_outcome") == inc.KEPT)
         kept_per_repo = kept.groupBy("repo_id").agg(F.count(F.lit(1)).alias("kept"))
-        frames.append(
-            per_repo.join(kept_per_repo, "repo_id", "left").select(
-                F.lit(name).alias("resource"), "repo_id", "rows",
-                (F.col("rows") - F.coalesce(F.col("kept"), F.lit(0))).alias("recovered"),
-            )
+        return per_repo.join(kept_per_repo, "repo_id", "left").select(
+            F.lit(name).alias("resource"), "repo_id", "rows",
+            (F.col("rows") - F.coalesce(F.col("kept"), F.lit(0))).alias("recovered"),
         )
-    return _union(frames)
+
+    # The three resources write disjoint tables, so they are rebuilt together.
+    return _union(run_together([
+        lambda name=name, rows=rows: rebuild(name, rows) for name, rows in _event_tables(spark, landed_dir).items()
+    ]))
 
 
 # ---------------------------------------------------------------- whole loads
