@@ -146,7 +146,7 @@ def write_clustered(df: DataFrame, path: str, key: str, files: int | None = None
     Each file then covers a narrow key range and Parquet min/max statistics let
     a lookup by key skip all other files and row groups.
     """
-    n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.repartitionByRange(n, F.col(key))
         .sortWithinPartitions(key)

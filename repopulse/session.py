@@ -47,18 +47,23 @@ def shared_dir(spark: SparkSession) -> str:
     setting gets a fresh private folder, registered as its checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) rely on the setting alone.
+        context = None
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if context is not None:
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if context is None or not context.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
     local = tempfile.mkdtemp(prefix="repopulse-")
-    spark.sparkContext.setCheckpointDir(local)
+    context.setCheckpointDir(local)
     return local
 
 
