@@ -44,3 +44,35 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, small_dir):
     for df in (repo_analytics.top_growing_repos_monthly(spark, small_dir),
                commit_analytics.sample_commits_per_repo(spark, small_dir)):
         assert "WindowGroupLimit" in plan_text(df)
+
+
+def test_clustered_files_cover_disjoint_user_ranges(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from repopulse.operators.sinks import Warehouse
+
+    wh = Warehouse(str(tmp_path / "wh"))
+    storage.clustered_stargazers(spark, small_dir, warehouse=wh)
+    stored = spark.read.parquet(wh.raw("stargazers_by_user"))
+    ranges = sorted(
+        (r["lo"], r["hi"])
+        for r in stored.groupBy(F.input_file_name().alias("f")).agg(
+            F.min("user_id").alias("lo"), F.max("user_id").alias("hi")
+        ).where(F.col("lo").isNotNull()).collect()
+    )
+    assert len(ranges) > 1
+    assert all(hi < next_lo for (_, hi), (next_lo, _) in zip(ranges, ranges[1:]))
+
+
+def test_commits_are_stored_one_partition_per_month(spark, small_dir, tmp_path):
+    import os
+
+    from repopulse.operators.sinks import Warehouse
+
+    wh = Warehouse(str(tmp_path / "wh"))
+    counts = storage.partitioned_commits(spark, small_dir, warehouse=wh)
+    folders = {d for d in os.listdir(wh.raw("commits_by_month")) if d.startswith("commit_month=")}
+    months = {r["commit_month"] for r in counts.collect()}
+    assert folders == {f"commit_month={m}" for m in months if m is not None} | (
+        {"commit_month=__HIVE_DEFAULT_PARTITION__"} if None in months else set()
+    )
