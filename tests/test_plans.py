@@ -76,3 +76,20 @@ def test_commits_are_stored_one_partition_per_month(spark, small_dir, tmp_path):
     assert folders == {f"commit_month={m}" for m in months if m is not None} | (
         {"commit_month=__HIVE_DEFAULT_PARTITION__"} if None in months else set()
     )
+
+
+def single_partition_feeds(text: str) -> list[str]:
+    """The operator directly below every single-partition exchange in a plan."""
+    lines = text.split("\n")
+    return [lines[i + 1].strip() for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+
+
+def test_no_single_partition_exchange_before_reduction(spark, small_dir):
+    from jobs import JOBS
+
+    streaming = {"hourly_refresh", "stream_commit_dedupe", "stream_fork_growth", "stream_star_counts_hourly"}
+    for name, job in JOBS.items():
+        if name in streaming:
+            continue
+        for feed in single_partition_feeds(plan_text(job(spark, small_dir))):
+            assert "partial_" in feed or "functions=[]" in feed, (name, feed[:120])
