@@ -318,24 +318,42 @@ def contributor_bus_factor(spark: SparkSession, landed_dir: str, share: float =
     """Per repository: how few contributors of the current list make up ``share`` of its contributions.
 
     Contributors are the list's non-null ids, each counted once with its
-    largest contribution count. They are ranked by contributions (ties to the
-    smaller id) and summed in that order. The bus factor is the smallest rank
-    whose running sum reaches ``share`` of the total. A low number means the
-    work rests on few people. The window runs over one repository's list,
-    which is bounded by the list size, not by the events.
+    largest contribution count. Ranked by contributions, the bus factor is the
+    smallest rank whose running sum reaches ``share`` of the total. A low
+    number means the work rests on few people.
+
+    Ranking every contributor of a huge repository would sort its whole list
+    in one task. So the list is first reduced, with a partial aggregate, to a
+    histogram: how many contributors have each contribution count. The
+    running sums then run over those values. A repository has at most about
+    sqrt(2 * total) distinct values. Within the value where the running sum
+    crosses the threshold, the number of extra contributors needed is a
+    division.
     """
     configure(spark)
     current = contributor_rows(landed.contributor_lists(spark, landed_dir)).where(
         F.col("id").isNotNull() & F.col("contributions").isNotNull()
     )
     per_id = current.groupBy("repo_id", "id").agg(F.max("contributions").alias("c"))
-    order = Window.partitionBy("repo_id").orderBy(F.desc("c"), "id")
-    ranked = per_id.withColumn("rank", F.row_number().over(order)).withColumn(
-        "running", F.sum("c").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("total", F.sum("c").over(Window.partitionBy("repo_id")))
-    return ranked.groupBy("repo_id").agg(
-        F.count(F.lit(1)).alias("contributors"),
+    hist = per_id.groupBy("repo_id", "c").agg(F.count(F.lit(1)).alias("n"))
+    down = Window.partitionBy("repo_id").orderBy(F.desc("c"))
+    upto = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("repo_id")
+    hist = (
+        hist.withColumn("cum_sum", F.sum(F.col("c") * F.col("n")).over(upto))
+        .withColumn("cum_n", F.sum("n").over(upto))
+        .withColumn("total", F.sum(F.col("c") * F.col("n")).over(whole))
+    )
+    threshold = F.col("total") * F.lit(share)
+    before_sum = F.col("cum_sum") - F.col("c") * F.col("n")
+    before_n = F.col("cum_n") - F.col("n")
+    extra = F.when(
+        (F.col("c") > 0) & (threshold > before_sum), F.ceil((threshold - before_sum) / F.col("c"))
+    ).otherwise(F.lit(1))
+    crossing = F.when(F.col("cum_sum") >= threshold, before_n + extra)
+    return hist.groupBy("repo_id").agg(
+        F.sum("n").cast("bigint").alias("contributors"),
         F.max("total").cast("bigint").alias("total_contributions"),
-        F.min(F.when(F.col("running") >= F.col("total") * F.lit(share), F.col("rank"))).cast("bigint").alias("bus_factor"),
-        (F.max("c") / F.max("total")).cast("double").alias("top_share"),
+        F.min(crossing).cast("bigint").alias("bus_factor"),
+        F.try_divide(F.max("c").cast("double"), F.max("total").cast("double")).alias("top_share"),
     )

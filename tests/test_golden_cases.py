@@ -211,3 +211,40 @@ def test_merging_runs_replaces_only_their_rows(spark, tmp_path):
     sinks.merge_runs(spark, retry, path)
     rows = sorted((r["v"], r["_load_id"]) for r in spark.read.parquet(path).collect())
     assert rows == [(1, "ld-2024010100"), (3, "ld-2024010200"), (4, "ld-2024010300")]
+
+
+def test_bus_factor_matches_direct_ranking(spark, tmp_path):
+    import math
+    import os
+
+    # Made-up contributor lists: ties, a repeated id, zero counts and a repository whose counts are all zero.
+    lists = {
+        1: [(1, 50), (2, 30), (3, 30), (4, 10), (4, 10), (5, 0)],
+        2: [(7, 3), (8, 3), (9, 3), (10, 3)],
+        3: [(11, 0), (12, 0)],
+        4: [(13, 1)],
+    }
+    rows = [(repo, T(2024, 1, 1), "ld-2024010100", i, f"u{i}", None, None, "User", c)
+            for repo, people in lists.items() for i, c in people]
+    landing = tmp_path / "landing"
+    os.makedirs(landing)
+    spark.createDataFrame(
+        rows, "repo_id bigint, fetched_at timestamp, load_id string, id bigint, login string, avatar_url string, "
+              "html_url string, type string, contributions bigint",
+    ).write.parquet(str(landing / "contributor_fetches.parquet"))
+    from repopulse.plans import repo_analytics
+
+    got = {r["repo_id"]: (r["contributors"], r["total_contributions"], r["bus_factor"], r["top_share"])
+           for r in repo_analytics.contributor_bus_factor(spark, str(landing)).collect()}
+    for repo, people in lists.items():
+        counts = sorted({i: c for i, c in people}.values(), reverse=True)
+        total = sum(counts)
+        running, factor = 0, None
+        for rank, c in enumerate(counts, 1):
+            running += c
+            if running >= 0.5 * total:
+                factor = rank
+                break
+        share = counts[0] / total if total else None
+        assert got[repo][:3] == (len(counts), total, factor)
+        assert (got[repo][3] is None and share is None) or math.isclose(got[repo][3], share)
