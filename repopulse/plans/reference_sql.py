@@ -939,3 +939,39 @@ FROM r GROUP BY repo_id
 """
 
 REFERENCE_SQL["contributor_bus_factor"] = CONTRIBUTOR_BUS_FACTOR_SQL
+
+FORKERS_WHO_CONTRIBUTED_SQL = f"""
+WITH {DISTINCT_FORKS_CTE}, {DISTINCT_COMMITS_CTE},
+f AS (SELECT repo_id, owner.id AS user_id, min(created_at AT TIME ZONE 'UTC') AS forked_at
+      FROM df WHERE owner.id IS NOT NULL GROUP BY ALL),
+c AS (
+  SELECT f.repo_id, f.user_id,
+         (epoch_us(min(dc.author_date)) - epoch_us(min(f.forked_at))) / 86400e6 AS days
+  FROM f JOIN dc ON dc.repo_id = f.repo_id AND dc.author_id = f.user_id
+  WHERE dc.author_date IS NOT NULL AND dc.author_date >= f.forked_at
+  GROUP BY f.repo_id, f.user_id
+),
+p AS (SELECT repo_id, count(*) AS contributed, avg(days) AS avg_days FROM c GROUP BY repo_id),
+n AS (SELECT repo_id, count(*) AS forkers FROM f GROUP BY repo_id)
+SELECT n.repo_id, n.forkers::BIGINT AS forkers, coalesce(p.contributed, 0)::BIGINT AS contributed,
+       coalesce(p.contributed, 0)::DOUBLE / n.forkers AS share, p.avg_days AS avg_days_to_first_commit
+FROM n LEFT JOIN p USING (repo_id)
+"""
+
+WEEKLY_COMMIT_ANOMALIES_SQL = """
+WITH b AS (
+  SELECT repo_id, week, arg_max(total, fetched_at) AS total FROM commit_week_fetches GROUP BY repo_id, week
+),
+s AS (
+  SELECT repo_id, strftime(to_timestamp(week) AT TIME ZONE 'UTC', '%Y-%m-%d') AS week_start, total AS weekly_commits,
+         count(total) OVER w AS trailing_weeks, avg(total) OVER w AS trailing_mean,
+         stddev_samp(total) OVER w AS trailing_std
+  FROM b WINDOW w AS (PARTITION BY repo_id ORDER BY week ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)
+)
+SELECT repo_id, week_start, weekly_commits, trailing_mean, trailing_std,
+       (weekly_commits - trailing_mean) / trailing_std AS z
+FROM s WHERE trailing_weeks = 12 AND trailing_std > 0 AND abs((weekly_commits - trailing_mean) / trailing_std) > 3
+"""
+
+REFERENCE_SQL["forkers_who_contributed"] = FORKERS_WHO_CONTRIBUTED_SQL
+REFERENCE_SQL["weekly_commit_anomalies"] = WEEKLY_COMMIT_ANOMALIES_SQL

@@ -357,3 +357,64 @@ def contributor_bus_factor(spark: SparkSession, landed_dir: str, share: float =
         F.min(crossing).cast("bigint").alias("bus_factor"),
         F.try_divide(F.max("c").cast("double"), F.max("total").cast("double")).alias("top_share"),
     )
+
+
+def forkers_who_contributed(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Per repository: fork owners who later authored commits in it, and how soon after forking.
+
+    Both sides are first reduced to one row per (repository, user): the
+    owner's first fork time, and the author's commit times. They then meet in
+    one equi-join on (repository, user), so a hot repository spreads over its
+    users. The delay averages partially.
+    """
+    configure(spark)
+    from repopulse.plans.commit_analytics import distinct_commits
+
+    forkers = _forks(spark, landed_dir).where(F.col("owner.id").isNotNull()).groupBy(
+        "repo_id", F.col("owner.id").alias("user_id")
+    ).agg(F.min("created_at").alias("forked_at"))
+    commits = distinct_commits(
+        landed.commits(spark, landed_dir), F.col("repo_id"), F.col("author.id").alias("user_id"),
+        F.col("commit.author.date").alias("authored_at"),
+    ).where(F.col("user_id").isNotNull() & F.col("authored_at").isNotNull())
+    after = commits.join(forkers, ["repo_id", "user_id"]).where(F.col("authored_at") >= F.col("forked_at"))
+    first = after.groupBy("repo_id", "user_id").agg(
+        ((F.unix_micros(F.min("authored_at")) - F.unix_micros(F.min("forked_at"))) / 86_400e6).alias("days")
+    )
+    per_repo = first.groupBy("repo_id").agg(
+        F.count(F.lit(1)).alias("contributed"), F.avg("days").alias("avg_days_to_first_commit")
+    )
+    return forkers.groupBy("repo_id").agg(F.count(F.lit(1)).alias("forkers")).join(per_repo, "repo_id", "left").select(
+        "repo_id", "forkers", F.coalesce("contributed", F.lit(0)).cast("bigint").alias("contributed"),
+        (F.coalesce("contributed", F.lit(0)) / F.col("forkers")).alias("share"),
+        "avg_days_to_first_commit",
+    )
+
+
+#: Weeks of history an anomaly is measured against, and how many standard deviations count.
+ANOMALY_WEEKS = 12
+ANOMALY_SIGMAS = 3.0
+
+
+def weekly_commit_anomalies(
+    spark: SparkSession, landed_dir: str, weeks: int = ANOMALY_WEEKS, sigmas: float = ANOMALY_SIGMAS
+) -> DataFrame:
+    """Weeks whose commits stray more than ``sigmas`` standard deviations from the trailing mean.
+
+    Runs over the all-time weekly series. Each week is compared with the
+    ``weeks`` weeks before it, and only weeks with that much history and a
+    non-zero spread are judged. The window runs over one repository's weeks,
+    which are bounded by time, not by commits.
+    """
+    series = weekly_commit_history(spark, landed_dir)
+    trailing = Window.partitionBy("repo_id").orderBy("week_start").rowsBetween(-weeks, -1)
+    scored = (
+        series.withColumn("trailing_weeks", F.count("weekly_commits").over(trailing))
+        .withColumn("trailing_mean", F.avg("weekly_commits").over(trailing))
+        .withColumn("trailing_std", F.stddev_samp("weekly_commits").over(trailing))
+        .where((F.col("trailing_weeks") == weeks) & (F.col("trailing_std") > 0))
+        .withColumn("z", (F.col("weekly_commits") - F.col("trailing_mean")) / F.col("trailing_std"))
+    )
+    return scored.where(F.abs("z") > sigmas).select(
+        "repo_id", "week_start", "weekly_commits", "trailing_mean", "trailing_std", "z"
+    )
