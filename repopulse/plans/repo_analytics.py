@@ -418,3 +418,26 @@ def weekly_commit_anomalies(
     return scored.where(F.abs("z") > sigmas).select(
         "repo_id", "week_start", "weekly_commits", "trailing_mean", "trailing_std", "z"
     )
+
+
+#: Relative rank accuracy of the monthly growth percentiles (1 / accuracy).
+GROWTH_PERCENTILE_ACCURACY = 10_000
+
+
+def star_growth_percentiles_monthly(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Per calendar month: how new distinct stars spread across the repositories that gained any.
+
+    Each repository's monthly gain is one aggregate row. The percentiles over
+    a month's repositories come from ``percentile_approx``, a mergeable
+    sketch, so a month with millions of repositories never sorts in one task.
+    """
+    per_repo = _stars(spark, landed_dir).groupBy(
+        year_month_label("starred_at").alias("star_month"), "repo_id"
+    ).agg(F.count(F.lit(1)).alias("new_stars"))
+    q = F.percentile_approx("new_stars", [0.5, 0.9, 0.99], GROWTH_PERCENTILE_ACCURACY)
+    return per_repo.groupBy("star_month").agg(
+        F.count(F.lit(1)).alias("repos"), q.alias("q"), F.max("new_stars").alias("max_new_stars")
+    ).select(
+        "star_month", "repos", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
+        "max_new_stars",
+    )

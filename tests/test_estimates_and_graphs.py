@@ -254,3 +254,23 @@ def test_inferred_types_match_python_json(spark, request, folder):
     expected = {key: (next(iter(ks)) if len(ks) == 1 else "STRING") for key, ks in kinds.items()}
     got = {(r["resource"], r["column"]): r["column_type"] for r in pages.infer_types(spark, landing).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_star_growth_percentiles_within_rank_bounds(spark, request, folder):
+    landing = request.getfixturevalue(folder)
+    per_month = defaultdict(Counter)
+    for r in repo_analytics.distinct_stars(landed.stars(spark, landing)).select(
+        "repo_id", F.date_format("starred_at", "yyyy-MM").alias("m")
+    ).collect():
+        per_month[r["m"]][r["repo_id"]] += 1
+    got = {r["star_month"]: r for r in repo_analytics.star_growth_percentiles_monthly(spark, landing).collect()}
+    assert got.keys() == per_month.keys()
+    for month, gains in per_month.items():
+        values = sorted(gains.values())
+        n = len(values)
+        assert got[month]["repos"] == n and got[month]["max_new_stars"] == values[-1]
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            lo = min(max(math.ceil((q - 0.01) * n), 1), n)
+            hi = min(max(math.ceil((q + 0.01) * n), 1), n)
+            assert values[lo - 1] <= got[month][col] <= values[hi - 1]
