@@ -292,12 +292,18 @@ def boundary_state(state: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cursors, boundary
 
 
-def next_boundary_state(prior_boundary: DataFrame | None, kept: DataFrame) -> DataFrame:
-    """Stream-state rows a trigger records: for each repository it touched, the rows at its new cursor."""
+def next_boundary_state(prior_boundary: DataFrame | None, kept: DataFrame, touched_only: bool = True) -> DataFrame:
+    """Stream-state rows a trigger records: per repository, the rows at its new cursor.
+
+    With ``touched_only`` only repositories this trigger loaded rows for are
+    recorded, since earlier state keeps the rest. The first state written
+    over an already loaded table records every repository instead.
+    """
     touched = kept.select("repo_id").distinct()
     rows = kept
     if prior_boundary is not None:
-        rows = prior_boundary.join(touched, "repo_id", "left_semi").unionByName(kept)
+        carried = prior_boundary.join(touched, "repo_id", "left_semi") if touched_only else prior_boundary
+        rows = carried.unionByName(kept)
     newest = rows.groupBy("repo_id").agg(F.max("_cursor").alias("_cursor"))
     return rows.join(newest, ["repo_id", "_cursor"]).select("repo_id", "_key", "_cursor").distinct()
 

@@ -112,7 +112,8 @@ def load_events(
     if incremental:
         # The trigger's first and last run: two values, read once.
         bounds = landed_rows.agg(F.min("load_id").alias("lo"), F.max("load_id").alias("hi")).first()
-    if incremental and sinks.table_exists(spark, state_path):
+    has_state = incremental and sinks.table_exists(spark, state_path)
+    if has_state:
         earlier = spark.read.parquet(state_path).where(F.col("_until_run") < bounds["lo"])
         prior_cursors, prior_boundary = inc.boundary_state(earlier)
         prior_cursors, prior_boundary = prior_cursors.checkpoint(), prior_boundary.checkpoint()
@@ -168,7 +169,9 @@ def load_events(
     write(history, warehouse.raw(f"{resource.name}__cursor_history"))
     if incremental:
         kept_now = ann.where(F.col("_outcome") == inc.KEPT).select("repo_id", "_key", "_cursor")
-        state = inc.next_boundary_state(prior_boundary, kept_now).withColumn("_until_run", F.lit(bounds["hi"]))
+        state = inc.next_boundary_state(prior_boundary, kept_now, touched_only=has_state).withColumn(
+            "_until_run", F.lit(bounds["hi"])
+        )
         sinks.write_partitioned(state, state_path, "_until_run")
     return spark.read.parquet(path)
 

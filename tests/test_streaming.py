@@ -70,3 +70,38 @@ def test_event_streams_restart_and_equal_batch(spark, small_dir, landing, tmp_pa
     land_part(small_dir, landing, 2)
     result = job(spark, landing, work_dir=work, max_files_per_trigger=1)
     assert_same(result, duck_for(small_dir), REFERENCE_SQL[name])
+
+
+def land_where(source_dir: str, target_dir: str, name: str, predicate: str) -> None:
+    for table in LANDED_TABLES:
+        folder = f"{target_dir}/{table}.parquet"
+        os.makedirs(folder, exist_ok=True)
+        duckdb.sql(
+            f"COPY (SELECT * FROM read_parquet('{source_dir}/{table}.parquet') WHERE {predicate}) "
+            f"TO '{folder}/{name}.parquet' (FORMAT parquet)"
+        )
+    time.sleep(1.1)
+
+
+def test_stream_continues_a_bulk_load(spark, tmp_path):
+    """Stars re-landed or late after the cut must meet the cursors of the bulk load, not the initial cursor."""
+    from conftest import data_root
+    from repopulse.plans import loads
+
+    source = f"{data_root()}/sf0.1"
+    cut = "ld-2024"
+    early, late = str(tmp_path / "early"), str(tmp_path / "late")
+    land_where(source, early, "part-0", f"load_id < '{cut}'")
+    wh = Warehouse(str(tmp_path / "wh"))
+    loads.load_stargazers(spark, early, warehouse=wh)
+    # The first streamed trigger is a single run, which touches few repositories. Every other
+    # repository's cursor must then reach the second trigger through the stream's own state.
+    first_run = duckdb.sql(
+        f"SELECT min(load_id) FROM read_parquet('{source}/stargazer_records.parquet') WHERE load_id >= '{cut}'"
+    ).fetchall()[0][0]
+    land_where(source, late, "part-1", f"load_id = '{first_run}'")
+    land_where(source, late, "part-2", f"load_id > '{first_run}'")
+    state = refresh.hourly_refresh(spark, late, warehouse=wh, checkpoint=str(tmp_path / "cp"), max_files_per_trigger=1)
+    events = state.where("resource = 'stargazers'")
+    expected = f"SELECT * FROM ({REFERENCE_SQL['hourly_refresh']}) WHERE resource = 'stargazers'"
+    assert_same(events, duck_for(source), expected)
