@@ -25,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -374,9 +375,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     places = repeated_windows(texts, length).groupBy("text_key").agg(F.collect_set("place").alias("_places"))
 
     @F.pandas_udf("text binary, n_bytes long, n_spans long")
-    def cut(text, found):
-        import pandas as pd
-
+    def cut(text: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = [(*without_spans(t, p if p is None else p.tolist(), length), len(t)) for t, p in zip(text, found)]
         return pd.DataFrame({"text": [r[0] for r in rows], "n_bytes": [r[2] for r in rows], "n_spans": [r[1] for r in rows]})
 
@@ -385,6 +384,16 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     return joined.select(*[keyed[c] for c in docs.columns], cut(F.coalesce(keyed["text"].cast("binary"), F.lit(b"")), "_places").alias("_kept"))
 
 
+def readable_text(kept: Column) -> Column:
+    """Bytes as text, without the rest of characters that a cut went through."""
+
+    @F.pandas_udf("string")
+    def decode(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: t.decode("utf-8", "ignore"))
+
+    return decode(kept)
+
+
 def remove_repeats_from_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated strings of 200 bytes takes from each document of the corpus."""
     return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(

@@ -255,6 +255,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     )
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Groups whose ids are all null keep one of their rows. Ties, such as repeated
+    rows, are broken by text. Rows keep all of their columns.
+    """
+    prepare(docs.sparkSession)
+    marked = with_fingerprints(docs, shingle_words)
+    # One row for each distinct fingerprint: its smallest id, with the text that goes with it.
+    best = marked.groupBy("_fingerprint").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.xxhash64("text"))).alias("_best")
+    ).checkpoint()
+    groups = fingerprint_groups(best.select("_fingerprint"), radius)
+    winners = groups.join(best, "_fingerprint").groupBy("_group").agg(
+        F.min(F.struct("_best", "_fingerprint")).alias("_winner")
+    ).select("_winner._best")
+    rows = docs.withColumn("_row", F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.xxhash64("text")))
+    return rows.join(winners, F.col("_row") == F.col("_best"), "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+
+
 def near_duplicate_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents of the whole corpus."""
     return near_duplicates(read_table(spark, folder, "documents"))
