@@ -28,7 +28,9 @@ SEQUENCE_TOKENS = 2048
 #: Id appended to every document.
 END_ID = 1
 #: Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
+#: Words handed to the tokenizer at once; its results take far more memory than the ids.
+ENCODED_WORDS = 5_000
 #: Bits of a sequence id that number the sequences of one task.
 TASK_SEQUENCE_BITS = 40
 
@@ -71,11 +73,13 @@ class WordEncoder:
 
     def _learn(self, words: set[bytes]) -> None:
         new = list(words)
-        found = self.tokenizer.encode_batch_fast(
-            [w.decode("utf-8", "replace") for w in new], add_special_tokens=False
-        )
-        for word, encoding in zip(new, found):
-            self.ids[word] = np.array(encoding.ids, "<u4").tobytes()
+        for at in range(0, len(new), ENCODED_WORDS):
+            part = new[at:at + ENCODED_WORDS]
+            found = self.tokenizer.encode_batch_fast(
+                [w.decode("utf-8", "replace") for w in part], add_special_tokens=False
+            )
+            for word, encoding in zip(part, found):
+                self.ids[word] = np.array(encoding.ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)

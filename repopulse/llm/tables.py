@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.session import configure, shared_dir
 
-#: Rows in one Arrow batch. Texts run to megabytes, so a batch holds few of them.
+#: Rows and bytes in one Arrow batch. Texts run to megabytes, so a batch holds few of them.
 BATCH_ROWS = 1000
+BATCH_BYTES = 4_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +25,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Session settings for work on whole texts, and the shared checkpoint folder."""
     configure(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     shared_dir(spark)
     return spark
 

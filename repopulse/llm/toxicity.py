@@ -44,7 +44,7 @@ ERROR_WORD, ERROR_BEGINNING = 5, 7
 #: Characters before and after a match in which quotation marks count.
 CONTEXT = 80
 #: Partial counts that a task holds before it passes them on.
-HELD_TERMS = 300_000
+HELD_TERMS = 100_000
 WORD = re.compile(r"\w+")
 WORD_END = "$"
 OPENING, CLOSING = "\"“„«‹‘", "\"”“»›’"
@@ -68,8 +68,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 terms.add(word[:64] + WORD_END)
                 terms.update(word[:n] for n in range(SHORTEST_BEGINNING, min(len(word), LONGEST_BEGINNING) + 1))
             counts[label].update(terms)
-        if len(counts[0]) + len(counts[1]) > HELD_TERMS:
-            yield drain()
+            if len(counts[0]) + len(counts[1]) > HELD_TERMS:
+                yield drain()
     yield drain()
 
 
