@@ -28,7 +28,7 @@ SEQUENCE_TOKENS = 2048
 #: Id appended to every document.
 END_ID = 1
 #: Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 #: Words handed to the tokenizer at once; its results take far more memory than the ids.
 ENCODED_WORDS = 5_000
 #: Bits of a sequence id that number the sequences of one task.
@@ -54,22 +54,15 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.ids: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> np.ndarray:
-        words, ids = text.split(), self.ids
-        try:
-            return np.frombuffer(b"".join([ids[w] for w in words]), "<u4")
-        except KeyError:
-            self._learn({w for w in words if w not in ids})
-            return np.frombuffer(b"".join([self.ids[w] for w in words]), "<u4")
-
-    def learn_batch(self, texts: list[bytes]) -> None:
-        """Encode the unknown words of many texts in one call."""
+    def encode_batch(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """The ids of each text, after all unknown words of the texts have been encoded together."""
         if len(self.ids) > REMEMBERED_WORDS:
             self.ids = {}
-        unknown: set[bytes] = set()
-        for text in texts:
-            unknown.update(text.split())
-        self._learn(unknown.difference(self.ids))
+        split = [text.split() for text in texts]
+        self._learn(set().union(*split).difference(self.ids))
+        ids = self.ids
+        for words in split:
+            yield np.frombuffer(b"".join([ids[w] for w in words]), "<u4")
 
     def _learn(self, words: set[bytes]) -> None:
         new = list(words)
@@ -152,9 +145,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
         end = np.array([END_ID], "<u4")
         for batch in batches:
             texts = [t or b"" for t in batch.column(1).to_pylist()]
-            encoder.learn_batch(texts)
-            for doc_id, text in zip(batch.column(0).to_pylist(), texts):
-                bins.add(doc_id, np.concatenate([encoder.encode(text), end]))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_batch(texts)):
+                bins.add(doc_id, np.concatenate([ids, end]))
             yield _to_batch(bins.take())
         bins.finish()
         yield _to_batch(bins.take())

@@ -12,7 +12,7 @@ from repopulse.session import configure, shared_dir
 
 #: Rows and bytes in one Arrow batch. Texts run to megabytes, so a batch holds few of them.
 BATCH_ROWS = 1000
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
