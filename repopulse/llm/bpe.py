@@ -17,7 +17,6 @@ import json
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm.tables import map_batches, prepare, read_table, tokenizer_path
+from repopulse.llm.tables import keep_in_worker, map_batches, prepare, read_table, tokenizer_path
 
 #: How a text is cut into words before any merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -205,11 +204,6 @@ class BytePairCodec:
         return joined.decode("utf-8", "replace").encode("utf-8")
 
 
-@lru_cache(maxsize=2)
-def _codec(path: str) -> BytePairCodec:
-    return BytePairCodec(path)
-
-
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, ids``: every text's token ids as little-endian unsigned 32-bit integers.
 
@@ -219,27 +213,27 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     prepare(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(tokenizer_file)
+        codec = keep_in_worker(f"codec of {tokenizer_file}", lambda: BytePairCodec(tokenizer_file))
         for batch in batches:
             ids = codec.encode_batch([(t or b"").decode("utf-8", "replace") for t in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return map_batches(rows, encode, "doc_id long, ids binary")
+    return map_batches(rows, encode, "doc_id long, ids binary", keeps=True)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, ids, text``: the text of every row of :func:`encode_documents`, as UTF-8 bytes."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(tokenizer_file)
+        codec = keep_in_worker(f"codec of {tokenizer_file}", lambda: BytePairCodec(tokenizer_file))
         for batch in batches:
             texts = [codec.decode(i) for i in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.binary())], ["doc_id", "ids", "text"]
             )
 
-    return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id long, ids binary, text binary")
+    return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id long, ids binary, text binary", keeps=True)
 
 
 def tokenize_corpus(spark: SparkSession, folder: str) -> DataFrame:

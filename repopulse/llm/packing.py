@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm.tables import map_batches, prepare, read_table, tokenizer_path
+from repopulse.llm.tables import keep_in_worker, map_batches, prepare, read_table, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
 #: Id appended to every document.
@@ -75,11 +74,6 @@ class WordEncoder:
                 self.ids[word] = np.array(encoding.ids, "<u4").tobytes()
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
-
-
 class HarmonicBins:
     """The open sequences of one task, one per class of piece lengths."""
 
@@ -140,7 +134,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
     prepare(docs.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
+        encoder = keep_in_worker(f"words of {tokenizer_file}", lambda: WordEncoder(tokenizer_file))
         bins = HarmonicBins(capacity, TaskContext.get().partitionId() << TASK_SEQUENCE_BITS)
         end = np.array([END_ID], "<u4")
         for batch in batches:
@@ -152,7 +146,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
         yield _to_batch(bins.take())
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return map_batches(rows, pack, PIECE_SCHEMA)
+    return map_batches(rows, pack, PIECE_SCHEMA, keeps=True)
 
 
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm.tables import map_batches, prepare, read_table
+from repopulse.llm.tables import free_worker, map_batches, prepare, read_table
 from repopulse.operators.graph import component_links
 
 SHINGLE_WORDS = 4
@@ -74,6 +74,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 
     @F.pandas_udf("long")
     def fingerprints(texts):
+        free_worker()
         return texts.map(lambda t: fingerprint(shingle_hashes(t or b"", shingle_words)))
 
     return docs.withColumn("_fingerprint", fingerprints(F.coalesce(F.col("text").cast("binary"), F.lit(b""))))

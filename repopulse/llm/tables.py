@@ -30,11 +30,43 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+#: What this Python worker keeps from task to task.
+_kept: dict[str, object] = {}
+
+
+def keep_in_worker(name: str, build: Callable[[], object]) -> object:
+    """An object that takes long to build, such as a tokenizer with the words it has seen.
+
+    Spark uses its workers again for other jobs, so a worker keeps only the object
+    used last.
+    """
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = build()
+    return _kept[name]
+
+
 def map_batches(
-    frame: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+    frame: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str,
+    keeps: bool = False,
 ) -> DataFrame:
-    """Run ``task`` once per partition over its Arrow batches."""
-    return frame.mapInArrow(task, schema)
+    """Run ``task`` once per partition over its Arrow batches.
+
+    Tasks that use :func:`keep_in_worker` say so with ``keeps``. Others first free
+    what earlier jobs have left in their worker.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not keeps:
+            free_worker()
+        yield from task(batches)
+
+    return frame.mapInArrow(run, schema)
+
+
+def free_worker() -> None:
+    """Forget what this worker keeps."""
+    _kept.clear()
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
