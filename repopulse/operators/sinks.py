@@ -81,25 +81,28 @@ def append_runs(df: DataFrame, path: str, run_col: str = "_load_id", grain: str
 
 
 def merge_runs(spark: SparkSession, new_rows: DataFrame, path: str, run_col: str = "_load_id",
-               grain: str = "month") -> None:
+               grain: str = "month", identity: list[str] | None = None) -> None:
     """Add runs to an event table, rewriting only the periods they fall in.
 
-    Stored rows of those periods from other runs are kept. Stored rows of the
-    same runs (from an interrupted earlier attempt) are replaced, so a retry
-    adds nothing. The merged rows are checkpointed before the overwrite, which
-    cuts the plan's dependence on the files being replaced.
+    Stored rows of those periods from other runs are kept. With ``identity``,
+    stored rows of the same runs are kept too, and only rows that the run
+    doesn't hold yet, judged by these columns, are added: a run may arrive in
+    several files, and a retry adds nothing. Without it, ``new_rows`` hold all
+    rows of their runs and replace what is stored of them. The merged rows are
+    checkpointed before the overwrite, which cuts the plan's dependence on the
+    files being replaced.
     """
     if not table_exists(spark, path):
         append_runs(new_rows, path, run_col, grain)
         return
     new = new_rows.withColumn("_load_period", run_period(run_col, grain))
     periods = new.select("_load_period").distinct()
-    runs = new.select(run_col).distinct()
-    stored = (
-        spark.read.parquet(path)
-        .join(periods, "_load_period", "left_semi")
-        .join(runs, run_col, "left_anti")
-    )
+    stored = spark.read.parquet(path).join(periods, "_load_period", "left_semi")
+    if identity is None:
+        stored = stored.join(new.select(run_col).distinct(), run_col, "left_anti")
+    else:
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in dict.fromkeys([run_col, *identity])]
+        new = new.alias("new").join(stored.alias("old"), same, "left_anti")
     merged = stored.unionByName(new, allowMissingColumns=True).checkpoint()
     _dynamic(_spread(merged, "_load_period", run_col)).partitionBy("_load_period").parquet(path)
 

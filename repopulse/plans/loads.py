@@ -94,17 +94,18 @@ def load_events(
     table. The cursor each repository holds after each run is kept as
     ``<resource>__cursor_history``, from the small per-run start values.
 
-    With ``incremental`` the runs in ``landed_rows`` are one stream trigger
-    continuing an existing table. Start values and boundary rows come from
-    the small ``<resource>__stream_state`` table, as recorded by triggers that
-    ended before this trigger's first run. Without it, they come from the
-    loaded rows of other runs. Either way a retried or regrouped trigger
-    recomputes the same rows, and only the run periods these runs fall in are
-    rewritten.
+    A load into a table that exists continues it, and so does every stream
+    trigger (``incremental``). Start values and boundary rows come from the small
+    ``<resource>__stream_state`` table if all of its loads ended before this
+    load's first run, else from the loaded rows of earlier runs. Stored rows are
+    never removed: rows are added that their run doesn't hold yet. A run can
+    therefore arrive in several files, and a retried load adds nothing. Only the
+    run periods these runs fall in are rewritten.
     """
     path = warehouse.raw(resource.name)
+    incremental = incremental or sinks.table_exists(spark, path)
 
-    def write(df, target):
+    def write(df, target, identity=None):
         sinks.append_runs(df, target, grain=warehouse.run_grain)
 
     prior_cursors = prior_boundary = None
@@ -112,20 +113,21 @@ def load_events(
     if incremental:
         # The trigger's first and last run: two values, read once.
         bounds = landed_rows.agg(F.min("load_id").alias("lo"), F.max("load_id").alias("hi")).first()
-    has_state = incremental and sinks.table_exists(spark, state_path)
+    recorded = incremental and sinks.table_exists(spark, state_path)
+    # State that reaches into these runs, as after a retry, can't tell what earlier runs had loaded.
+    has_state = recorded and spark.read.parquet(state_path).where(F.col("_until_run") >= bounds["lo"]).isEmpty()
     if has_state:
         earlier = spark.read.parquet(state_path).where(F.col("_until_run") < bounds["lo"])
         prior_cursors, prior_boundary = inc.boundary_state(earlier)
         prior_cursors, prior_boundary = prior_cursors.checkpoint(), prior_boundary.checkpoint()
     elif incremental and sinks.table_exists(spark, path):
-        runs = landed_rows.select(F.col("load_id").alias("_load_id")).distinct()
-        loaded = spark.read.parquet(path).join(runs, "_load_id", "left_anti")
+        loaded = spark.read.parquet(path).where(F.col("_load_id") < bounds["lo"])
         prior_cursors, prior_boundary = inc.prior_state(loaded, resource)
         prior_cursors, prior_boundary = prior_cursors.checkpoint(), prior_boundary.checkpoint()
     if incremental and sinks.table_exists(spark, path):
 
-        def write(df, target):
-            sinks.merge_runs(spark, df, target, grain=warehouse.run_grain)
+        def write(df, target, identity=None):
+            sinks.merge_runs(spark, df, target, grain=warehouse.run_grain, identity=identity or df.columns)
 
     keyed = resource.keyed(landed_rows)
     # One small row per (repository, run), shared by the annotation and the cursor history.
@@ -136,13 +138,13 @@ def load_events(
             *resource.columns(), F.col("load_id").alias("_load_id"),
             row_id("id", "_cursor").alias("_row_id"), F.col("topics"),
         ).checkpoint()
-        write(kept.drop("topics"), path)
+        write(kept.drop("topics"), path, ["_row_id"])
         topics = unnest_child_table(kept, "topics", ["_row_id", "_load_id"]).withColumnRenamed(
             "_row_id", "_parent_id"
         )
         write(topics, warehouse.raw("forks__topics"))
     else:
-        write(inc.kept_rows(ann, resource), path)
+        write(inc.kept_rows(ann, resource), path, ["repo_id", resource.key_name, resource.cursor_name])
     invalid = F.col("_key").isNull() | F.col("_cursor").isNull()
     rejected = keyed.where(invalid).select(
         "repo_id",
@@ -166,9 +168,12 @@ def load_events(
         "repo_id", F.col("load_id").alias("_load_id"),
         F.greatest("_start_value", "_run_max").alias("cursor_after_run"),
     )
-    write(history, warehouse.raw(f"{resource.name}__cursor_history"))
+    write(history, warehouse.raw(f"{resource.name}__cursor_history"), ["repo_id"])
     if incremental:
         kept_now = ann.where(F.col("_outcome") == inc.KEPT).select("repo_id", "_key", "_cursor")
+        if recorded:  # the last run's earlier files
+            same = spark.read.parquet(state_path).where(F.col("_until_run") == bounds["hi"])
+            kept_now = kept_now.unionByName(same.select("repo_id", "_key", "_cursor")).checkpoint()
         state = inc.next_boundary_state(prior_boundary, kept_now, touched_only=has_state).withColumn(
             "_until_run", F.lit(bounds["hi"])
         )

@@ -63,9 +63,15 @@ def record_month_deltas(spark: SparkSession, wh: sinks.Warehouse, name: str, run
 
     The rows are read back from the raw table after the load, and the counts
     replace the same runs' earlier counts. A replayed or regrouped trigger
-    therefore writes the same deltas.
+    therefore writes the same deltas. Runs that the table got from other loads, and
+    that have no counts yet, are counted along with them.
     """
     prefix, ts, counted = COUNTED[name]
+    uncounted = spark.read.parquet(wh.raw(name)).select("_load_id").distinct()
+    if sinks.table_exists(spark, wh.raw(f"{name}__month_deltas")):
+        done = spark.read.parquet(wh.raw(f"{name}__month_deltas")).select("_load_id").distinct()
+        uncounted = uncounted.join(done, "_load_id", "left_anti")
+    runs = runs.union(uncounted).distinct().checkpoint()
     # Joining on the storage period as well lets Spark prune to the periods these runs fall in.
     runs = runs.withColumn("_load_period", sinks.run_period("_load_id", wh.run_grain))
     added = spark.read.parquet(wh.raw(name)).join(runs, ["_load_period", "_load_id"], "left_semi")
