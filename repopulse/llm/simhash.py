@@ -54,17 +54,18 @@ def shingle_hashes(text: bytes, size: int = SHINGLE_WORDS) -> np.ndarray:
     joined = b" ".join(words)
     ends = np.cumsum([len(w) + 1 for w in words]) - 1
     starts = [0, *(ends[:-1] + 1).tolist()]
-    shingles = [joined[a:b] for a, b in zip(starts, ends[min(size, len(words)) - 1:].tolist())]
-    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, len(shingles))
+    ends = ends[min(size, len(words)) - 1:].tolist()
+    shingles = (joined[a:b] for a, b in zip(starts, ends))
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, len(ends))
 
 
 def fingerprint(hashes: np.ndarray) -> int:
     """The bits set in over half of the hashes; zero if there are none."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
+    octets = hashes.view(np.uint8).reshape(-1, 8)
     # Bytes hold the sums of up to 255 rows, which adds 64 bits at a time.
     counts = np.zeros(64, np.int64)
-    for at in range(0, len(bits), 255):
-        counts += np.add.reduce(bits[at:at + 255], axis=0, dtype=np.uint8)
+    for at in range(0, len(octets), 255):
+        counts += np.add.reduce(np.unpackbits(octets[at:at + 255], axis=1), axis=0, dtype=np.uint8)
     return int(np.packbits(2 * counts > len(hashes)).view(np.int64)[0])
 
 

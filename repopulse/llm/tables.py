@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 
@@ -32,6 +33,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 #: What this Python worker keeps from task to task.
 _kept: dict[str, object] = {}
+#: Gives freed memory back to the system, where the C library can do so.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda spare: 0)
 
 
 def keep_in_worker(name: str, build: Callable[[], object]) -> object:
@@ -53,20 +56,28 @@ def map_batches(
     """Run ``task`` once per partition over its Arrow batches.
 
     Tasks that use :func:`keep_in_worker` say so with ``keeps``. Others first free
-    what earlier jobs have left in their worker.
+    what earlier jobs have left in their worker, and leave nothing themselves.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not keeps:
-            free_worker()
+        if keeps:
+            yield from task(batches)
+            return
+        free_worker()
         yield from task(batches)
+        free_worker()
 
     return frame.mapInArrow(run, schema)
 
 
 def free_worker() -> None:
-    """Forget what this worker keeps."""
+    """Forget what this worker keeps, and give back the memory it no longer uses.
+
+    Several workers share an executor's memory, idle ones included.
+    """
     _kept.clear()
+    pa.default_memory_pool().release_unused()
+    _trim(0)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

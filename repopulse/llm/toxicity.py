@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm.quality import held_out, labelled_sample
-from repopulse.llm.tables import map_batches, prepare, read_table
+from repopulse.llm.tables import free_worker, map_batches, prepare, read_table
 
 #: Labelled documents learned from at most: not toxic, toxic.
 SAMPLE_ROWS = (4000, 2000)
@@ -276,6 +276,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
+        free_worker()
         return texts.map(lambda t: model.value.score(t.decode("utf-8", "replace"))).astype("float64")
 
     return docs.withColumn("_score", scores(F.coalesce(F.col("text").cast("binary"), F.lit(b""))))
