@@ -66,8 +66,3 @@ def weekday_name(index: Column | str) -> Column:
 def month_start(ts: Column | str) -> Column:
     """First day of the timestamp's UTC month, as a date."""
     return F.trunc(F.to_date(as_col(ts)), "month")
-
-
-def months_between_starts(later: Column | str, earlier: Column | str) -> Column:
-    """Whole months between two month-start dates, as BIGINT."""
-    return F.months_between(as_col(later), as_col(earlier)).cast("bigint")

@@ -36,11 +36,6 @@ def author_key(author_id: Column | str, email: Column | str) -> Column:
     )
 
 
-def attributed_author(author_id: Column | str, email: Column | str) -> Column:
-    """Author identity used for distinct-author counts (same rule as :func:`author_key`)."""
-    return author_key(author_id, email)
-
-
 def is_bot_commit(author_type: Column | str, author_is_null: Column, name: Column | str) -> Column:
     """A bot commit: a linked account of type Bot, or no account and a name ending in [bot]."""
     typed_bot = F.coalesce(as_col(author_type) == F.lit("Bot"), F.lit(False))

@@ -111,26 +111,50 @@ def merge_runs(spark: SparkSession, new_rows: DataFrame, path: str, run_col: str
 REPO_BUCKETS = 64
 
 
-def replace_per_repository(df: DataFrame, path: str, repo_col: str = "repo_id", buckets: int = REPO_BUCKETS) -> None:
+def without_outdated(df: DataFrame, path: str, repo_col: str = "repo_id", run_col: str = "_load_id") -> DataFrame:
+    """``df`` without repositories whose stored rows come from a later run."""
+    if not table_exists(df.sparkSession, path):
+        return df
+    stored = df.sparkSession.read.parquet(path).groupBy(F.col(repo_col).alias("_stored_repo")).agg(
+        F.max(run_col).alias("_stored_run")
+    )
+    later = (F.col(repo_col) == F.col("_stored_repo")) & (F.col("_stored_run") > F.col(run_col))
+    return df.join(stored, later, "left_anti")
+
+
+def replace_per_repository(
+    df: DataFrame, path: str, repo_col: str = "repo_id", buckets: int = REPO_BUCKETS,
+    repositories: DataFrame | None = None,
+) -> None:
     """Replace the rows of the repositories present in ``df``; other repositories keep theirs.
 
+    ``repositories`` names the repositories to replace if some of them may have no
+    row in ``df``, as in a child table. Their stored rows go all the same.
+
     Rows live in ``_repo_bucket`` partitions. The touched buckets are rebuilt
     from their stored rows of other repositories plus the new rows. That
     merge is checkpointed before the overwrite, so the write never reads the
     files it replaces.
     """
     spark = df.sparkSession
-    new = df.withColumn("_repo_bucket", F.pmod(F.xxhash64(F.col(repo_col)), F.lit(buckets)))
+    bucket = F.pmod(F.xxhash64(F.col(repo_col)), F.lit(buckets))
+    new = df.withColumn("_repo_bucket", bucket)
+    emptied = []
     if table_exists(spark, path):
-        touched = new.select("_repo_bucket").distinct()
-        replaced = new.select(repo_col).distinct()
+        replaced = (df if repositories is None else repositories).select(repo_col).distinct()
+        touched = replaced.select(bucket.alias("_repo_bucket")).distinct()
         others = (
             spark.read.parquet(path)
             .join(touched, "_repo_bucket", "left_semi")
             .join(replaced, repo_col, "left_anti")
         )
         new = others.unionByName(new, allowMissingColumns=True).checkpoint()
+        # A dynamic overwrite leaves buckets alone that have no row any more: at most ``buckets`` numbers.
+        stored = spark.read.parquet(path).select("_repo_bucket").distinct()
+        emptied = stored.join(touched, "_repo_bucket", "left_semi").join(new, "_repo_bucket", "left_anti").collect()
     _dynamic(_spread(new, "_repo_bucket", repo_col)).partitionBy("_repo_bucket").parquet(path)
+    for row in emptied:
+        overwrite_table(new.drop("_repo_bucket").limit(0), f"{path}/_repo_bucket={row['_repo_bucket']}")
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
@@ -187,8 +211,8 @@ def reconcile_types(batch: DataFrame, stored: T.StructType | None) -> DataFrame:
     """Align a batch with a stored schema before appending.
 
     New columns are kept, so the table widens. A column whose type clashes
-    with the stored one keeps the values that cast cleanly, and the others go
-    unchanged, as text, to a side column ``<name>__v_<type>``.
+    with the stored one keeps the values that the stored type holds without loss,
+    and the others go unchanged to a side column ``<name>__v_<type>``.
     """
     if stored is None:
         return batch
@@ -200,6 +224,8 @@ def reconcile_types(batch: DataFrame, stored: T.StructType | None) -> DataFrame:
             out.append(F.col(field.name))
             continue
         casted = F.col(field.name).try_cast(want)
+        if isinstance(field.dataType, (T.NumericType, T.TimestampType)):  # 3.7 would become 3
+            casted = F.when(casted.try_cast(field.dataType) == F.col(field.name), casted)
         kind = field.dataType.simpleString()
         side = f"{field.name}__v_{SIDE_COLUMN_KIND.get(kind, kind)}"
         out.append(casted.alias(field.name))

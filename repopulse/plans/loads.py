@@ -255,13 +255,31 @@ def week_day_rows(current_weeks: DataFrame) -> DataFrame:
     )
 
 
+def replace_contributors(lists: DataFrame, wh: sinks.Warehouse) -> None:
+    """Replace contributors by each repository's latest list, unless a later run's list is stored."""
+    path = wh.raw("contributors")
+    sinks.replace_per_repository(sinks.without_outdated(contributor_rows(lists), path), path)
+
+
+def replace_weeks(weeks: DataFrame, wh: sinks.Warehouse) -> None:
+    """Replace weekly statistics and their daily child rows together, unless later ones are stored.
+
+    Both tables are written from the same materialised rows. Weeks without daily
+    counts still remove the stored daily rows of their repository.
+    """
+    path = wh.raw("commit_activity")
+    current = sinks.without_outdated(week_rows(weeks, with_days=True), path).checkpoint()
+    sinks.replace_per_repository(week_day_rows(current), wh.raw("commit_activity__days"), repositories=current)
+    sinks.replace_per_repository(current.drop("days"), path)
+
+
 def load_contributors(
     spark: SparkSession, landed_dir: str, warehouse: sinks.Warehouse | None = None
 ) -> DataFrame:
     """Replace each repository's contributors with its latest list; returns the table."""
     configure(spark)
     wh = _warehouse(spark, warehouse, "load_contributors")
-    sinks.replace_per_repository(contributor_rows(landed.contributor_lists(spark, landed_dir)), wh.raw("contributors"))
+    replace_contributors(landed.contributor_lists(spark, landed_dir), wh)
     return spark.read.parquet(wh.raw("contributors")).select(*CONTRIBUTOR_COLUMNS)
 
 
@@ -271,11 +289,7 @@ def load_commit_activity(
     """Replace each repository's weekly statistics and their daily child rows together."""
     configure(spark)
     wh = _warehouse(spark, warehouse, "load_commit_activity")
-    current = week_rows(landed.week_stats(spark, landed_dir), with_days=True)
-    # The parent and child tables are written from the same materialised rows.
-    current = current.checkpoint()
-    sinks.replace_per_repository(current.drop("days"), wh.raw("commit_activity"))
-    sinks.replace_per_repository(week_day_rows(current), wh.raw("commit_activity__days"))
+    replace_weeks(landed.week_stats(spark, landed_dir), wh)
     return spark.read.parquet(wh.raw("commit_activity")).select(*WEEK_COLUMNS)
 
 
@@ -338,6 +352,10 @@ def overview_rows(snaps: DataFrame, sums: DataFrame) -> DataFrame:
     )
 
 
+#: What tells snapshots of one run apart.
+SNAPSHOT_IDENTITY = ["repo_id", "snapshot_date"]
+
+
 def load_repo_overview(
     spark: SparkSession, landed_dir: str, warehouse: sinks.Warehouse | None = None
 ) -> DataFrame:
@@ -347,9 +365,5 @@ def load_repo_overview(
     snaps = landed.snapshots(spark, landed_dir)
     lists = landed.contributor_lists(spark, landed_dir)
     rows = overview_rows(snaps, list_top_sums(lists))
-    sinks.append_runs(rows, wh.raw("repo_overview"), grain=wh.run_grain)
+    sinks.merge_runs(spark, rows, wh.raw("repo_overview"), grain=wh.run_grain, identity=SNAPSHOT_IDENTITY)
     return spark.read.parquet(wh.raw("repo_overview")).select(*OVERVIEW_COLUMNS)
-
-
-def initial_cursor_of(value: str | dt.datetime | None) -> str | dt.datetime:
-    return value if value is not None else INITIAL

@@ -214,7 +214,7 @@ def fork_topic_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Per repository and normalised topic: distinct forks carrying it."""
     f = _forks(spark, landed_dir)
     topics = f.select("repo_id", "id", F.explode("topics").alias("t")).select(
-        "repo_id", "id", F.lower(F.trim("t")).alias("topic")
+        "repo_id", "id", F.lower(F.regexp_replace("t", r"^\s+|\s+$", "")).alias("topic")
     ).where(F.col("topic").isNotNull() & (F.col("topic") != ""))
     return topics.distinct().groupBy("repo_id", "topic").agg(F.count(F.lit(1)).alias("forks"))
 

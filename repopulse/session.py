@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Parquet statistics must stay usable for row-group skipping on sorted files.
     "spark.sql.parquet.filterPushdown": "true",
+    # A record that names a field twice is still a record; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Per-run and per-month partitions are rewritten in place, never the whole table.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming state (seen commits and forks) grows without bound; keep it off the JVM heap.

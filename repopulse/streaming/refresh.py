@@ -112,7 +112,8 @@ def load_trigger(
                 sums = spark.read.parquet(wh.raw("contributor_list_totals")).select("repo_id", "fetched_at", "list_total")
             else:
                 sums = spark.createDataFrame([], "repo_id bigint, fetched_at timestamp, list_total bigint")
-            sinks.merge_runs(spark, loads.overview_rows(snaps, sums), wh.raw("repo_overview"), grain=wh.run_grain)
+            sinks.merge_runs(spark, loads.overview_rows(snaps, sums), wh.raw("repo_overview"), grain=wh.run_grain,
+                             identity=loads.SNAPSHOT_IDENTITY)
         if all(sinks.table_exists(spark, wh.raw(t)) for t in RAW_TABLES):
             reports.rebuild_marts(spark, wh, month_counts(spark, wh)).collect()
     finally:
@@ -130,20 +131,19 @@ def _load_event_resource(spark: SparkSession, batch: DataFrame, wh: sinks.Wareho
 def _replace_contributors(spark: SparkSession, batch: DataFrame, wh: sinks.Warehouse) -> None:
     lists = batch.where(F.col("resource") == "contributors").select("contributors.*")
     if _has_rows(lists):
-        sinks.replace_per_repository(loads.contributor_rows(lists), wh.raw("contributors"))
+        loads.replace_contributors(lists, wh)
         totals = loads.list_top_sums(lists).join(
             lists.select("repo_id", "fetched_at", F.col("load_id").alias("_load_id")).distinct(),
             ["repo_id", "fetched_at"],
         )
-        sinks.merge_runs(spark, totals, wh.raw("contributor_list_totals"), grain=wh.run_grain)
+        sinks.merge_runs(spark, totals, wh.raw("contributor_list_totals"), grain=wh.run_grain,
+                         identity=["repo_id", "fetched_at"])
 
 
 def _replace_weeks(batch: DataFrame, wh: sinks.Warehouse) -> None:
     weeks = batch.where(F.col("resource") == "commit_activity").select("commit_activity.*")
     if _has_rows(weeks):
-        current = loads.week_rows(weeks, with_days=True).checkpoint()
-        sinks.replace_per_repository(current.drop("days"), wh.raw("commit_activity"))
-        sinks.replace_per_repository(loads.week_day_rows(current), wh.raw("commit_activity__days"))
+        loads.replace_weeks(weeks, wh)
 
 
 def start_refresh(

@@ -22,7 +22,9 @@ def land_apart(source: str, root, predicates: list[str]) -> list[str]:
     return folders
 
 
-@pytest.mark.parametrize("load", [loads.load_stargazers, loads.load_forks, loads.load_commits])
+@pytest.mark.parametrize("load", [
+    loads.load_stargazers, loads.load_forks, loads.load_commits, loads.load_repo_overview,
+])
 @pytest.mark.parametrize("predicates", [BY_RUN, BY_ROW], ids=["later runs", "split runs"])
 def test_loads_into_one_warehouse_add_up(spark, small_dir, tmp_path, load, predicates):
     together = spark_rows(load(spark, small_dir, warehouse=Warehouse(str(tmp_path / "all"))))
