@@ -80,6 +80,17 @@ def append_runs(df: DataFrame, path: str, run_col: str = "_load_id", grain: str
     _dynamic(_spread(out, "_load_period", run_col)).partitionBy("_load_period").parquet(path)
 
 
+def rewrite_runs(df: DataFrame, path: str, run_col: str = "_load_id", grain: str = "month") -> None:
+    """Replace a whole event table, periods without new rows included."""
+    out = df.withColumn("_load_period", run_period(run_col, grain))
+    rewrite_partitioned(_spread(out, "_load_period", run_col), path, "_load_period")
+
+
+def rewrite_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace a whole partitioned table."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(path)
+
+
 def merge_runs(spark: SparkSession, new_rows: DataFrame, path: str, run_col: str = "_load_id",
                grain: str = "month", identity: list[str] | None = None) -> None:
     """Add runs to an event table, rewriting only the periods they fall in.

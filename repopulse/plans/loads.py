@@ -134,14 +134,8 @@ def load_events(
     starts = inc.run_start_values(keyed, initial_cursor, prior_cursors).checkpoint()
     ann = inc.annotate_runs(keyed, initial_cursor, prior_cursors, prior_boundary, starts=starts)
     if resource is inc.FORKS:
-        kept = ann.where(F.col("_outcome") == inc.KEPT).select(
-            *resource.columns(), F.col("load_id").alias("_load_id"),
-            row_id("id", "_cursor").alias("_row_id"), F.col("topics"),
-        ).checkpoint()
-        write(kept.drop("topics"), path, ["_row_id"])
-        topics = unnest_child_table(kept, "topics", ["_row_id", "_load_id"]).withColumnRenamed(
-            "_row_id", "_parent_id"
-        )
+        forks, topics = forks_and_topics(ann.where(F.col("_outcome") == inc.KEPT))
+        write(forks, path, ["_row_id"])
         write(topics, warehouse.raw("forks__topics"))
     else:
         write(inc.kept_rows(ann, resource), path, ["repo_id", resource.key_name, resource.cursor_name])
@@ -181,6 +175,15 @@ def load_events(
     return spark.read.parquet(path)
 
 
+def forks_and_topics(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of the forks table and of its child table, from the same materialised rows."""
+    rows = kept.select(
+        *inc.FORKS.columns(), F.col("load_id").alias("_load_id"), row_id("id", "_cursor").alias("_row_id"), F.col("topics"),
+    ).checkpoint()
+    topics = unnest_child_table(rows, "topics", ["_row_id", "_load_id"]).withColumnRenamed("_row_id", "_parent_id")
+    return rows.drop("topics"), topics
+
+
 def _warehouse(spark: SparkSession, warehouse: sinks.Warehouse | None, label: str) -> sinks.Warehouse:
     return warehouse or sinks.Warehouse(new_work_dir(spark, label))
 
@@ -352,6 +355,20 @@ def overview_rows(snaps: DataFrame, sums: DataFrame) -> DataFrame:
     )
 
 
+def store_list_totals(spark: SparkSession, lists: DataFrame, wh: sinks.Warehouse) -> None:
+    """Keep the total of every contributor list, which later snapshots may need."""
+    runs = lists.select("repo_id", "fetched_at", F.col("load_id").alias("_load_id")).distinct()
+    totals = list_top_sums(lists).join(runs, ["repo_id", "fetched_at"])
+    sinks.merge_runs(spark, totals, wh.raw("contributor_list_totals"), grain=wh.run_grain, identity=["repo_id", "fetched_at"])
+
+
+def list_totals(spark: SparkSession, wh: sinks.Warehouse) -> DataFrame:
+    """All totals stored so far: ``repo_id, fetched_at, list_total``."""
+    if not sinks.table_exists(spark, wh.raw("contributor_list_totals")):
+        return spark.createDataFrame([], "repo_id bigint, fetched_at timestamp, list_total bigint")
+    return spark.read.parquet(wh.raw("contributor_list_totals")).select("repo_id", "fetched_at", "list_total")
+
+
 #: What tells snapshots of one run apart.
 SNAPSHOT_IDENTITY = ["repo_id", "snapshot_date"]
 
@@ -363,7 +380,7 @@ def load_repo_overview(
     configure(spark)
     wh = _warehouse(spark, warehouse, "load_repo_overview")
     snaps = landed.snapshots(spark, landed_dir)
-    lists = landed.contributor_lists(spark, landed_dir)
-    rows = overview_rows(snaps, list_top_sums(lists))
+    store_list_totals(spark, landed.contributor_lists(spark, landed_dir), wh)
+    rows = overview_rows(snaps, list_totals(spark, wh))
     sinks.merge_runs(spark, rows, wh.raw("repo_overview"), grain=wh.run_grain, identity=SNAPSHOT_IDENTITY)
     return spark.read.parquet(wh.raw("repo_overview")).select(*OVERVIEW_COLUMNS)

@@ -255,7 +255,8 @@ def full_backfill(
 ) -> DataFrame:
     """Rebuild the event tables from every landed record as one run; report recovered rows.
 
-    Writes the rebuilt tables and their cursors, then reports per resource and
+    Replaces the event tables as a whole, with everything later loads continue from:
+    cursors, boundary rows and monthly counts. Then reports per resource and
     repository how many rows the rebuild holds and how many of them the
     run-by-run load had lost.
     """
@@ -266,9 +267,21 @@ def full_backfill(
         res = inc.EVENT_RESOURCES[name]
         keyed = res.keyed(rows)
         rebuilt = backfill_rows(keyed, initial_cursor)
-        sinks.append_runs(rebuilt.select(*res.columns(), F.col("load_id").alias("_load_id")), wh.raw(name),
-                          grain=wh.run_grain)
-        per_repo = spark.read.parquet(wh.raw(name)).groupBy("repo_id").agg(
+        if res is inc.FORKS:
+            table, topics = loads.forks_and_topics(rebuilt)
+            sinks.rewrite_runs(topics, wh.raw("forks__topics"), grain=wh.run_grain)
+        else:
+            table = rebuilt.select(*res.columns(), F.col("load_id").alias("_load_id"))
+        sinks.rewrite_runs(table, wh.raw(name), grain=wh.run_grain)
+        stored = spark.read.parquet(wh.raw(name))
+        last_run = rows.agg(F.max("load_id")).first()[0]
+        boundary = inc.prior_state(stored, res)[1].withColumn("_until_run", F.lit(last_run))
+        sinks.rewrite_partitioned(boundary, wh.raw(f"{name}__stream_state"), "_until_run")
+        if name in marts.COUNTED:
+            prefix, ts, counted = marts.COUNTED[name]
+            counts = marts.period_counts(stored, ts, counted, prefix, keys=("repo_id", "_load_id"))
+            sinks.rewrite_runs(counts, wh.raw(f"{name}__month_deltas"), grain=wh.run_grain)
+        per_repo = stored.groupBy("repo_id").agg(
             F.count(F.lit(1)).alias("rows"), F.max(res.cursor_name).alias("cursor")
         )
         sinks.overwrite_table(per_repo.select("repo_id", "cursor", F.col("rows").alias("loaded_rows")),

@@ -51,13 +51,6 @@ def _has_rows(df: DataFrame) -> bool:
     return df.limit(1).count() > 0
 
 
-#: Growth-mart prefix, staging columns and raw columns of the event resources counted per month.
-COUNTED = {
-    "stargazers": ("star", "starred_at", "user_id"),
-    "forks": ("fork", "created_at", "owner__id"),
-}
-
-
 def record_month_deltas(spark: SparkSession, wh: sinks.Warehouse, name: str, runs: DataFrame) -> None:
     """Monthly counts of the rows each of this trigger's runs added, stored per run.
 
@@ -66,7 +59,7 @@ def record_month_deltas(spark: SparkSession, wh: sinks.Warehouse, name: str, run
     therefore writes the same deltas. Runs that the table got from other loads, and
     that have no counts yet, are counted along with them.
     """
-    prefix, ts, counted = COUNTED[name]
+    prefix, ts, counted = marts.COUNTED[name]
     uncounted = spark.read.parquet(wh.raw(name)).select("_load_id").distinct()
     if sinks.table_exists(spark, wh.raw(f"{name}__month_deltas")):
         done = spark.read.parquet(wh.raw(f"{name}__month_deltas")).select("_load_id").distinct()
@@ -81,10 +74,10 @@ def record_month_deltas(spark: SparkSession, wh: sinks.Warehouse, name: str, run
 
 def month_counts(spark: SparkSession, wh: sinks.Warehouse) -> dict[str, DataFrame] | None:
     """Monthly star and fork counts summed over all triggers' deltas, if both exist."""
-    paths = {name: wh.raw(f"{name}__month_deltas") for name in COUNTED}
+    paths = {name: wh.raw(f"{name}__month_deltas") for name in marts.COUNTED}
     if not all(sinks.table_exists(spark, p) for p in paths.values()):
         return None
-    return {COUNTED[name][0]: spark.read.parquet(p).drop("_load_id", "_load_period") for name, p in paths.items()}
+    return {marts.COUNTED[name][0]: spark.read.parquet(p).drop("_load_id", "_load_period") for name, p in paths.items()}
 
 
 def load_trigger(
@@ -108,12 +101,8 @@ def load_trigger(
         ])
         snaps = batch.where(F.col("resource") == "repo_overview").select("repo_overview.*")
         if _has_rows(snaps):
-            if sinks.table_exists(spark, wh.raw("contributor_list_totals")):
-                sums = spark.read.parquet(wh.raw("contributor_list_totals")).select("repo_id", "fetched_at", "list_total")
-            else:
-                sums = spark.createDataFrame([], "repo_id bigint, fetched_at timestamp, list_total bigint")
-            sinks.merge_runs(spark, loads.overview_rows(snaps, sums), wh.raw("repo_overview"), grain=wh.run_grain,
-                             identity=loads.SNAPSHOT_IDENTITY)
+            rows = loads.overview_rows(snaps, loads.list_totals(spark, wh))
+            sinks.merge_runs(spark, rows, wh.raw("repo_overview"), grain=wh.run_grain, identity=loads.SNAPSHOT_IDENTITY)
         if all(sinks.table_exists(spark, wh.raw(t)) for t in RAW_TABLES):
             reports.rebuild_marts(spark, wh, month_counts(spark, wh)).collect()
     finally:
@@ -124,7 +113,7 @@ def _load_event_resource(spark: SparkSession, batch: DataFrame, wh: sinks.Wareho
     rows = batch.where(F.col("resource") == name).select(f"{name}.*")
     if _has_rows(rows):
         loads.load_events(spark, rows, inc.EVENT_RESOURCES[name], wh, initial_cursor, incremental=True)
-        if name in COUNTED:
+        if name in marts.COUNTED:
             record_month_deltas(spark, wh, name, rows.select(F.col("load_id").alias("_load_id")).distinct())
 
 
@@ -132,12 +121,7 @@ def _replace_contributors(spark: SparkSession, batch: DataFrame, wh: sinks.Wareh
     lists = batch.where(F.col("resource") == "contributors").select("contributors.*")
     if _has_rows(lists):
         loads.replace_contributors(lists, wh)
-        totals = loads.list_top_sums(lists).join(
-            lists.select("repo_id", "fetched_at", F.col("load_id").alias("_load_id")).distinct(),
-            ["repo_id", "fetched_at"],
-        )
-        sinks.merge_runs(spark, totals, wh.raw("contributor_list_totals"), grain=wh.run_grain,
-                         identity=["repo_id", "fetched_at"])
+        loads.store_list_totals(spark, lists, wh)
 
 
 def _replace_weeks(batch: DataFrame, wh: sinks.Warehouse) -> None:

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import spark_rows
 from repopulse.operators.sinks import Warehouse
-from repopulse.plans import loads, marts
+from repopulse.plans import loads, marts, reports
 from repopulse.streaming import refresh
 from test_streaming import land_where
 
@@ -46,3 +46,20 @@ def test_growth_marts_keep_bulk_loaded_history(spark, small_dir, tmp_path):
         ("fct_star_growth_monthly", marts.star_growth_monthly), ("fct_fork_growth_yearly", marts.fork_growth_yearly)
     ):
         assert spark_rows(spark.read.parquet(wh.mart(mart))) == spark_rows(whole(spark, small_dir))
+
+
+def test_stream_continues_a_backfill(spark, small_dir, tmp_path):
+    early, late = land_apart(small_dir, tmp_path, BY_RUN)
+    wh = Warehouse(str(tmp_path / "wh"))
+    loads.load_stargazers(spark, small_dir, warehouse=wh)  # later months that the backfill has to remove
+    reports.full_backfill(spark, early, warehouse=wh).collect()
+    assert spark.read.parquet(wh.raw("stargazers")).where("_load_id >= 'ld-2023'").isEmpty()
+    forks, topics = (spark.read.parquet(wh.raw(t)) for t in ("forks", "forks__topics"))
+    assert forks.where("_row_id is null").isEmpty()
+    assert not topics.isEmpty() and topics.join(forks, topics["_parent_id"] == forks["_row_id"], "left_anti").isEmpty()
+    refresh.hourly_refresh(spark, late, warehouse=wh, checkpoint=str(tmp_path / "checkpoint"))
+    stars = spark.read.parquet(wh.raw("stargazers"))
+    assert not stars.where("_load_id >= 'ld-2023'").isEmpty()
+    assert spark_rows(spark.read.parquet(wh.mart("fct_star_growth_monthly"))) == spark_rows(
+        marts.growth(stars, "starred_at", "user_id", marts.MONTH, "star")
+    )
