@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm.tables import map_batches, prepare, read_table
+from repopulse.llm.tables import map_batches, prepare, read_table, store
 
 REPEAT_BYTES = 200
 #: Bytes of the substrings whose smallest hash files a window. A power of two from 16.
@@ -316,7 +316,8 @@ def text_key(text: Column) -> Column:
 def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     """``text_key, place``: all repeated windows of ``texts`` (``text_key, text``), as runs."""
     runs = map_batches(texts, _runs_of_texts(length), RUN_SCHEMA)
-    met = map_batches(runs.repartition("anchor").sortWithinPartitions("anchor", "content"), _meet, PLACE_SCHEMA).checkpoint()
+    ordered = runs.repartition("anchor").sortWithinPartitions("anchor", "content")
+    met = store(map_batches(ordered, _meet, PLACE_SCHEMA), "repeated-runs")
     compared = met.where("anchor is not null")
     crowded = compared.groupBy("anchor").agg(F.count("*").alias("_runs")).where(F.col("_runs") > COMPARED_RUNS)
     by_text = compared.join(crowded, "anchor", "left").groupBy("text_key").agg(
@@ -324,7 +325,7 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     )
     first = F.shiftright("run.place", RUN_BITS)
     count = F.col("run.place").bitwiseAND((1 << RUN_BITS) - 1)
-    with_text = (
+    with_text = store(
         texts.join(by_text, "text_key")
         .dropDuplicates(["text_key"])
         .select("text_key", "text", F.explode("_runs").alias("run"))
@@ -332,8 +333,8 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
             "run.anchor", "text_key", "run.place", "run.known",
             F.substring("text", (first + 1).cast("int"), (count + length - 1).cast("int")).alias("run_text"),
             "run.crowded",
-        )
-        .checkpoint()
+        ),
+        "compared-runs",
     )
     columns = ["anchor", "text_key", "place", "known", "run_text"]
     ordered = with_text.where("not crowded").select(columns).repartition("anchor").sortWithinPartitions("anchor")

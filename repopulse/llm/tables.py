@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.session import configure, shared_dir
+from repopulse.session import configure, new_work_dir, shared_dir
 
 #: Rows and bytes in one Arrow batch. Texts run to megabytes, so a batch holds few of them.
 BATCH_ROWS = 1000
@@ -31,6 +31,17 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def store(frame: DataFrame, label: str) -> DataFrame:
+    """``frame`` written as a compressed table to the cluster's shared folder, and read from there.
+
+    Like a checkpoint, it survives lost executors, and it takes far less disk.
+    """
+    spark = frame.sparkSession
+    path = new_work_dir(spark, label)
+    frame.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 #: What this Python worker keeps from task to task.
 _kept: dict[str, object] = {}
 #: Gives freed memory back to the system, where the C library can do so.
