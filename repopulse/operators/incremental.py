@@ -240,11 +240,39 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     ).select(*group, "fetched_at", "_row.*", "_copies")
 
 
-def kept_rows(annotated: DataFrame, resource: EventResource) -> DataFrame:
-    """Loaded-table rows: the kept landings, projected, with their run as ``_load_id``."""
-    return annotated.where(F.col("_outcome") == KEPT).select(
-        *resource.columns(), F.col("load_id").alias("_load_id")
+def kept_rows(
+    keyed: DataFrame,
+    columns: list[Column],
+    names: list[str] | None = None,
+    initial_cursor: str | dt.datetime = DEFAULT_INITIAL_CURSOR,
+    prior_cursors: DataFrame | None = None,
+    prior_boundary: DataFrame | None = None,
+    starts: DataFrame | None = None,
+) -> DataFrame:
+    """Loaded-table rows: ``columns`` of the landings that are kept, and their run as ``_load_id``.
+
+    These are the rows :func:`annotate_runs` calls kept, without the fate of the
+    others: the first landing of each (repo, key, cursor) among the rows at or after
+    their run's start value. One partial-then-final aggregate finds them. ``names``
+    picks some of the columns, and only their fields are read and shuffled.
+    ``prior_cursors``, ``prior_boundary`` and ``starts`` are those of :func:`annotate_runs`.
+    """
+    if starts is None:
+        starts = run_start_values(keyed, initial_cursor, prior_cursors)
+    group = ["repo_id", "_key", "_cursor"]
+    wanted = keyed.select(*columns)
+    wanted_columns = [c for c, name in zip(columns, wanted.columns) if names is None or name in names]
+    landings = keyed.where(F.col("_key").isNotNull() & F.col("_cursor").isNotNull()).select(
+        *group, "load_id", "fetched_at", F.struct(*wanted_columns).alias("_row")
+    )
+    on_time = landings.join(starts.select("repo_id", "load_id", "_start_value"), ["repo_id", "load_id"], "left").where(
+        F.coalesce(F.col("_cursor") >= F.col("_start_value"), F.lit(True))
     )
+    landed_order = F.struct("load_id", F.col("fetched_at").isNull(), "fetched_at")
+    kept = on_time.groupBy(*group).agg(F.min("load_id").alias("_load_id"), F.min_by("_row", landed_order).alias("_row"))
+    if prior_boundary is not None:
+        kept = kept.join(prior_boundary.select(*group), group, "left_anti")
+    return kept.select("_row.*", "_load_id")
 
 
 def saved_cursors(

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.calendar import epoch_day_label
@@ -54,29 +54,35 @@ SNAPSHOT_CONTRIBUTOR_PAGE = 100
 # ---------------------------------------------------------------- event resources
 
 
+#: What decides a landed row's outcome.
+DECIDING_COLUMNS = ["repo_id", "load_id", "fetched_at", "_key", "_cursor"]
+
+
 def annotated(landed_rows: DataFrame, resource: inc.EventResource, initial_cursor=INITIAL) -> DataFrame:
-    """Landed rows of an event resource with each row's start value and outcome."""
-    return inc.annotate_runs(resource.keyed(landed_rows), initial_cursor)
+    """The keys, cursors and runs of an event resource's landed rows, with each row's start value and outcome."""
+    return inc.annotate_runs(resource.keyed(landed_rows).select(*DECIDING_COLUMNS), initial_cursor)
+
+
+def event_rows(
+    landed_rows: DataFrame, resource: inc.EventResource, initial_cursor=INITIAL, names: list[str] | None = None
+) -> DataFrame:
+    """Rows the run-by-run load of ``resource`` keeps, with all of its columns or those in ``names``."""
+    return inc.kept_rows(resource.keyed(landed_rows), resource.columns(), names, initial_cursor)
 
 
-def stargazer_rows(landed_rows: DataFrame, initial_cursor=INITIAL) -> DataFrame:
+def stargazer_rows(landed_rows: DataFrame, initial_cursor=INITIAL, names: list[str] | None = None) -> DataFrame:
     """Rows the run-by-run stargazer load keeps."""
-    return inc.kept_rows(annotated(landed_rows, inc.STARGAZERS, initial_cursor), inc.STARGAZERS)
+    return event_rows(landed_rows, inc.STARGAZERS, initial_cursor, names)
 
 
-def fork_rows(landed_rows: DataFrame, initial_cursor=INITIAL, with_topics: bool = False) -> DataFrame:
-    """Rows the run-by-run fork load keeps (optionally with ``topics`` and ``_row_id``)."""
-    ann = annotated(landed_rows, inc.FORKS, initial_cursor)
-    kept = ann.where(F.col("_outcome") == inc.KEPT)
-    cols = [*inc.FORKS.columns(), F.col("load_id").alias("_load_id")]
-    if with_topics:
-        cols += [F.col("topics"), row_id("id", "_cursor").alias("_row_id")]
-    return kept.select(*cols)
+def fork_rows(landed_rows: DataFrame, initial_cursor=INITIAL, names: list[str] | None = None) -> DataFrame:
+    """Rows the run-by-run fork load keeps."""
+    return event_rows(landed_rows, inc.FORKS, initial_cursor, names)
 
 
-def commit_rows(landed_rows: DataFrame, initial_cursor=INITIAL) -> DataFrame:
+def commit_rows(landed_rows: DataFrame, initial_cursor=INITIAL, names: list[str] | None = None) -> DataFrame:
     """Rows the run-by-run commit load keeps."""
-    return inc.kept_rows(annotated(landed_rows, inc.COMMITS, initial_cursor), inc.COMMITS)
+    return event_rows(landed_rows, inc.COMMITS, initial_cursor, names)
 
 
 def load_events(
@@ -89,7 +95,7 @@ def load_events(
 ) -> DataFrame:
     """Write kept rows, the quarantine and the saved cursors of one event resource.
 
-    Only the kept rows need the run annotation. Rejected rows are a filter on
+    Rejected rows are a filter on
     the landed rows, and the saved cursors are an aggregate over the written
     table. The cursor each repository holds after each run is kept as
     ``<resource>__cursor_history``, from the small per-run start values.
@@ -130,15 +136,18 @@ def load_events(
             sinks.merge_runs(spark, df, target, grain=warehouse.run_grain, identity=identity or df.columns)
 
     keyed = resource.keyed(landed_rows)
-    # One small row per (repository, run), shared by the annotation and the cursor history.
+    # One small row per (repository, run), shared by the kept rows and the cursor history.
     starts = inc.run_start_values(keyed, initial_cursor, prior_cursors).checkpoint()
-    ann = inc.annotate_runs(keyed, initial_cursor, prior_cursors, prior_boundary, starts=starts)
+
+    def kept(*columns) -> DataFrame:
+        return inc.kept_rows(keyed, list(columns), prior_boundary=prior_boundary, starts=starts)
+
     if resource is inc.FORKS:
-        forks, topics = forks_and_topics(ann.where(F.col("_outcome") == inc.KEPT))
+        forks, topics = forks_and_topics(kept(*fork_columns()))
         write(forks, path, ["_row_id"])
         write(topics, warehouse.raw("forks__topics"))
     else:
-        write(inc.kept_rows(ann, resource), path, ["repo_id", resource.key_name, resource.cursor_name])
+        write(kept(*resource.columns()), path, ["repo_id", resource.key_name, resource.cursor_name])
     invalid = F.col("_key").isNull() | F.col("_cursor").isNull()
     rejected = keyed.where(invalid).select(
         "repo_id",
@@ -164,7 +173,7 @@ def load_events(
     )
     write(history, warehouse.raw(f"{resource.name}__cursor_history"), ["repo_id"])
     if incremental:
-        kept_now = ann.where(F.col("_outcome") == inc.KEPT).select("repo_id", "_key", "_cursor")
+        kept_now = kept(*map(F.col, ["repo_id", "_key", "_cursor"])).drop("_load_id")
         if recorded:  # the last run's earlier files
             same = spark.read.parquet(state_path).where(F.col("_until_run") == bounds["hi"])
             kept_now = kept_now.unionByName(same.select("repo_id", "_key", "_cursor")).checkpoint()
@@ -175,11 +184,14 @@ def load_events(
     return spark.read.parquet(path)
 
 
+def fork_columns() -> list[Column]:
+    """Columns of the forks table with the row id and the topics, from keyed landed rows."""
+    return [*inc.FORKS.columns(), row_id("id", "_cursor").alias("_row_id"), F.col("topics")]
+
+
 def forks_and_topics(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of the forks table and of its child table, from the same materialised rows."""
-    rows = kept.select(
-        *inc.FORKS.columns(), F.col("load_id").alias("_load_id"), row_id("id", "_cursor").alias("_row_id"), F.col("topics"),
-    ).checkpoint()
+    rows = kept.select(*FORK_COLUMNS, "_row_id", "topics").checkpoint()
     topics = unnest_child_table(rows, "topics", ["_row_id", "_load_id"]).withColumnRenamed("_row_id", "_parent_id")
     return rows.drop("topics"), topics
 

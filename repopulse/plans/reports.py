@@ -115,9 +115,9 @@ def staging_from_landed(spark: SparkSession, landed_dir: str, initial_cursor=INI
     """The six staging models computed straight from a landing folder."""
     weeks = loads.week_rows(landed.week_stats(spark, landed_dir), with_days=True)
     return {
-        "stg_stargazers": staging.stg_stargazers(loads.stargazer_rows(landed.stars(spark, landed_dir), initial_cursor)),
-        "stg_forks": staging.stg_forks(loads.fork_rows(landed.forks(spark, landed_dir), initial_cursor)),
-        "stg_commits": staging.stg_commits(loads.commit_rows(landed.commits(spark, landed_dir), initial_cursor)),
+        "stg_stargazers": staging.staged_stargazers(spark, landed_dir, initial_cursor),
+        "stg_forks": staging.staged_forks(spark, landed_dir, initial_cursor),
+        "stg_commits": staging.staged_commits(spark, landed_dir, initial_cursor),
         "stg_contributors": staging.stg_contributors(loads.contributor_rows(landed.contributor_lists(spark, landed_dir))),
         "stg_commit_activity": staging.stg_commit_activity(weeks),
         "stg_commit_activity_days": staging.stg_commit_activity_days(loads.week_day_rows(weeks)),
@@ -197,7 +197,7 @@ def lost_late_records(spark: SparkSession, landed_dir: str, initial_cursor=INITI
 def restar_report(spark: SparkSession, landed_dir: str, initial_cursor=INITIAL) -> DataFrame:
     """Users with more than one loaded star on the same repository."""
     configure(spark)
-    kept = loads.stargazer_rows(landed.stars(spark, landed_dir), initial_cursor)
+    kept = loads.stargazer_rows(landed.stars(spark, landed_dir), initial_cursor, ["repo_id", "user_id", "starred_at"])
     return (
         kept.groupBy("repo_id", "user_id")
         .agg(F.count(F.lit(1)).alias("stars"), F.min("starred_at").alias("first_starred_at"),
@@ -268,7 +268,9 @@ def full_backfill(
         keyed = res.keyed(rows)
         rebuilt = backfill_rows(keyed, initial_cursor)
         if res is inc.FORKS:
-            table, topics = loads.forks_and_topics(rebuilt)
+            table, topics = loads.forks_and_topics(
+                rebuilt.select(*loads.fork_columns(), F.col("load_id").alias("_load_id"))
+            )
             sinks.rewrite_runs(topics, wh.raw("forks__topics"), grain=wh.run_grain)
         else:
             table = rebuilt.select(*res.columns(), F.col("load_id").alias("_load_id"))
@@ -286,7 +288,7 @@ def full_backfill(
         )
         sinks.overwrite_table(per_repo.select("repo_id", "cursor", F.col("rows").alias("loaded_rows")),
                               wh.raw(f"{name}__cursor"))
-        kept = inc.annotate_runs(keyed, initial_cursor).where(F.col("_outcome") == inc.KEPT)
+        kept = inc.kept_rows(keyed, [F.col("repo_id")], initial_cursor=initial_cursor)
         kept_per_repo = kept.groupBy("repo_id").agg(F.count(F.lit(1)).alias("kept"))
         return per_repo.join(kept_per_repo, "repo_id", "left").select(
             F.lit(name).alias("resource"), "repo_id", "rows",

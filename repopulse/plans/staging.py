@@ -58,20 +58,37 @@ def stg_commit_activity_days(day_rows: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a landing folder
 
+#: Columns of the loaded event tables that the staging models select; no others are read.
+STAGED_STARS = ["repo_id", "starred_at", "user_id", "user_login", "user_html_url"]
+STAGED_FORKS = ["id", "repo_id", "owner__login", "owner__id", "created_at"]
+STAGED_COMMITS = ["repo_id", "author_id", "author_name", "author_email", "login", "committer_date"]
+
+
+def staged_stargazers(spark: SparkSession, landed_dir: str, initial_cursor=loads.INITIAL) -> DataFrame:
+    return stg_stargazers(loads.stargazer_rows(landed.stars(spark, landed_dir), initial_cursor, STAGED_STARS))
+
+
+def staged_forks(spark: SparkSession, landed_dir: str, initial_cursor=loads.INITIAL) -> DataFrame:
+    return stg_forks(loads.fork_rows(landed.forks(spark, landed_dir), initial_cursor, STAGED_FORKS))
+
+
+def staged_commits(spark: SparkSession, landed_dir: str, initial_cursor=loads.INITIAL) -> DataFrame:
+    return stg_commits(loads.commit_rows(landed.commits(spark, landed_dir), initial_cursor, STAGED_COMMITS))
+
 
 def stargazers_view(spark: SparkSession, landed_dir: str) -> DataFrame:
     configure(spark)
-    return publish_view(stg_stargazers(loads.stargazer_rows(landed.stars(spark, landed_dir))), "stg_stargazers")
+    return publish_view(staged_stargazers(spark, landed_dir), "stg_stargazers")
 
 
 def forks_view(spark: SparkSession, landed_dir: str) -> DataFrame:
     configure(spark)
-    return publish_view(stg_forks(loads.fork_rows(landed.forks(spark, landed_dir))), "stg_forks")
+    return publish_view(staged_forks(spark, landed_dir), "stg_forks")
 
 
 def commits_view(spark: SparkSession, landed_dir: str) -> DataFrame:
     configure(spark)
-    return publish_view(stg_commits(loads.commit_rows(landed.commits(spark, landed_dir))), "stg_commits")
+    return publish_view(staged_commits(spark, landed_dir), "stg_commits")
 
 
 def contributors_view(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -64,11 +64,15 @@ def pruned_incremental_scan(
     spark: SparkSession, landed_dir: str, since: str | dt.datetime = INITIAL,
     initial_cursor=INITIAL, warehouse: sinks.Warehouse | None = None,
 ) -> DataFrame:
-    """Read only the stored commits committed at or after ``since`` from the month-partitioned table."""
+    """Read only the stored commits committed at or after ``since`` from the month-partitioned table.
+
+    The table is built from the landed commits only where the warehouse has none.
+    """
     configure(spark)
     wh = warehouse or sinks.Warehouse(new_work_dir(spark, "pruned_incremental_scan"))
     path = wh.raw("commits_by_month")
-    write_commits_by_month(loads.commit_rows(landed.commits(spark, landed_dir), initial_cursor), path)
+    if not sinks.table_exists(spark, path):
+        write_commits_by_month(loads.commit_rows(landed.commits(spark, landed_dir), initial_cursor), path)
     return commits_committed_since(read_commit_months(spark, path), since)
 
 

@@ -74,6 +74,9 @@ def test_set_based_load_equals_replay(spark, request, resource, folder):
         for r in ann.where(F.col("_outcome") == inc.KEPT).select("repo_id", "_key", "_cursor", "load_id").collect()
     }
     assert got == expected
+    kept = inc.kept_rows(res.keyed(rows), [F.col("repo_id"), F.col("_key"), F.col("_cursor")]).collect()
+    assert len(kept) == len(expected)
+    assert {(r["repo_id"], r["_key"], _naive(r["_cursor"]), r["_load_id"]) for r in kept} == expected
 
 
 def test_replaying_a_load_adds_nothing(spark, small_dir, tmp_path):

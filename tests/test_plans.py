@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from repopulse.plans import commit_analytics, marts, repo_analytics, reports, storage
+from repopulse.plans import commit_analytics, marts, repo_analytics, reports, staging, storage
 
 
 def plan_text(df) -> str:
+    """The physical plan with whole schemas; Spark cuts them at 100 characters otherwise."""
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "100000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -40,6 +42,13 @@ def test_column_pruning_reads_only_needed_fields(spark, small_dir):
     assert "message" not in read_schema and "html_url" not in read_schema
 
 
+def test_loaded_commits_shuffle_once_and_read_only_staged_columns(spark, small_dir):
+    text = plan_text(staging.commits_view(spark, small_dir))
+    assert "committer_date" in text and "message" not in text and "html_url" not in text
+    shuffles = [line for line in text.split("\n") if "Exchange hashpartitioning" in line]
+    assert sum("_key" in line for line in shuffles) == 1
+
+
 def test_top_k_limits_each_group_before_the_shuffle(spark, small_dir):
     for df in (repo_analytics.top_growing_repos_monthly(spark, small_dir),
                commit_analytics.sample_commits_per_repo(spark, small_dir)):
