@@ -116,6 +116,16 @@ def test_quality_rules(docs, spark):
     assert perplexity.judge_documents(docs.limit(0)).count() == 0
 
 
+def test_junk_of_one_kind_is_rejected(spark):
+    # Clean and junk texts are made up; junk is a fifth of them.
+    clean = [(i, prose(150), "en") for i in range(80)]
+    junk = [(i, " | ".join("".join(RNG.choice("jkqvwxyz") for _ in range(6)) for _ in range(60)), "en") for i in range(80, 100)]
+    judged = by_id(perplexity.judge_documents(spark.createDataFrame(clean + junk, "doc_id long, text string, lang string")))
+    assert not any(r["_quality"]["base_failed"] for r in judged.values())
+    assert not any(judged[i]["_quality"]["kept"] for i in range(80, 100))
+    assert sum(judged[i]["_quality"]["kept"] for i in range(80)) >= 78
+
+
 def test_language_model_sums_to_one():
     grams, counts = np.unique(np.random.default_rng(1).integers(0, 64 ** 4, 3000) % 64 ** 3 * 7 % 64 ** 4, return_counts=True)
     model = perplexity.NgramModel(grams, counts)
