@@ -68,7 +68,7 @@ class MetricTree:
         }
 
     def search(self, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
-        """The ``k`` best (score, -id) of all vectors but those with id ``own``."""
+        """The ``k`` best different (score, -id) of all vectors but those with id ``own``."""
         query = query.astype(np.float64)
         # Scores are whole numbers, so half a point of slack covers all rounding of the bounds.
         norm, slack = float(np.linalg.norm(query)), 0.5
@@ -89,7 +89,7 @@ class MetricTree:
                 good = scores >= worst
                 for score, i in zip(scores[good].tolist(), page["ids"][entries[good]].tolist()):
                     found = (int(score), -i)
-                    if i == own:
+                    if i == own or found in best:  # a repeated row takes one place only
                         continue
                     if len(best) < k:
                         heapq.heappush(best, found)

@@ -160,6 +160,13 @@ def test_search_equals_brute_force(spark):
     assert [tuple(r) for r in found] == expected
 
 
+def test_search_counts_repeated_rows_once(spark):
+    rows = [(0, [1.0, 0.0]), *[(1, [9.0, 0.0])] * 7, *((i, [9.0 - i, 0.0]) for i in range(2, 8))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = metric_tree.top_matches(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_archives_round_trip(spark, tmp_path):
     large = "<p>" + prose(400)
     pages = spark.createDataFrame([(1, "u", large), (2, "v\nw", large), (3, None, None), (4, "x", "small"), (5, "y", "small")], "page_id long, url string, html string")
