@@ -1,8 +1,8 @@
 """Toxicity scores from a lexicon that also catches misspelled terms.
 
 **Lexicon.** Words and word beginnings that are frequent in documents labelled
-toxic and nearly absent from others are learned from a bounded sample. They form a
-trie.
+toxic and nearly absent from others are learned from a bounded sample, in which each
+text counts once however often it was copied. They form a trie.
 
 **Matching.** The Levenshtein automaton for one edit runs over the trie. All pairs
 of a trie node and a number of edits that a text can be in at once make one state of
@@ -32,7 +32,6 @@ from repopulse.llm.tables import free_worker, map_batches, prepare, read_table
 
 #: Labelled documents learned from at most: not toxic, toxic.
 SAMPLE_ROWS = (4000, 2000)
-MAX_TERMS = 150
 #: A term's least number of toxic documents, and how much more frequent it is there (as a logarithm).
 LEAST_DOCUMENTS = 5
 LEAST_WEIGHT = 3.5
@@ -84,13 +83,16 @@ def learn_terms(sample: DataFrame) -> list[str]:
     weight = F.log(F.col("toxic") / (toxic + 1)) - F.log((F.col("others") + 1.5) / (others + 1))
     found = counts.where((F.col("toxic") >= LEAST_DOCUMENTS) & (weight >= LEAST_WEIGHT)).orderBy(
         F.desc(F.col("toxic") - OTHERS_COST * F.col("others")), F.desc(F.length("term")), "term"
-    ).limit(20 * MAX_TERMS).collect()
-    terms: list[str] = []
+    ).collect()
+    terms: dict[str, None] = {}
+    beginnings: set[str] = set()
     for row in found:  # of terms that begin alike, the first says most
         term = row["term"]
-        if len(terms) < MAX_TERMS and not any(term.startswith(t) or t.startswith(term) for t in terms):
-            terms.append(term)
-    return terms
+        parts = [term[:n] for n in range(1, len(term) + 1)]
+        if term not in beginnings and not any(part in terms for part in parts):
+            terms[term] = None
+            beginnings.update(parts)
+    return list(terms)
 
 
 class TermMatcher:
@@ -248,7 +250,7 @@ class ToxicityModel:
 
 def train_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn lexicon and weights from a bounded sample of ``labels`` (``doc_id, toxic``)."""
-    sample = labelled_sample(docs, labels, "toxic", SAMPLE_ROWS).checkpoint()
+    sample = labelled_sample(docs, labels, "toxic", SAMPLE_ROWS).distinct().checkpoint()
     model = ToxicityModel(learn_terms(sample))
     if not model.matcher.terms:
         return model

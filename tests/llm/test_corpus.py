@@ -145,6 +145,19 @@ def test_classifiers_learn_from_labels(spark):
     assert {r["_score"] for r in quality.score_quality(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_lexicon_keeps_every_term_and_counts_copies_once(spark):
+    # Insults and documents are made up. Each insult stands in 30 toxic documents; one more document is copied.
+    insults = ["".join(RNG.choice("fghjklmnpu") for _ in range(9)) for _ in range(200)]
+    toxic = [prose(20) + " " + " ".join(insults[i % 10::10]) + f" {i}" for i in range(300)]
+    copied = [" ".join("".join(RNG.choice("vwxyz") for _ in range(9)) for _ in range(200))] * 150
+    texts = [(t, 1) for t in toxic + copied] + [(prose(40), 0) for _ in range(600)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, label) for i, (_, label) in enumerate(texts)], "doc_id long, toxic int")
+    terms = toxicity.train_model(docs, labels).matcher.terms
+    assert all(any((w + "$").startswith(t) for t in terms) for w in insults)
+    assert not any((w + "$").startswith(t) for w in copied[0].split() for t in terms)
+
+
 def test_search_equals_brute_force(spark):
     vectors = np.random.default_rng(2).normal(size=(900, 8)).round(2)
     vectors[100:400] = vectors[100]
