@@ -1,15 +1,14 @@
 """Find license notices in documents.
 
-Notices are compared by their five-word shingles. For each notice, every window of
-the text with as many shingles gets a MinHash value per band, as a sliding minimum
-over the whole text. A window that shares a band's value with the notice retrieves
-it. A window with a similarity of 0.8 is missed by all of BANDS bands with a
-probability of 0.2 ** BANDS, under one in a hundred thousand. Retrieved windows are
-then verified: at least 0.8 of the notice's shingles must be in the window.
+Notices are compared by their five-word shingles. One sorted array holds the shingles
+of all notices, so a single lookup per word finds those that a text shares with any of
+them. A notice is found if some stretch of the text, up to a quarter longer than the
+notice, has at least 0.8 of its shingles. No such stretch is missed.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,28 +17,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm.repeats import sliding_minimum
+from repopulse.llm.license_texts import all_notices
 from repopulse.llm.tables import map_batches, prepare, read_table
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-BANDS = 8
-PUNCTUATION = b".,;:!?\"'()[]<>*#"
-
-#: Common license notices, by SPDX identifier.
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright"),
-]
+PUNCTUATION = b".,;:!?\"'()[]<>*#/|`"
+
+#: License notices, by SPDX identifier.
+NOTICES = all_notices(SHINGLE_WORDS)
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -56,44 +42,58 @@ def shingles(text: bytes) -> np.ndarray:
     return mixed
 
 
-def band_values(hashes: np.ndarray, band: int) -> np.ndarray:
-    """The hashes in another order for each band."""
-    mixed = (hashes ^ np.uint64(0xA0761D6478BD642F * (band + 1) % 2 ** 64)) * np.uint64(0xE7037ED1A0B428DB)
-    return mixed ^ (mixed >> np.uint64(32))
-
-
-def find_notices(hashes: np.ndarray, notices: list[tuple[str, np.ndarray]]) -> list[tuple[str, int, float]]:
-    """License, first word and containment of the best window of each notice that the text has."""
-    found = []
-    values = [band_values(hashes, band) for band in range(BANDS)]
-    least: dict[tuple[int, int], np.ndarray] = {}
-    for license_id, notice in notices:
-        width = min(len(notice), len(hashes))
-        hits = []
-        for band in range(BANDS):
-            if (band, width) not in least:
-                least[band, width] = sliding_minimum(values[band], width)
-            hits.append(np.flatnonzero(least[band, width] == band_values(notice, band).min()))
-        windows = np.unique(np.concatenate(hits))
-        if len(windows):
-            inside = np.r_[0, np.cumsum(np.isin(hashes, notice))]
-            shares = (inside[windows + width] - inside[windows]) / len(notice)
-            best = int(shares.argmax())
-            # Repeated shingles count once.
-            share = len(np.intersect1d(hashes[windows[best]:windows[best] + width], notice)) / len(np.unique(notice))
-            if share >= CONTAINMENT:
-                found.append((license_id, int(windows[best]), share))
-    return found
+class NoticeIndex:
+    """The shingles of all notices in one sorted array, with the notices that have them."""
+
+    def __init__(self, notices: list[tuple[str, str]]):
+        self.licenses = [license_id for license_id, _ in notices]
+        parts = [shingles(text.encode()) for _, text in notices]
+        self.widths = [int(len(p) / CONTAINMENT) for p in parts]
+        parts = [np.unique(p) for p in parts]
+        self.sizes = np.array([len(p) for p in parts])
+        hashes, owners = np.concatenate(parts), np.repeat(np.arange(len(parts)), self.sizes)
+        order = np.argsort(hashes, kind="stable")
+        self.owners = owners[order]
+        self.keys, self.starts = np.unique(hashes[order], return_index=True)
+        self.ends = np.r_[self.starts[1:], len(hashes)]
+
+    def find(self, hashes: np.ndarray) -> list[tuple[str, int, int, int, float]]:
+        """License, first and last shingle, number of shared shingles and containment of each notice's best stretch."""
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        spots = np.flatnonzero(self.keys[at] == hashes)
+        places: dict[int, list[tuple[int, int]]] = {}
+        for spot, key in zip(spots.tolist(), at[spots].tolist()):
+            for owner in self.owners[self.starts[key]:self.ends[key]].tolist():
+                places.setdefault(owner, []).append((spot, key))
+        found = []
+        for owner, shared in places.items():
+            least = CONTAINMENT * self.sizes[owner]
+            if len(shared) < least:
+                continue
+            inside, first, best = Counter(), 0, (0, 0, 0)
+            for spot, key in shared:
+                inside[key] += 1
+                while shared[first][0] <= spot - max(self.widths[owner], 1) or inside[shared[first][1]] > 1:
+                    inside[shared[first][1]] -= 1  # too far back, or repeated later on
+                    if not inside[shared[first][1]]:
+                        del inside[shared[first][1]]
+                    first += 1
+                if len(inside) > best[0]:
+                    best = (len(inside), shared[first][0], spot)
+            if best[0] >= least:
+                found.append((self.licenses[owner], best[1], best[2], best[0], best[0] / int(self.sizes[owner])))
+        return found
 
 
 def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """``doc_id, license, first_word, containment``: one row for each license a document states.
 
-    Of several notices of one license, the best match is returned. Texts that are
+    Of several notices of one license, the longest match is returned. The text of a GNU
+    license ends with a sample header, which is found as well. Texts that are
     null or have under five words state none. Repeated rows are scanned once each.
     """
     prepare(docs.sparkSession)
-    templates = [(license_id, shingles(text.encode())) for license_id, text in notices]
+    index = NoticeIndex(notices)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,11 +101,12 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 hashes = shingles(text or b"")
                 best: dict[str, tuple] = {}
-                found = find_notices(hashes, templates) if len(hashes) else []
-                for license_id, first, share in sorted(found, key=lambda f: -f[2]):
-                    # Versions of a license differ in a word: the best match of a place counts.
-                    if license_id not in best and all(abs(first - b[2]) >= SHINGLE_WORDS for b in best.values()):
-                        best[license_id] = (doc_id, license_id, first, share)
+                taken: list[tuple[int, int]] = []
+                for license_id, first, last, shared, share in sorted(index.find(hashes), key=lambda f: (-f[3], -f[4])):
+                    # Notices of different licenses differ in few words: the best match of a place counts.
+                    if all(last + SHINGLE_WORDS <= a or b + SHINGLE_WORDS <= first for a, b in taken):
+                        taken.append((first, last))
+                        best.setdefault(license_id, (doc_id, license_id, first, share))
                 rows += best.values()
             types = [pa.int64(), pa.string(), pa.int64(), pa.float64()]
             yield pa.RecordBatch.from_arrays(

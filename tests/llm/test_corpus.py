@@ -13,7 +13,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from repopulse.llm import (
-    archive, bpe, licenses, metric_tree, packing, perplexity, quality, repeats, simhash, toxicity,
+    archive, bpe, license_texts, licenses, metric_tree, packing, perplexity, quality, repeats, simhash, toxicity,
 )
 from repopulse.llm.tables import tokenizer_path
 
@@ -195,3 +195,25 @@ def test_license_notices_are_found(spark):
     notice = dict(licenses.NOTICES[::-1])["GPL-3.0-only"]
     docs = spark.createDataFrame([(1, prose(50) + "\n" + notice + " " + prose(9)), (2, prose(70)), (3, None)], "doc_id long, text string")
     assert [(r["doc_id"], r["license"], r["first_word"]) for r in licenses.scan_licenses(docs).collect()] == [(1, "GPL-3.0-only", 50)]
+
+
+def test_reworded_notices_are_found(spark):
+    cases = [
+        ("MIT", "This project is licensed under the MIT License - see the file"),
+        ("GPL-3.0-or-later", """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""),
+        ("LGPL-2.1-or-later", """// This library is free software; you can redistribute it and/or
+// modify it under the terms of the GNU Lesser General Public
+// License as published by the Free Software Foundation; either
+// version 2.1 of the License, or (at your option) any later version."""),
+        ("ISC", license_texts.TEXTS[7][1].replace("THE AUTHOR BE LIABLE", "ACME BE LIABLE").replace("and/or", "and")),
+        ("BSD-2-Clause", dict(license_texts.TEXTS)["BSD-2-Clause"].replace("COPYRIGHT HOLDER OR", "REGENTS OR")),
+        ("BSD-3-Clause", dict(license_texts.TEXTS)["BSD-3-Clause"].replace("the copyright holder nor", "Acme nor")),
+        ("AGPL-3.0-only", "The server code is released under the GNU AGPL v3"),
+        ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+        ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."),
+    ]
+    docs = spark.createDataFrame([(i, prose(30) + "\n" + text + "\n" + prose(9)) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["license"]) for r in licenses.scan_licenses(docs).collect()) == [(i, c) for i, (c, _) in enumerate(cases)]
