@@ -126,6 +126,17 @@ def test_junk_of_one_kind_is_rejected(spark):
     assert sum(judged[i]["_quality"]["kept"] for i in range(80)) >= 78
 
 
+def test_short_words_are_judged_too(spark):
+    # Made-up texts of 50 words and under 200 bytes, all of one language; the last eight are noise.
+    words = ["".join(RNG.choice("abcdeorst") for _ in range(2)) for _ in range(20)]
+    texts = [" ".join(RNG.choice(words) for _ in range(50)) for _ in range(60)]
+    texts += [" ".join("".join(RNG.choice("jkqvwxyz0#|=") for _ in range(2)) for _ in range(50)) for _ in range(8)]
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    judged = by_id(perplexity.judge_documents(docs))
+    assert not any(judged[i]["_quality"]["base_failed"] or judged[i]["_quality"]["kept"] for i in range(60, 68))
+    assert sum(judged[i]["_quality"]["kept"] for i in range(60)) >= 55
+
+
 def test_language_model_sums_to_one():
     grams, counts = np.unique(np.random.default_rng(1).integers(0, 64 ** 4, 3000) % 64 ** 3 * 7 % 64 ** 4, return_counts=True)
     model = perplexity.NgramModel(grams, counts)
