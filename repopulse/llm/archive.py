@@ -76,7 +76,12 @@ def parse_record(data: bytes) -> tuple:
 
 def train_dictionary(pages: DataFrame) -> bytes:
     """A dictionary for the crawl's records; empty if there are too few to train on."""
-    sample = pages.select(F.substring(F.col("html").cast("binary"), 1, TRAINED_BYTES)).limit(TRAINED_RECORDS)
+    filled = pages.where(F.octet_length("html") > 0)
+    # Pages of all files and sources, chosen by a hash of their ids.
+    chosen = filled.select(F.col("page_id").alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(TRAINED_RECORDS)
+    sample = filled.join(F.broadcast(chosen), F.col("page_id").eqNullSafe(F.col("_id"))).select(
+        F.substring(F.col("html").cast("binary"), 1, TRAINED_BYTES)
+    ).limit(TRAINED_RECORDS)
     records = [record(0, "", "0" * 40, 0, None, bytes(r[0] or b""), False) for r in sample.collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, records, k=200, d=8).as_bytes()

@@ -202,6 +202,13 @@ def test_archives_round_trip(spark, tmp_path):
     assert found[1]["payload_digest"] == hashlib.sha1(large.encode()).hexdigest()
 
 
+def test_dictionary_is_trained_on_pages_with_content(spark):
+    # Made-up pages: the first 600 are empty, and the others share a footer.
+    footer = "<footer>Printed by the harbour office</footer>"
+    pages = [(i, f"<p>{prose(200)}</p>{footer}" if i >= 600 else "") for i in range(1000)]
+    assert b"harbour office" in archive.train_dictionary(spark.createDataFrame(pages, "page_id long, html string").coalesce(1))
+
+
 def test_license_notices_are_found(spark):
     notice = dict(licenses.NOTICES[::-1])["GPL-3.0-only"]
     docs = spark.createDataFrame([(1, prose(50) + "\n" + notice + " " + prose(9)), (2, prose(70)), (3, None)], "doc_id long, text string")
