@@ -180,7 +180,7 @@ def load_events(
         state = inc.next_boundary_state(prior_boundary, kept_now, touched_only=has_state).withColumn(
             "_until_run", F.lit(bounds["hi"])
         )
-        sinks.write_partitioned(state, state_path, "_until_run")
+        sinks.write_partitioned(state, state_path, "_until_run", "repo_id", "_key")
     return spark.read.parquet(path)
 
 

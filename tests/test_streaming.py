@@ -105,3 +105,14 @@ def test_stream_continues_a_bulk_load(spark, tmp_path):
     events = state.where("resource = 'stargazers'")
     expected = f"SELECT * FROM ({REFERENCE_SQL['hourly_refresh']}) WHERE resource = 'stargazers'"
     assert_same(events, duck_for(source), expected)
+
+
+def test_a_trigger_writes_with_many_tasks(spark, small_dir, tmp_path):
+    jobs = {
+        event_streams.stream_commit_dedupe: "first_landings", event_streams.stream_fork_growth: "deltas",
+        event_streams.stream_star_counts_hourly: "kept",
+    }
+    for job, table in jobs.items():
+        work = tmp_path / table
+        job(spark, small_dir, work_dir=str(work))
+        assert len(list((work / table / "_batch=0").glob("*.parquet"))) > 1
