@@ -12,11 +12,13 @@ need no padding either.
 
 from __future__ import annotations
 
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,10 @@ END_ID = 1
 REMEMBERED_WORDS = 300_000
 #: Words handed to the tokenizer at once; its results take far more memory than the ids.
 ENCODED_WORDS = 5_000
+#: Pieces of words that the tokenizer gets as one text.
+LINE_PIECES = 200
+#: Takes the place of a token id between two words.
+BREAK_ID = np.uint32(2**32 - 1)
 #: Bits of a sequence id that number the sequences of one task.
 TASK_SEQUENCE_BITS = 40
 
@@ -39,24 +45,40 @@ PIECE_SCHEMA = (
 
 
 class WordEncoder:
-    """Ids of whole texts, remembered word by word.
+    """Ids of whole texts, remembered word by word and piece by piece.
 
-    The tokenizer drops white space and never joins text across it, so a text's
-    ids are those of its white-space separated words, one after the other.
+    The tokenizer drops white space and never joins text across it, so a text's ids are
+    those of its white-space separated words, one after the other. It cuts a word further
+    into pieces: runs of letters, single digits and runs of other characters. Most new words
+    consist of known pieces, so few are left to be encoded.
     """
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    PIECES = r"\x00|'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[^ {letters}{digits}\x00]+"
+    #: Follows each word when many are cut together. Words that hold it, or may hold a special token, are encoded alone.
+    BREAK = "\0"
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer, normalizers
+
+        self.whole, self.cut = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        for tokenizer in (self.whole, self.cut):
+            tokenizer.no_padding()
+            tokenizer.no_truncation()
+        self.normalize = self.whole.normalizer.normalize_str
+        self.cut.normalizer = normalizers.Sequence([])  # pieces are normal already
+        ends = [i for token, i in self.cut.get_vocab().items() if token.endswith("</w>")]
+        self.ends_piece = np.isin(np.arange(self.cut.get_vocab_size()), ends)
+        self.find = regex.compile(self.PIECES.format(letters=r"\p{L}", digits=r"\p{N}")).findall
+        self.find_ascii = re.compile(self.PIECES.format(letters="a-z", digits="0-9")).findall
         self.ids: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def encode_batch(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """The ids of each text, after all unknown words of the texts have been encoded together."""
         if len(self.ids) > REMEMBERED_WORDS:
             self.ids = {}
+        if len(self.pieces) > REMEMBERED_WORDS:
+            self.pieces = {}
         split = [text.split() for text in texts]
         self._learn(set().union(*split).difference(self.ids))
         ids = self.ids
@@ -64,14 +86,36 @@ class WordEncoder:
             yield np.frombuffer(b"".join([ids[w] for w in words]), "<u4")
 
     def _learn(self, words: set[bytes]) -> None:
-        new = list(words)
-        for at in range(0, len(new), ENCODED_WORDS):
-            part = new[at:at + ENCODED_WORDS]
-            found = self.tokenizer.encode_batch_fast(
-                [w.decode("utf-8", "replace") for w in part], add_special_tokens=False
-            )
-            for word, encoding in zip(part, found):
-                self.ids[word] = np.array(encoding.ids, "<u4").tobytes()
+        plain, other = [], []
+        for word in words:
+            if b"\0" in word or b"<|" in word:
+                found = self.whole.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
+                self.ids[word] = np.array(found.ids, "<u4").tobytes()
+            else:
+                (plain if word.isascii() else other).append(word)
+        self._learn_cut(plain, lambda text: self.find_ascii(text.lower()))
+        self._learn_cut(other, lambda text: self.find(self.normalize(text)))
+
+    def _learn_cut(self, words: list[bytes], find: Callable[[str], list[str]]) -> None:
+        """Ids of words from those of their pieces."""
+        for at in range(0, len(words), ENCODED_WORDS):
+            part = words[at:at + ENCODED_WORDS]
+            found = find("".join(w.decode("utf-8", "replace") + self.BREAK for w in part))
+            self._learn_pieces(list(set(found).difference(self.pieces, self.BREAK)))
+            self.pieces[self.BREAK] = BREAK_ID.tobytes()
+            ids = b"".join(map(self.pieces.__getitem__, found))
+            breaks = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == BREAK_ID)).tolist()
+            self.ids.update((w, ids[a:b]) for w, a, b in zip(part, [0, *(b + 4 for b in breaks)], breaks))
+
+    def _learn_pieces(self, pieces: list[str]) -> None:
+        """Encode many pieces as few texts, and part their ids where a piece ends."""
+        lines = [" ".join(pieces[at:at + LINE_PIECES]) for at in range(0, len(pieces), LINE_PIECES)]
+        found = [np.array(e.ids, "<u4") for e in self.cut.encode_batch_fast(lines, add_special_tokens=False)]
+        if found:
+            ids = np.concatenate(found)
+            ends = (4 * np.flatnonzero(self.ends_piece[ids]) + 4).tolist()
+            ids = ids.tobytes()
+            self.pieces.update((p, ids[a:b]) for p, a, b in zip(pieces, [0, *ends], ends))
 
 
 class HarmonicBins:

@@ -55,7 +55,7 @@ def keep_in_worker(name: str, build: Callable[[], object]) -> object:
     used last.
     """
     if name not in _kept:
-        _kept.clear()
+        free_worker()
         _kept[name] = build()
     return _kept[name]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -50,6 +51,9 @@ def test_packing_covers_every_token_without_padding(docs):
     tokenizer = Tokenizer.from_file(path)
     pieces, sequences = {}, {}
     for r in packing.pack_documents(docs, path).collect():
+        ids = [*tokenizer.encode(TEXTS[5 if r["doc_id"] is None else r["doc_id"]] or "", add_special_tokens=False).ids, 1]
+        part = np.array(ids[r["start"]:r["start"] + r["length"]], "<u4")
+        assert r["ids_crc32"] == zlib.crc32(part.tobytes())
         pieces.setdefault(r["doc_id"], []).append((r["start"], r["length"], r["doc_tokens"]))
         sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
     for i, text in enumerate(TEXTS):
@@ -66,6 +70,19 @@ def test_packing_covers_every_token_without_padding(docs):
         assert at <= 2048 and at & (at - 1) == 0
 
 
+def test_remembered_pieces_equal_the_tokenizer():
+    """Made-up words with contractions, special tokens, zero bytes, marks, odd spaces and letters that change when lowered."""
+    path = tokenizer_path("word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), packing.WordEncoder(path)
+    texts = [
+        "x<|endoftext|>y <|EndOfText|> a\0b \0 'sa it's IT'S O'Neil 12.5%", "e\u0301 \u0301x ΣΑΣ İstanbul ǅ ẞ \u212b \u1f71",
+        "a\u00a0b a\u2003b \x1ca\x1db \x85c", "٣٤ ½ 日本語 🙂🙂 _a_ ''s '' foo(12), x=[1];", "", " \n ", prose(500),
+    ]
+    for _ in range(2):  # unknown words, then known ones
+        found = [ids.tolist() for ids in encoder.encode_batch([t.encode() for t in texts])]
+        assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_codec_equals_the_tokenizer_and_round_trips(docs):
     path = tokenizer_path("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
