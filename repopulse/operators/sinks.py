@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -69,6 +69,18 @@ def _spread(df: DataFrame, *cols: str) -> DataFrame:
     return df.repartitionByRange(n, *[F.col(c) for c in cols])
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, whatever characters it has."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _spread_runs(df: DataFrame, run_col: str) -> DataFrame:
+    """Range-partition on storage period and run; a hash of the row splits a run that is too large for one task."""
+    row_hash = F.xxhash64(*[column(c) for c in df.columns if c != "_load_period"])
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, F.col("_load_period"), F.col(run_col), row_hash)
+
+
 def append_runs(df: DataFrame, path: str, run_col: str = "_load_id", grain: str = "month") -> None:
     """Write a set of complete runs into their run-period partitions.
 
@@ -77,13 +89,13 @@ def append_runs(df: DataFrame, path: str, run_col: str = "_load_id", grain: str
     :func:`merge_runs`).
     """
     out = df.withColumn("_load_period", run_period(run_col, grain))
-    _dynamic(_spread(out, "_load_period", run_col)).partitionBy("_load_period").parquet(path)
+    _dynamic(_spread_runs(out, run_col)).partitionBy("_load_period").parquet(path)
 
 
 def rewrite_runs(df: DataFrame, path: str, run_col: str = "_load_id", grain: str = "month") -> None:
     """Replace a whole event table, periods without new rows included."""
     out = df.withColumn("_load_period", run_period(run_col, grain))
-    rewrite_partitioned(_spread(out, "_load_period", run_col), path, "_load_period")
+    rewrite_partitioned(_spread_runs(out, run_col), path, "_load_period")
 
 
 def rewrite_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
@@ -92,7 +104,7 @@ def rewrite_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
 
 
 def merge_runs(spark: SparkSession, new_rows: DataFrame, path: str, run_col: str = "_load_id",
-               grain: str = "month", identity: list[str] | None = None) -> None:
+               grain: str = "month", identity: list[str] | None = None, evolving: bool = False) -> None:
     """Add runs to an event table, rewriting only the periods they fall in.
 
     Stored rows of those periods from other runs are kept. With ``identity``,
@@ -101,21 +113,21 @@ def merge_runs(spark: SparkSession, new_rows: DataFrame, path: str, run_col: str
     several files, and a retry adds nothing. Without it, ``new_rows`` hold all
     rows of their runs and replace what is stored of them. The merged rows are
     checkpointed before the overwrite, which cuts the plan's dependence on the
-    files being replaced.
+    files being replaced. The columns of an ``evolving`` table differ between its files.
     """
     if not table_exists(spark, path):
         append_runs(new_rows, path, run_col, grain)
         return
     new = new_rows.withColumn("_load_period", run_period(run_col, grain))
     periods = new.select("_load_period").distinct()
-    stored = spark.read.parquet(path).join(periods, "_load_period", "left_semi")
+    stored = read_table(spark, path, merge_schema=evolving).join(periods, "_load_period", "left_semi")
     if identity is None:
         stored = stored.join(new.select(run_col).distinct(), run_col, "left_anti")
     else:
         same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in dict.fromkeys([run_col, *identity])]
         new = new.alias("new").join(stored.alias("old"), same, "left_anti")
     merged = stored.unionByName(new, allowMissingColumns=True).checkpoint()
-    _dynamic(_spread(merged, "_load_period", run_col)).partitionBy("_load_period").parquet(path)
+    _dynamic(_spread_runs(merged, run_col)).partitionBy("_load_period").parquet(path)
 
 
 #: Hash buckets of a replaced table; bounds its folder count whatever the number of repositories.

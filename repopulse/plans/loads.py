@@ -109,6 +109,8 @@ def load_events(
     run periods these runs fall in are rewritten.
     """
     path = warehouse.raw(resource.name)
+    if landed_rows.isEmpty():
+        return stored_events(spark, resource, warehouse, landed_rows)
     incremental = incremental or sinks.table_exists(spark, path)
 
     def write(df, target, identity=None):
@@ -156,7 +158,7 @@ def load_events(
         F.col("load_id").alias("_load_id"),
     )
     write(rejected, warehouse.raw(f"{resource.name}__quarantine"))
-    loaded_now = spark.read.parquet(path)
+    loaded_now = stored_events(spark, resource, warehouse, landed_rows)
     per_repo = loaded_now.groupBy("repo_id").agg(
         F.max(resource.cursor_name).alias("cursor"), F.count(F.lit(1)).alias("loaded_rows")
     )
@@ -181,7 +183,17 @@ def load_events(
             "_until_run", F.lit(bounds["hi"])
         )
         sinks.write_partitioned(state, state_path, "_until_run", "repo_id", "_key")
-    return spark.read.parquet(path)
+    return loaded_now
+
+
+def stored_events(
+    spark: SparkSession, resource: inc.EventResource, warehouse: sinks.Warehouse, landed_rows: DataFrame
+) -> DataFrame:
+    """The loaded table of an event resource; without rows if no load has kept any yet."""
+    path = warehouse.raw(resource.name)
+    if sinks.table_exists(spark, path):
+        return spark.read.parquet(path)
+    return resource.keyed(landed_rows).select(*resource.columns(), F.col("load_id").alias("_load_id")).limit(0)
 
 
 def fork_columns() -> list[Column]:
@@ -327,9 +339,11 @@ def list_top_sums(lists: DataFrame, page: int = SNAPSHOT_CONTRIBUTOR_PAGE) -> Da
     )
 
 
-def overview_rows(snaps: DataFrame, sums: DataFrame) -> DataFrame:
+def overview_rows(snaps: DataFrame, sums: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """One counter row per snapshot with total commits of the latest list at or before it.
 
+    ``also`` names text columns of ``snaps`` to carry along.
+
     The "latest list at or before" is an as-of lookup. Snapshots and list totals
     go on one timeline per repository, and ``last(..., ignorenulls)`` over it
     carries the latest total forward. At equal times a list sorts before a
@@ -339,13 +353,13 @@ def overview_rows(snaps: DataFrame, sums: DataFrame) -> DataFrame:
     snap_side = snaps.select(
         "repo_id", "fetched_at", F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("list_total"),
         "stargazers_count", "forks_count", "watchers_count", "open_issues_count", "size",
-        F.col("load_id").alias("_load_id"),
+        F.col("load_id").alias("_load_id"), *also,
     )
     list_side = sums.select(
         "repo_id", "fetched_at", F.lit(0).alias("_kind"), "list_total",
         *[F.lit(None).cast("bigint").alias(c) for c in
           ("stargazers_count", "forks_count", "watchers_count", "open_issues_count", "size")],
-        F.lit(None).cast("string").alias("_load_id"),
+        *[F.lit(None).cast("string").alias(c) for c in ("_load_id", *also)],
     )
     timeline = Window.partitionBy("repo_id").orderBy("fetched_at", "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -363,7 +377,7 @@ def overview_rows(snaps: DataFrame, sums: DataFrame) -> DataFrame:
         F.coalesce("open_issues_count", zero).alias("open_issues"),
         F.coalesce("size", zero).alias("size_kb"),
         F.coalesce("_total", zero).cast("bigint").alias("total_commits"),
-        "_load_id",
+        "_load_id", *also,
     )
 
 
