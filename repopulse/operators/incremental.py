@@ -275,22 +275,6 @@ def kept_rows(
     return kept.select("_row.*", "_load_id")
 
 
-def saved_cursors(
-    annotated: DataFrame, initial_cursor: str | dt.datetime = DEFAULT_INITIAL_CURSOR
-) -> DataFrame:
-    """Cursor per repository after all runs, and how many rows it has loaded.
-
-    One row per repository with a valid landed row; a repository that loaded
-    nothing keeps the initial cursor.
-    """
-    valid = annotated.where(F.col("_outcome").isin(KEPT, DUPLICATE, LATE))
-    is_kept = F.col("_outcome") == KEPT
-    return valid.groupBy("repo_id").agg(
-        F.coalesce(F.max(F.when(is_kept, F.col("_cursor"))), timestamp_literal(initial_cursor)).alias("cursor"),
-        F.count(F.when(is_kept, F.lit(1))).alias("loaded_rows"),
-    )
-
-
 def prior_state(loaded: DataFrame, resource: EventResource) -> tuple[DataFrame, DataFrame]:
     """Saved cursors and boundary rows recovered from an already loaded table.
 

@@ -190,6 +190,21 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, *spread_by:
     _dynamic(_spread(df, partition_col, *spread_by)).partitionBy(partition_col).parquet(path)
 
 
+def merge_partitions(new_rows: DataFrame, path: str, partition_col: str, identity: list[str], *spread_by: str) -> None:
+    """Add the rows that a partitioned table lacks, judged by ``identity``; rewrite only partitions that gain rows."""
+    spark = new_rows.sparkSession
+    if not table_exists(spark, path):
+        write_partitioned(new_rows, path, partition_col, *spread_by)
+        return
+    stored = spark.read.parquet(path).withColumn(partition_col, F.col(partition_col).cast("string"))
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in identity]
+    added = new_rows.alias("new").join(stored.alias("old"), same, "left_anti").checkpoint()
+    grown = added.select(F.col(partition_col).alias("_grown")).distinct()
+    kept = stored.join(grown, F.col(partition_col).eqNullSafe(F.col("_grown")), "left_semi")
+    merged = kept.unionByName(added, allowMissingColumns=True).checkpoint()
+    write_partitioned(merged, path, partition_col, *spread_by)
+
+
 def write_clustered(df: DataFrame, path: str, key: str, files: int | None = None) -> None:
     """Write rows range-partitioned and sorted by ``key``.
 
@@ -256,12 +271,19 @@ def reconcile_types(batch: DataFrame, stored: T.StructType | None) -> DataFrame:
     return batch.select(*out)
 
 
-def append_evolving(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+def append_evolving(spark: SparkSession, batch: DataFrame, path: str, identity: list[str] | None = None) -> DataFrame:
     """Append a batch whose schema may have drifted, widening the stored schema.
 
+    With ``identity``, rows that the table already holds, judged by these columns, are left out.
+
     Returns the table read back with all files' columns merged; rows of older
     files read null in columns they never had.
     """
-    stored = read_table(spark, path, merge_schema=True).schema if table_exists(spark, path) else None
+    stored = None
+    if table_exists(spark, path):
+        table = read_table(spark, path, merge_schema=True)
+        stored = table.schema
+        if identity:
+            batch = batch.join(table.select(*identity), identity, "left_anti").select(*batch.columns)
     reconcile_types(batch, stored).write.mode("append").parquet(path)
     return read_table(spark, path, merge_schema=True)

@@ -186,6 +186,19 @@ def load_events(
     return loaded_now
 
 
+def continued_rows(
+    landed_rows: DataFrame, resource: inc.EventResource, stored: DataFrame | None, initial_cursor=INITIAL
+) -> DataFrame:
+    """Rows that a load keeps if ``stored`` holds what earlier loads kept, in the columns of the raw table."""
+    if stored is None:
+        return event_rows(landed_rows, resource, initial_cursor)
+    first_run = landed_rows.agg(F.min("load_id")).first()[0]
+    cursors, boundary = inc.prior_state(stored.where(F.col("_load_id") < first_run), resource)
+    return inc.kept_rows(
+        resource.keyed(landed_rows), resource.columns(), initial_cursor=initial_cursor, prior_cursors=cursors, prior_boundary=boundary
+    )
+
+
 def stored_events(
     spark: SparkSession, resource: inc.EventResource, warehouse: sinks.Warehouse, landed_rows: DataFrame
 ) -> DataFrame:

@@ -285,7 +285,8 @@ def repo_activity_summary(spark: SparkSession, landed_dir: str) -> DataFrame:
         F.max_by("stargazers_count", F.when(F.col("stargazers_count").isNotNull(), F.col("fetched_at"))).alias("stars_counter"),
     ).select("repo_id", "full_name", "stars_counter", nul_l.alias("stargazers"), nul_l.alias("forks"),
              nul_l.alias("commits"), nul_l.alias("committers"), nul_t.alias("first_commit_at"), nul_t.alias("last_commit_at"))
-    stars = _stars(spark, landed_dir).groupBy("repo_id").agg(F.countDistinct("user_id").alias("stargazers")).select(
+    whole_star = F.when(F.col("starred_at").isNotNull(), F.col("user.id"))
+    stars = landed.stars(spark, landed_dir).groupBy("repo_id").agg(F.countDistinct(whole_star).alias("stargazers")).select(
         "repo_id", nul_s.alias("full_name"), nul_l.alias("stars_counter"), "stargazers", nul_l.alias("forks"),
         nul_l.alias("commits"), nul_l.alias("committers"), nul_t.alias("first_commit_at"), nul_t.alias("last_commit_at"))
     forks = landed.forks(spark, landed_dir).groupBy("repo_id").agg(F.countDistinct("id").alias("forks")).select(

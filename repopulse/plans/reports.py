@@ -124,11 +124,18 @@ def staging_from_landed(spark: SparkSession, landed_dir: str, initial_cursor=INI
     }
 
 
-def quality_report(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Run the twelve column checks on the staging models and rebuilt marts."""
+#: Marts that the column checks read.
+CHECKED_MARTS = ("fct_contributor_activity", "fct_commit_trend")
+
+
+def quality_report(spark: SparkSession, landed_dir: str, warehouse: sinks.Warehouse | None = None) -> DataFrame:
+    """Rebuild the marts that have checks, then run the twelve column checks on them and the staging models."""
     configure(spark)
+    wh = warehouse or sinks.Warehouse(new_work_dir(spark, "quality_report"))
     stg = staging_from_landed(spark, landed_dir)
-    return quality_checks(stg, marts.build_marts(stg))
+    built = marts.build_marts(stg)
+    run_together([lambda name=name: sinks.overwrite_table(built[name], wh.mart(name)) for name in CHECKED_MARTS])
+    return quality_checks(stg, {name: spark.read.parquet(wh.mart(name)) for name in CHECKED_MARTS})
 
 
 def commit_null_profile(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -167,7 +174,8 @@ def rejected_records(
             "repo_id", reason.alias("reason"), F.to_json(F.struct(*rows.columns)).alias("record"),
             F.col("load_id").alias("_load_id"),
         ).where(F.col("reason").isNotNull())
-        sinks.append_runs(rejected, wh.raw(f"{name}__quarantine"), grain=wh.run_grain)
+        path = wh.raw(f"{name}__quarantine")
+        sinks.merge_runs(spark, rejected, path, grain=wh.run_grain, identity=["repo_id", "reason", "record"])
         frames.append(
             rejected.groupBy(F.col("_load_id").alias("load_id"), "repo_id", "reason").count()
             .select(F.lit(name).alias("resource"), "load_id", "repo_id", "reason", F.col("count").alias("rows"))
@@ -206,14 +214,28 @@ def restar_report(spark: SparkSession, landed_dir: str, initial_cursor=INITIAL)
     )
 
 
-def cursor_state(spark: SparkSession, landed_dir: str, initial_cursor=INITIAL) -> DataFrame:
-    """Each repository's saved cursor per incremental resource, with its loaded row count."""
+def cursor_state(
+    spark: SparkSession, landed_dir: str, initial_cursor=INITIAL, warehouse: sinks.Warehouse | None = None
+) -> DataFrame:
+    """Each repository's saved cursor per incremental resource, with its loaded row count.
+
+    Both come from the loaded tables of ``warehouse``, or else from the rows that a load of the
+    landing folder keeps. Repositories that landed valid rows but loaded none have the initial cursor.
+    """
     configure(spark)
     frames = []
     for name, rows in _event_tables(spark, landed_dir).items():
-        ann = loads.annotated(rows, inc.EVENT_RESOURCES[name], initial_cursor)
-        frames.append(inc.saved_cursors(ann, initial_cursor).select(
-            F.lit(name).alias("resource"), "repo_id", "cursor", "loaded_rows"
+        res = inc.EVENT_RESOURCES[name]
+        path = warehouse.raw(name) if warehouse else None
+        if path and sinks.table_exists(spark, path):
+            loaded = spark.read.parquet(path)
+        else:
+            loaded = loads.event_rows(rows, res, initial_cursor, ["repo_id", res.cursor_name])
+        saved = loaded.groupBy("repo_id").agg(F.max(res.cursor_name).alias("cursor"), F.count("*").alias("loaded_rows"))
+        valid = rows.where(res.key().isNotNull() & res.cursor().isNotNull()).select("repo_id").distinct()
+        frames.append(valid.join(saved, "repo_id", "full").select(
+            F.lit(name).alias("resource"), "repo_id", F.coalesce("cursor", inc.timestamp_literal(initial_cursor)).alias("cursor"),
+            F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows"),
         ))
     return _union(frames)
 
@@ -374,12 +396,49 @@ def load_all(
 def load_all_resources(
     spark: SparkSession, landed_dir: str, initial_cursor=INITIAL, warehouse: sinks.Warehouse | None = None
 ) -> DataFrame:
-    """Load all six resources run by run and return the per-run load report, also written as ``loads``."""
+    """Load all six resources run by run and return the per-run load report of all loads, kept as ``loads``."""
     configure(spark)
     wh = warehouse or sinks.Warehouse(new_work_dir(spark, "load_all_resources"))
     report = load_all(spark, landed_dir, wh, initial_cursor)
-    sinks.overwrite_table(report, wh.raw("loads"))
-    return spark.read.parquet(wh.raw("loads"))
+    sinks.merge_runs(spark, report, wh.raw("loads"), "load_id", wh.run_grain, identity=["resource"])
+    return spark.read.parquet(wh.raw("loads")).select(*report.columns)
+
+
+def resume_event_loads(
+    spark: SparkSession, landed_dir: str, resume_from: str = "ld-2026010100", initial_cursor=INITIAL,
+    warehouse: sinks.Warehouse | None = None,
+) -> DataFrame:
+    """Load events in two steps, runs before ``resume_from`` and the rest, and report what the second step added.
+
+    The second load finds its start values in the warehouse alone. One row per resource and
+    repository with stored rows: its rows and largest cursor after the first load, the rows the
+    second one added, and its largest cursor at the end.
+    """
+    configure(spark)
+    wh = warehouse or sinks.Warehouse(new_work_dir(spark, "resume_event_loads"))
+
+    def resume(name: str, rows: DataFrame) -> DataFrame:
+        resource = inc.EVENT_RESOURCES[name]
+
+        def load(part: DataFrame, *columns: str) -> DataFrame:
+            """Stored rows and largest cursor of every repository; one small row each, kept as they are now."""
+            stored = loads.load_events(spark, part, resource, wh, initial_cursor)
+            return stored.groupBy("repo_id").agg(
+                F.count("*").alias(columns[0]), F.max(resource.cursor_name).alias(columns[1])
+            ).checkpoint()
+
+        before = load(rows.where(F.col("load_id") < resume_from), "stored_before", "start_value")
+        after = load(rows.where(F.col("load_id") >= resume_from), "stored", "cursor")
+        stored_before = F.coalesce("stored_before", F.lit(0)).cast("bigint")
+        return after.join(before, "repo_id", "left").select(
+            F.lit(name).alias("resource"), "repo_id", stored_before.alias("stored_before"),
+            F.coalesce("start_value", inc.timestamp_literal(initial_cursor)).alias("start_value"),
+            (F.col("stored") - stored_before).alias("added"), "cursor",
+        )
+
+    return _union(run_together([
+        lambda name=name, rows=rows: resume(name, rows) for name, rows in _event_tables(spark, landed_dir).items()
+    ]))
 
 
 def staging_from_warehouse(spark: SparkSession, wh: sinks.Warehouse) -> dict[str, DataFrame]:

@@ -25,10 +25,17 @@ from repopulse.sources import landed
 INITIAL = inc.DEFAULT_INITIAL_CURSOR
 
 
-def write_commits_by_month(loaded_commits: DataFrame, path: str) -> None:
-    """Store loaded commits with one partition per committer month (``commit_month``)."""
-    out = loaded_commits.withColumn("commit_month", year_month_label("committer_date"))
-    sinks.write_partitioned(out, path, "commit_month", "repo_id", "sha")
+def add_commits_by_month(spark: SparkSession, landed_commits: DataFrame, path: str, initial_cursor=INITIAL) -> None:
+    """Load landed commits into a table with one partition per committer month (``commit_month``).
+
+    The load continues what the table holds, and rewrites only the months that gain commits.
+    """
+    stored = spark.read.parquet(path) if sinks.table_exists(spark, path) else None
+    kept = loads.continued_rows(landed_commits, inc.COMMITS, stored, initial_cursor)
+    sinks.merge_partitions(
+        kept.withColumn("commit_month", year_month_label("committer_date")), path, "commit_month",
+        ["repo_id", "sha", "author_date"], "repo_id", "sha",
+    )
 
 
 def read_commit_months(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +48,7 @@ def partitioned_commits(
     """Write the loaded commits partitioned by committer month; read back per-partition counts."""
     configure(spark)
     wh = warehouse or sinks.Warehouse(new_work_dir(spark, "sink_partitioned_commits"))
-    write_commits_by_month(loads.commit_rows(landed.commits(spark, landed_dir), initial_cursor), wh.raw("commits_by_month"))
+    add_commits_by_month(spark, landed.commits(spark, landed_dir), wh.raw("commits_by_month"), initial_cursor)
     return read_commit_months(spark, wh.raw("commits_by_month")).groupBy("commit_month").agg(
         F.count(F.lit(1)).alias("rows"), F.min("committer_date").alias("first_committed"),
         F.max("committer_date").alias("last_committed"),
@@ -72,7 +79,7 @@ def pruned_incremental_scan(
     wh = warehouse or sinks.Warehouse(new_work_dir(spark, "pruned_incremental_scan"))
     path = wh.raw("commits_by_month")
     if not sinks.table_exists(spark, path):
-        write_commits_by_month(loads.commit_rows(landed.commits(spark, landed_dir), initial_cursor), path)
+        add_commits_by_month(spark, landed.commits(spark, landed_dir), path, initial_cursor)
     return commits_committed_since(read_commit_months(spark, path), since)
 
 
