@@ -12,6 +12,7 @@ need no padding either.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -28,8 +29,8 @@ from repopulse.llm.tables import keep_in_worker, map_batches, prepare, read_tabl
 SEQUENCE_TOKENS = 2048
 #: Id appended to every document.
 END_ID = 1
-#: Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+#: Distinct words, and distinct pieces of them, whose ids a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 200_000
 #: Words handed to the tokenizer at once; its results take far more memory than the ids.
 ENCODED_WORDS = 5_000
 #: Pieces of words that the tokenizer gets as one text.
@@ -60,14 +61,14 @@ class WordEncoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer, normalizers
 
-        self.whole, self.cut = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        for tokenizer in (self.whole, self.cut):
-            tokenizer.no_padding()
-            tokenizer.no_truncation()
-        self.normalize = self.whole.normalizer.normalize_str
-        self.cut.normalizer = normalizers.Sequence([])  # pieces are normal already
-        ends = [i for token, i in self.cut.get_vocab().items() if token.endswith("</w>")]
-        self.ends_piece = np.isin(np.arange(self.cut.get_vocab_size()), ends)
+        # Tasks already use all cores, and each thread of the tokenizer would hold memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        self.normalizer, self.no_normalizer = self.tokenizer.normalizer, normalizers.Sequence([])
+        ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]
+        self.ends_piece = np.isin(np.arange(self.tokenizer.get_vocab_size()), ends)
         self.find = regex.compile(self.PIECES.format(letters=r"\p{L}", digits=r"\p{N}")).findall
         self.find_ascii = re.compile(self.PIECES.format(letters="a-z", digits="0-9")).findall
         self.ids: dict[bytes, bytes] = {}
@@ -86,15 +87,16 @@ class WordEncoder:
             yield np.frombuffer(b"".join([ids[w] for w in words]), "<u4")
 
     def _learn(self, words: set[bytes]) -> None:
-        plain, other = [], []
+        plain, other, alone = [], [], []
         for word in words:
-            if b"\0" in word or b"<|" in word:
-                found = self.whole.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
-                self.ids[word] = np.array(found.ids, "<u4").tobytes()
-            else:
-                (plain if word.isascii() else other).append(word)
+            (alone if b"\0" in word or b"<|" in word else plain if word.isascii() else other).append(word)
+        for word in alone:
+            found = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
+            self.ids[word] = np.array(found.ids, "<u4").tobytes()
+        self.tokenizer.normalizer = self.no_normalizer  # pieces are normal already
         self._learn_cut(plain, lambda text: self.find_ascii(text.lower()))
-        self._learn_cut(other, lambda text: self.find(self.normalize(text)))
+        self._learn_cut(other, lambda text: self.find(self.normalizer.normalize_str(text)))
+        self.tokenizer.normalizer = self.normalizer
 
     def _learn_cut(self, words: list[bytes], find: Callable[[str], list[str]]) -> None:
         """Ids of words from those of their pieces."""
@@ -110,7 +112,7 @@ class WordEncoder:
     def _learn_pieces(self, pieces: list[str]) -> None:
         """Encode many pieces as few texts, and part their ids where a piece ends."""
         lines = [" ".join(pieces[at:at + LINE_PIECES]) for at in range(0, len(pieces), LINE_PIECES)]
-        found = [np.array(e.ids, "<u4") for e in self.cut.encode_batch_fast(lines, add_special_tokens=False)]
+        found = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
         if found:
             ids = np.concatenate(found)
             ends = (4 * np.flatnonzero(self.ends_piece[ids]) + 4).tolist()

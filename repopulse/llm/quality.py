@@ -35,14 +35,13 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: tuple[int, int]) -> DataFrame:
     """``text, label`` of at most ``rows[0]`` and ``rows[1]`` documents with label 0 and 1, chosen by a hash of their ids.
 
-    The chosen ids are broadcast; their number is bounded by ``rows``.
+    The chosen ids are broadcast; their number is bounded by ``rows``. Repeated rows count once.
     """
     known = labels.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("label"))
     order = [F.xxhash64("_id"), F.col("_id")]
     chosen = known.where("label = 0").orderBy(*order).limit(rows[0]).union(known.where("label = 1").orderBy(*order).limit(rows[1]))
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select(
-        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), "label"
-    )
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    return texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("_id", "text", "label").distinct().drop("_id")
 
 
 def pair_features(texts: list[bytes]) -> np.ndarray:

@@ -368,8 +368,10 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
 
     ``text`` is what is left of the document's UTF-8 bytes. Null texts count as
     empty. Matches never cross documents, and repeated rows are copies of each
-    other. Rows keep all of their columns.
+    other. Rows keep all of their columns. ``length`` is under 1024 bytes.
     """
+    if length >= 1 << RUN_BITS:
+        raise ValueError(f"length must be under {1 << RUN_BITS} bytes")
     prepare(docs.sparkSession)
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(text_key(content).alias("text_key"), content.alias("text"))

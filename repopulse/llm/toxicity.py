@@ -64,7 +64,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             terms = set()
             for word in set(WORD.findall(text.decode("utf-8", "replace").lower())):
-                terms.add(word[:64] + WORD_END)
+                terms.add(word + WORD_END)
                 terms.update(word[:n] for n in range(SHORTEST_BEGINNING, min(len(word), LONGEST_BEGINNING) + 1))
             counts[label].update(terms)
             if len(counts[0]) + len(counts[1]) > HELD_TERMS:

@@ -252,3 +252,17 @@ def test_reworded_notices_are_found(spark):
     ]
     docs = spark.createDataFrame([(i, prose(30) + "\n" + text + "\n" + prose(9)) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
     assert sorted((r["doc_id"], r["license"]) for r in licenses.scan_licenses(docs).collect()) == [(i, c) for i, (c, _) in enumerate(cases)]
+
+
+def test_columns_named_like_those_of_the_models(spark):
+    """Made-up documents that have a column ``label`` can be scored."""
+    docs = spark.createDataFrame([(i, prose(20) + (" vile" if i % 2 else ""), "x") for i in range(40)] * 2, "doc_id long, text string, label string")
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(40)], "doc_id long, toxic int, quality int")
+    for score in (toxicity.score_toxicity, quality.score_quality):
+        scored = score(docs, labels).collect()
+        assert len(scored) == 80 and {r["label"] for r in scored} == {"x"}
+
+
+def test_repeated_strings_have_a_longest_length(docs):
+    with pytest.raises(ValueError):
+        repeats.remove_repeats(docs, 1024)
