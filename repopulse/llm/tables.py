@@ -73,6 +73,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if keeps:
             yield from task(batches)
+            trim_worker()
             return
         free_worker()
         yield from task(batches)
@@ -87,6 +88,11 @@ def free_worker() -> None:
     Several workers share an executor's memory, idle ones included.
     """
     _kept.clear()
+    trim_worker()
+
+
+def trim_worker() -> None:
+    """Give back the memory that this worker no longer uses."""
     pa.default_memory_pool().release_unused()
     _trim(0)
 
