@@ -272,6 +272,23 @@ def backfill_rows(keyed: DataFrame, initial_cursor=INITIAL) -> DataFrame:
     ).select(*group, "_row.*")
 
 
+def save_load_state(spark: SparkSession, wh: sinks.Warehouse, resource: inc.EventResource, last_run: str) -> DataFrame:
+    """Save what later loads continue from: the cursors and boundary rows of a raw table filled up to ``last_run``.
+
+    Returns each repository's number of ``rows`` and ``cursor``.
+    """
+    stored = spark.read.parquet(wh.raw(resource.name))
+    boundary = inc.prior_state(stored, resource)[1].withColumn("_until_run", F.lit(last_run))
+    sinks.rewrite_partitioned(boundary, wh.raw(f"{resource.name}__stream_state"), "_until_run")
+    per_repo = stored.groupBy("repo_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.max(resource.cursor_name).alias("cursor")
+    )
+    sinks.overwrite_table(
+        per_repo.select("repo_id", "cursor", F.col("rows").alias("loaded_rows")), wh.raw(f"{resource.name}__cursor")
+    )
+    return per_repo
+
+
 def full_backfill(
     spark: SparkSession, landed_dir: str, initial_cursor=INITIAL, warehouse: sinks.Warehouse | None = None
 ) -> DataFrame:
@@ -298,18 +315,11 @@ def full_backfill(
             table = rebuilt.select(*res.columns(), F.col("load_id").alias("_load_id"))
         sinks.rewrite_runs(table, wh.raw(name), grain=wh.run_grain)
         stored = spark.read.parquet(wh.raw(name))
-        last_run = rows.agg(F.max("load_id")).first()[0]
-        boundary = inc.prior_state(stored, res)[1].withColumn("_until_run", F.lit(last_run))
-        sinks.rewrite_partitioned(boundary, wh.raw(f"{name}__stream_state"), "_until_run")
+        per_repo = save_load_state(spark, wh, res, rows.agg(F.max("load_id")).first()[0])
         if name in marts.COUNTED:
             prefix, ts, counted = marts.COUNTED[name]
             counts = marts.period_counts(stored, ts, counted, prefix, keys=("repo_id", "_load_id"))
             sinks.rewrite_runs(counts, wh.raw(f"{name}__month_deltas"), grain=wh.run_grain)
-        per_repo = stored.groupBy("repo_id").agg(
-            F.count(F.lit(1)).alias("rows"), F.max(res.cursor_name).alias("cursor")
-        )
-        sinks.overwrite_table(per_repo.select("repo_id", "cursor", F.col("rows").alias("loaded_rows")),
-                              wh.raw(f"{name}__cursor"))
         kept = inc.kept_rows(keyed, [F.col("repo_id")], initial_cursor=initial_cursor)
         kept_per_repo = kept.groupBy("repo_id").agg(F.count(F.lit(1)).alias("kept"))
         return per_repo.join(kept_per_repo, "repo_id", "left").select(
