@@ -17,6 +17,7 @@ nothing.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -220,6 +221,30 @@ def write_clustered(df: DataFrame, path: str, key: str, files: int | None = None
     )
 
 
+def write_clustered_on_both(df: DataFrame, path: str, first: str, second: str, files: int | None = None) -> None:
+    """Write rows so that lookups by either of two numeric keys read few files.
+
+    Each key is cut into ranges of about equally many rows, and the files follow a winding path
+    through the grid of both: along all ranges of ``second``, one step in ``first``, and back. A file
+    that reaches into a neighbouring cell thus still covers a narrow range of both keys. A lookup reads
+    about the square root of the number of ``files``. Rows without a key lie with the smallest keys,
+    and a cell with very many rows is split over several files.
+    """
+    n = files or max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    side = math.ceil(math.sqrt(n))
+    shares = [i / side for i in range(1, side)]
+    cuts = df.agg(*[F.percentile_approx(key, shares) for key in (first, second)]).first()
+
+    def position(key: str, bounds: list | None) -> Column:
+        return F.size(F.filter(F.array(*[F.lit(b) for b in sorted(set(bounds or [0]))]), lambda bound: bound < F.col(key)))
+
+    row, along = position(first, cuts[0]), position(second, cuts[1])
+    cell = row * side + F.when(row % 2 == 0, along).otherwise(side - 1 - along)
+    placed = df.withColumn("_cell", cell)
+    placed = placed.repartitionByRange(n, F.col("_cell"), F.xxhash64(*[column(c) for c in df.columns]))
+    placed.sortWithinPartitions("_cell", first, second).drop("_cell").write.mode("overwrite").parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
     reader = spark.read
     if merge_schema:

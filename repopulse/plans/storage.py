@@ -6,6 +6,7 @@
 * Stars clustered by user id: range-partitioned and sorted before the write,
   so each file covers a narrow id range and its Parquet min/max statistics let
   a lookup by user skip every other file.
+* All activity in one fact table, clustered by user and by repository at once.
 """
 
 from __future__ import annotations
@@ -93,3 +94,34 @@ def clustered_stargazers(
     kept = loads.stargazer_rows(landed.stars(spark, landed_dir), initial_cursor)
     sinks.write_clustered(kept, path, "user_id")
     return spark.read.parquet(path).select("repo_id", "user_id", "starred_at")
+
+
+def activity_rows(landed_stars: DataFrame, landed_forks: DataFrame, landed_commits: DataFrame, initial_cursor=INITIAL) -> DataFrame:
+    """Every loaded star, fork and commit in common columns; events without an account have no ``user_id``."""
+
+    def facts(kept: DataFrame, activity: str, user: str, at: str, key: str) -> DataFrame:
+        return kept.select(
+            F.lit(activity).alias("activity"), "repo_id", F.col(user).alias("user_id"), F.col(at).alias("event_at"),
+            F.col(key).cast("string").alias("event_key"),
+        )
+
+    stars = loads.stargazer_rows(landed_stars, initial_cursor, ["repo_id", "user_id", "starred_at"])
+    forks = loads.fork_rows(landed_forks, initial_cursor, ["id", "repo_id", "created_at", "owner__id"])
+    commits = loads.commit_rows(landed_commits, initial_cursor, ["sha", "repo_id", "author_date", "author_id"])
+    return (
+        facts(stars, "star", "user_id", "starred_at", "user_id")
+        .unionByName(facts(forks, "fork", "owner__id", "created_at", "id"))
+        .unionByName(facts(commits, "commit", "author_id", "author_date", "sha"))
+    )
+
+
+def activity_facts(
+    spark: SparkSession, landed_dir: str, initial_cursor=INITIAL, warehouse: sinks.Warehouse | None = None
+) -> DataFrame:
+    """Write the fact table of all stars, forks and commits for lookups by user or repository, and read it back."""
+    configure(spark)
+    path = (warehouse or sinks.Warehouse(new_work_dir(spark, "fct_activity_events"))).mart("fct_activity_events")
+    tables = landed.stars(spark, landed_dir), landed.forks(spark, landed_dir), landed.commits(spark, landed_dir)
+    # Kept once, since cutting the keys into ranges, sampling them and writing each read the rows.
+    sinks.write_clustered_on_both(activity_rows(*tables, initial_cursor).checkpoint(), path, "repo_id", "user_id")
+    return spark.read.parquet(path)
