@@ -14,6 +14,7 @@ of Zstandard pass over, so archives can go to any store Spark can write to.
 
 from __future__ import annotations
 
+import datetime as dt
 import struct
 from collections.abc import Iterator
 
@@ -36,23 +37,29 @@ TRAINED_RECORDS = 500
 TRAINED_BYTES = 16_000
 #: Compressed bytes at which an archive is closed.
 ARCHIVE_BYTES = 32_000_000
+#: What a revisit record states about itself: its payload equals that of the record it refers to.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = "page_id long, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
 
-def record(page_id: int | None, url: str | None, digest: str, size: int, refers_to: int | None, payload: bytes, revisit: bool) -> bytes:
+def record(
+    page_id: int | None, url: str | None, digest: str, size: int, refers_to: int | None, payload: bytes, revisit: bool,
+    date: str = "1970-01-01T00:00:00Z",
+) -> bytes:
     """One WARC record. Revisits carry the payload's digest and length, but not the payload."""
     name = "null" if page_id is None else str(page_id)
     head = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
         f"WARC-Record-ID: <urn:page:{name}>",
+        f"WARC-Date: {date}",
         # A line break in an address would end the header.
         f"WARC-Target-URI: {' '.join((url or '').split())}",
         f"WARC-Payload-Digest: sha1:{digest}",
         f"X-Payload-Length: {size}",
     ]
     if revisit:
-        head.append(f"WARC-Refers-To: <urn:page:{refers_to}>")
+        head += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {REVISIT_PROFILE}"]
         payload = b""
     head.append(f"Content-Length: {len(payload)}")
     return "\r\n".join(head).encode("utf-8") + b"\r\n\r\n" + payload + b"\r\n\r\n"
@@ -89,7 +96,7 @@ def train_dictionary(pages: DataFrame) -> bytes:
         return b""
 
 
-def _archives(dictionary: bytes):
+def _archives(dictionary: bytes, date: str):
     """A task over pages that returns whole archives."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +110,7 @@ def _archives(dictionary: bytes):
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                frames.append(compressor.compress(record(*row)))
+                frames.append(compressor.compress(record(*row, date)))
                 size += len(frames[-1])
                 if size > ARCHIVE_BYTES:
                     yield archive()
@@ -137,9 +144,11 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows, held = [], 0
 
 
-def write_archives(pages: DataFrame, folder: str) -> None:
+def write_archives(pages: DataFrame, folder: str, captured_at: dt.datetime | None = None) -> None:
     """Write ``pages`` (``page_id, url, html``) as archives into a new ``folder``.
 
+    All records carry the time of the crawl, ``captured_at``; by default that of this call.
+
     A null ``html`` is an empty payload. Rows repeated with one id and payload are
     all responses. A null id counts as smaller than any other.
     """
@@ -160,7 +169,8 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         "page_id", "url", "digest", "size", F.when(revisit, F.col("_last")).alias("refers_to"), "payload",
         revisit.alias("revisit"),
     )
-    archives = map_batches(ready, _archives(train_dictionary(pages)), "archive binary")
+    date = (captured_at or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    archives = map_batches(ready, _archives(train_dictionary(pages), date), "archive binary")
     archives.select(F.col("archive").cast("string")).write.option("lineSep", EMPTY_FRAME).option(
         "maxRecordsPerFile", 1
     ).text(folder)

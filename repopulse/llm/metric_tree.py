@@ -42,7 +42,9 @@ class MetricTree:
     """An M-tree over integer vectors. Nodes are dicts of arrays, so a tree can be stored as bytes."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.root = self._page(ids, vectors.astype(np.float64), None)
+        vectors = vectors.astype(np.float64)
+        self.longest = float(np.linalg.norm(vectors, axis=1).max(initial=0))
+        self.root = self._page(ids, vectors, None)
 
     def _page(self, ids: np.ndarray, vectors: np.ndarray, parent: np.ndarray | None) -> dict:
         def to_parent(points: np.ndarray) -> np.ndarray:
@@ -70,8 +72,12 @@ class MetricTree:
     def search(self, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
         """The ``k`` best different (score, -id) of all vectors but those with id ``own``."""
         query = query.astype(np.float64)
-        # Scores are whole numbers, so half a point of slack covers all rounding of the bounds.
-        norm, slack = float(np.linalg.norm(query)), 0.5
+        norm = float(np.linalg.norm(query))
+        largest = norm * self.longest
+        # Scores are whole numbers. Half a point of slack covers the rounding of small bounds, the rest that of large ones.
+        slack = 0.5 + largest * (len(query) + 8) * 2.0 ** -50
+        # Doubles hold whole numbers up to 2^53 exactly; beyond, the rows' own scores are computed in integers.
+        exact = query.astype(np.int64) if largest >= 2 ** 52 else None
         best: list[tuple[int, int]] = []
         queue = [(-np.inf, 0, self.root, None)]
         pushed = 1
@@ -86,6 +92,8 @@ class MetricTree:
                 entries = np.flatnonzero(score_above + norm * (page["to_parent"] + radius) + slack >= worst)
             scores = vectors[entries] @ query
             if "ids" in page:
+                if exact is not None:
+                    scores = vectors[entries].astype(np.int64) @ exact
                 good = scores >= worst
                 for score, i in zip(scores[good].tolist(), page["ids"][entries[good]].tolist()):
                     found = (int(score), -i)
@@ -152,7 +160,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFra
     floor(256 x). Vectors that are null, or hold a null or a component that isn't
     finite, take no part, nor do rows without an id. A query isn't matched with
     rows of its own id, and vectors of different lengths don't match. Repeated
-    rows count once.
+    rows count once. Scores are exact as long as they fit into 64 bits.
     """
     prepare(vectors.sparkSession)
 

@@ -208,6 +208,29 @@ def test_search_counts_repeated_rows_once(spark):
     assert [r["vec_id"] for r in found] == [1, 2, 3, 4, 5]
 
 
+def test_large_scores_are_exact(spark):
+    """Scores beyond 2^53, which doubles can't tell apart."""
+    vectors = np.random.default_rng(3).integers(-2 ** 19, 2 ** 19, (400, 16)).astype(float)
+    vectors[7] = vectors[0] + np.eye(16)[0] / 256
+    table = spark.createDataFrame([*enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    found = metric_tree.top_matches(table, table.where("vec_id < 20")).orderBy("query_id", "rank").collect()
+    whole = [[int(x) for x in v] for v in np.floor(vectors * 256)]
+    expected = []
+    for q in range(20):
+        scores = {i: sum(a * b for a, b in zip(v, whole[q])) for i, v in enumerate(whole) if i != q}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:5]
+        expected += [(q, n + 1, i, scores[i]) for n, i in enumerate(best)]
+    assert max(e[3] for e in expected) > 2 ** 53 and [tuple(r) for r in found] == expected
+
+
+def test_records_state_what_the_format_requires():
+    for revisit in (False, True):
+        data = archive.record(1, "u", "0" * 40, 3, 2 if revisit else None, b"abc", revisit, "2024-05-01T00:00:00Z")
+        head = data.split(b"\r\n\r\n")[0].decode()
+        names = {line.split(":")[0] for line in head.split("\r\n")[1:]}
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= names and ("WARC-Profile" in names) == revisit
+
+
 def test_archives_round_trip(spark, tmp_path):
     large = "<p>" + prose(400)
     pages = spark.createDataFrame([(1, "u", large), (2, "v\nw", large), (3, None, None), (4, "x", "small"), (5, "y", "small")], "page_id long, url string, html string")
