@@ -88,9 +88,13 @@ def commit_trend(stg_weeks: DataFrame) -> DataFrame:
 
 
 def commit_activity_daily(stg_weeks: DataFrame, stg_days: DataFrame) -> DataFrame:
-    """Commits per week and weekday, active days only, newest week first."""
+    """Commits per week and weekday, active days only, newest week first.
+
+    Both sides are merged. Their files are tiny for the rows they hold, and Spark would
+    take one side for small enough to send to every task.
+    """
     days = stg_days.where(F.col("commits") > 0)
-    joined = stg_weeks.join(days, stg_weeks["_row_id"] == days["_parent_id"], "inner")
+    joined = stg_weeks.hint("merge").join(days, stg_weeks["_row_id"] == days["_parent_id"], "inner")
     return joined.select(
         "repo_id", "week_start", "day_index", weekday_name("day_index").alias("day_name"), "commits"
     ).orderBy("repo_id", F.desc("week_start"), "day_index")

@@ -102,3 +102,9 @@ def test_no_single_partition_exchange_before_reduction(spark, small_dir):
             continue
         for feed in single_partition_feeds(plan_text(job(spark, small_dir))):
             assert "partial_" in feed or "functions=[]" in feed, (name, feed[:120])
+
+
+def test_daily_counts_are_never_broadcast_to_their_weeks(spark, small_dir):
+    stg = reports.staging_from_landed(spark, small_dir)
+    text = plan_text(marts.commit_activity_daily(stg["stg_commit_activity"], stg["stg_commit_activity_days"]))
+    assert any("SortMergeJoin [_row_id" in line for line in text.split("\n"))
