@@ -108,3 +108,8 @@ def test_daily_counts_are_never_broadcast_to_their_weeks(spark, small_dir):
     stg = reports.staging_from_landed(spark, small_dir)
     text = plan_text(marts.commit_activity_daily(stg["stg_commit_activity"], stg["stg_commit_activity_days"]))
     assert any("SortMergeJoin [_row_id" in line for line in text.split("\n"))
+
+
+def test_weekly_statistics_are_never_broadcast_to_commits(spark, small_dir):
+    text = plan_text(commit_analytics.reconcile_weekly_commits(spark, small_dir))
+    assert any("SortMergeJoin [repo_id" in line and "day" in line for line in text.split("\n"))
