@@ -12,6 +12,7 @@ import time
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same, duck_for
 from repopulse.operators.sinks import Warehouse
@@ -62,6 +63,14 @@ def test_hourly_refresh_rerun_adds_nothing(spark, small_dir, landing, tmp_path):
     assert sorted(tuple(r) for r in again.collect()) == rows
 
 
+def test_refresh_cuts_one_large_file_into_even_parts(spark):
+    texts = spark.newSession().range(0, 400_000, 1, 1).select(F.lit("commits").alias("resource"), F.sha2(F.col("id").cast("string"), 512).alias("row"))
+    kept = refresh.keep_in_even_parts(texts)
+    largest = kept.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    kept.unpersist()
+    assert largest < 200_000
+
+
 @pytest.mark.parametrize("name", ["stream_commit_dedupe", "stream_fork_growth", "stream_star_counts_hourly"])
 def test_event_streams_restart_and_equal_batch(spark, small_dir, landing, tmp_path, name):
     job = getattr(event_streams, name)
