@@ -84,12 +84,14 @@ class WordEncoder:
         self._learn(set().union(*split).difference(self.ids))
         ids = self.ids
         for words in split:
-            yield np.frombuffer(b"".join([ids[w] for w in words]), "<u4")
+            yield np.frombuffer(b"".join(map(ids.__getitem__, words)), "<u4")
 
     def _learn(self, words: set[bytes]) -> None:
-        plain, other, alone = [], [], []
-        for word in words:
-            (alone if b"\0" in word or b"<|" in word else plain if word.isascii() else other).append(word)
+        joined = b" ".join(words)  # hardly any batch has words that must be encoded alone
+        alone = [w for w in words if b"\0" in w or b"<|" in w] if b"\0" in joined or b"<|" in joined else []
+        words = words.difference(alone)
+        plain = [w for w in words if w.isascii()]
+        other = [w for w in words if not w.isascii()]
         for word in alone:
             found = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
             self.ids[word] = np.array(found.ids, "<u4").tobytes()
@@ -102,12 +104,12 @@ class WordEncoder:
         """Ids of words from those of their pieces."""
         for at in range(0, len(words), ENCODED_WORDS):
             part = words[at:at + ENCODED_WORDS]
-            found = find("".join(w.decode("utf-8", "replace") + self.BREAK for w in part))
+            found = find(b"\0".join([*part, b""]).decode("utf-8", "replace"))
             self._learn_pieces(list(set(found).difference(self.pieces, self.BREAK)))
             self.pieces[self.BREAK] = BREAK_ID.tobytes()
             ids = b"".join(map(self.pieces.__getitem__, found))
             breaks = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == BREAK_ID)).tolist()
-            self.ids.update((w, ids[a:b]) for w, a, b in zip(part, [0, *(b + 4 for b in breaks)], breaks))
+            self.ids.update(zip(part, map(ids.__getitem__, map(slice, [0, *(b + 4 for b in breaks)], breaks))))
 
     def _learn_pieces(self, pieces: list[str]) -> None:
         """Encode many pieces as few texts, and part their ids where a piece ends."""
@@ -117,7 +119,7 @@ class WordEncoder:
             ids = np.concatenate(found)
             ends = (4 * np.flatnonzero(self.ends_piece[ids]) + 4).tolist()
             ids = ids.tobytes()
-            self.pieces.update((p, ids[a:b]) for p, a, b in zip(pieces, [0, *ends], ends))
+            self.pieces.update(zip(pieces, map(ids.__getitem__, map(slice, [0, *ends], ends))))
 
 
 class HarmonicBins:
