@@ -1,15 +1,15 @@
-"""Quality rules: simple counts, and the surprise of a character n-gram model.
-
-Spark counts all sequences of four character classes of the corpus. From these
-counts comes an interpolated Kneser-Ney model with three discounts for each order,
-stored as sorted arrays. As there are 64 classes, the model has at most 64^4 entries
-however large the corpus is, which bounds what is broadcast.
-
-A document's surprise is the mean number of bits per character. Each language has
-its own lower and upper limit, and documents outside them are rejected: noise lies
-above, and text that repeats itself lies below. The limits follow from the narrowest
-interval that holds half of the language's documents. Junk lies outside that interval
-and can't widen it much, even if a third of the documents are junk.
+"""Quality rules: simple counts, and the surprise of a model of word sequences.
+
+The model (:mod:`repopulse.llm.word_model`) is trained on the whole corpus. Words that are
+too rare to be listed are spelled by a character model: an interpolated Kneser-Ney model
+with three discounts for each order, over sequences of four character classes. As there
+are 64 classes, it has at most 64^4 entries however many words there are.
+
+A document's surprise is the mean number of bits per word. Each language has
+its own lower and upper limit, and documents outside them are rejected: noise and words
+in no order lie above, and text that repeats itself lies below. The limits follow from the
+narrowest interval that holds half of the language's documents. Junk lies outside that
+interval and can't widen it much, even if a third of the documents are junk.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm.symbols import CLASS_BITS, CLASSES, class_grams, text_classes
-from repopulse.llm.tables import free_worker, map_batches, prepare, read_table
+from repopulse.llm.tables import free_worker, map_batches, prepare, read_table, store
+from repopulse.llm.word_model import Vocabulary, discounts, score_words, spelled
+from repopulse.llm.words import split_words
 
 ORDER = 4
 MIN_WORDS = 50
@@ -59,11 +61,15 @@ def base_counts(text: bytes) -> tuple[int, int, int, int, int]:
     )
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All sequences of ORDER classes of a partition, with their counts."""
+def _count_grams(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """All sequences of ORDER classes in the words of a partition that are not listed, with their counts."""
     grams, counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
     for batch in batches:
-        classes, starts = text_classes([t or b"" for t in batch.column(0).to_pylist()], ORDER - 1)
+        words = split_words(batch.column(0).to_pylist())
+        rare = spelled(words, np.flatnonzero(vocabulary.numbers(words.hashes) == 0))
+        if not rare:
+            continue
+        classes, starts = text_classes(rare, ORDER - 1)
         whole = np.ones(len(classes), bool)
         for i in range(ORDER - 1):  # sequences that run into the next text
             whole[np.maximum(starts[1:] - 1 - i, 0)] = False
@@ -85,12 +91,11 @@ class NgramModel:
         for size in range(ORDER - 1, 0, -1):
             # Lower orders count how many different classes a sequence follows.
             tables.append(np.unique(tables[-1][0] & (CLASSES ** size - 1), return_counts=True))
+        #: Bits of each sequence that was looked up before.
+        self.known_bits: np.ndarray | None = None
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
         for keys, times in reversed(tables):
-            ones, twos, threes, fours = (max(int((times == i).sum()), 1) for i in (1, 2, 3, 4))
-            share = ones / (ones + 2 * twos)
-            discounts = np.clip([0, 1 - 2 * share * twos / ones, 2 - 3 * share * threes / twos, 3 - 4 * share * fours / threes], 0, [0, 0.95, 1.9, 2.85])
-            taken = discounts[np.minimum(times, 3)]
+            taken = discounts(times)[np.minimum(times, 3)]
             contexts, at = np.unique(keys >> CLASS_BITS, return_inverse=True)
             total = np.bincount(at, times)
             left = np.maximum(np.bincount(at, taken), 1e-6) / total
@@ -113,23 +118,27 @@ class NgramModel:
             found[new] = weight * self.probability(grams[new] & (CLASSES ** (level - 1) - 1), level - 1)
         return found
 
-    def surprise(self, texts: list[bytes]) -> np.ndarray:
-        """Mean bits per character of each text; zero for empty ones."""
-        classes, starts = text_classes(texts, ORDER - 1)
-        sizes = np.diff(np.r_[starts, len(classes)]) - ORDER + 1
-        if not sizes.sum():
-            return np.zeros(len(texts))
+    def bits(self, words: list[bytes]) -> np.ndarray:
+        """Bits of the spelling of each word."""
+        if not words:
+            return np.zeros(0)
+        if self.known_bits is None:
+            self.known_bits = np.full(CLASSES ** ORDER, np.nan, np.float16)
+        classes, starts = text_classes(words, ORDER - 1)
         bits = np.zeros(len(classes) - ORDER + 2)
         for at in range(0, len(bits) - 1, LOOKED_UP):
             grams = class_grams(classes[at:at + LOOKED_UP + ORDER - 1], ORDER)
-            bits[at + 1:at + 1 + len(grams)] = -np.log2(self.probability(grams))
+            found = self.known_bits[grams]
+            new = np.flatnonzero(np.isnan(found))
+            found[new] = self.known_bits[grams[new]] = -np.log2(self.probability(grams[new]))
+            bits[at + 1:at + 1 + len(grams)] = found
         np.cumsum(bits, out=bits)
-        return (bits[starts + sizes] - bits[starts]) / np.maximum(sizes, 1)
+        return bits[np.r_[starts[1:], len(classes)] - ORDER + 1] - bits[starts]
 
 
-def train_model(docs: DataFrame) -> NgramModel:
-    """Count the whole corpus and build its model."""
-    counted = map_batches(docs.select(F.col("text").cast("binary")), _count_grams, "gram long, times long")
+def train_spelling(texts: DataFrame, vocabulary: Vocabulary) -> NgramModel:
+    """A model of the spelling of all words that ``vocabulary`` doesn't list."""
+    counted = map_batches(texts.select("text"), lambda batches: _count_grams(batches, vocabulary), "gram long, times long")
     table = counted.groupBy("gram").agg(F.sum("times").alias("times")).toPandas()
     if not len(table):
         return NgramModel(np.zeros(1, np.int64), np.ones(1, np.int64))
@@ -137,18 +146,25 @@ def train_model(docs: DataFrame) -> NgramModel:
 
 
 def language_limits(scored: DataFrame) -> DataFrame:
-    """``_language, _lowest, _highest`` from the ``_language`` and ``_surprise`` of documents."""
+    """``_language, _highest, _rare`` from the ``_language``, ``_surprise`` and ``_alone`` of documents.
+
+    ``_highest`` is the upper limit of the surprise; ``_rare`` has both limits of the words alone.
+    """
+
+    def limits(quantiles: str) -> Column:
+        halves = F.transform(F.sequence(F.lit(0), F.lit(49)), lambda i: F.struct(
+            (F.get(quantiles, i + 51) - F.get(quantiles, i)).alias("width"), F.get(quantiles, i).alias("low"), F.get(quantiles, i + 51).alias("high")
+        ))
+        half = F.array_min(halves)
+        margin = LIMIT_WIDTHS * half["width"] + CHANCE_BITS / F.sqrt("_n")
+        return F.struct((half["low"] - margin).alias("lowest"), (half["high"] + margin).alias("highest"))
+
+    hundredths = [i / 100 for i in range(101)]
     spread = scored.groupBy("_language").agg(
-        F.percentile_approx("_surprise", [i / 100 for i in range(101)], 10000).alias("_q"), F.count("*").alias("_n")
-    )
-    halves = F.transform(F.sequence(F.lit(0), F.lit(49)), lambda i: F.struct(
-        (F.get("_q", i + 51) - F.get("_q", i)).alias("width"), F.get("_q", i).alias("low"), F.get("_q", i + 51).alias("high")
-    ))
-    half = F.col("_half")
-    margin = LIMIT_WIDTHS * half["width"] + CHANCE_BITS / F.sqrt("_n")
-    return spread.withColumn("_half", F.array_min(halves)).select(
-        "_language", (half["low"] - margin).alias("_lowest"), (half["high"] + margin).alias("_highest")
+        F.percentile_approx("_surprise", hundredths, 10000).alias("_bits"), F.percentile_approx("_alone", hundredths, 10000).alias("_rarity"),
+        F.count("*").alias("_n"),
     )
+    return spread.select("_language", limits("_bits")["highest"].alias("_highest"), limits("_rarity").alias("_rare"))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -159,43 +175,36 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     within their language's limits. Null texts have no words; a null language is a
     language of its own. Repeated rows are judged alike, and all columns stay.
     """
-    spark = prepare(docs.sparkSession)
-    model = spark.sparkContext.broadcast(train_model(docs))
+    prepare(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     language = F.coalesce(F.col("lang").cast("string"), F.lit(""))
+    texts = docs.select(text.alias("text"), F.xxhash64(text).alias("key"))
+    scores = store(score_words(texts, lambda vocabulary: train_spelling(texts, vocabulary)), "surprise").select(
+        F.col("key").alias("_scored"), F.col("bits").alias("_surprise"), F.col("alone").alias("_alone"), F.col("words").alias("_words")
+    )
 
-    def score_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Languages and surprise of the texts that have enough words to be judged."""
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            rows = [i for i, t in enumerate(texts) if len(t.split(None, MIN_WORDS - 1)) == MIN_WORDS]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(model.value.surprise([texts[i] for i in rows]), pa.float64())],
-                ["_language", "_surprise"],
-            )
-
-    @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, surprise double")
+    @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
     def measure(texts: pd.Series) -> pd.DataFrame:
         free_worker()
-        counts = pd.DataFrame(
+        return pd.DataFrame(
             [base_counts(t) for t in texts],
             columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         )
-        return counts.assign(surprise=model.value.surprise(texts.tolist()))
 
-    scored = map_batches(docs.select(language, text), score_long, "_language string, _surprise double")
-    limits = language_limits(scored).checkpoint()
+    long = docs.select(language.alias("_language"), F.xxhash64(text).alias("_key")).join(scores, F.col("_key") == F.col("_scored"))
+    limits = language_limits(long.where(F.col("_words") >= MIN_WORDS)).checkpoint()
     if limits.count() <= BROADCAST_LANGUAGES:  # else texts are shuffled to their language
         limits = F.broadcast(limits)
-    measured = docs.withColumn("_measured", measure(text)).withColumn("_own_language", language)
+    measured = docs.withColumn("_measured", measure(text)).withColumn("_own_language", language).withColumn("_key", F.xxhash64(text))
     m = measured["_measured"]
     failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
-    within = F.coalesce(m["surprise"].between(F.col("_lowest"), F.col("_highest")), F.lit(True))
-    return measured.join(limits, F.col("_own_language") == F.col("_language"), "left").select(
+    within = (F.col("_surprise") <= F.col("_highest")) & F.col("_alone").between(F.col("_rare.lowest"), F.col("_rare.highest"))
+    judged = measured.join(scores, F.col("_key") == F.col("_scored"), "left")
+    return judged.join(limits, F.col("_own_language") == F.col("_language"), "left").select(
         *[measured[c] for c in docs.columns],
         F.struct(
-            *[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "surprise")],
-            failed.alias("base_failed"), (~failed & within).alias("kept"),
+            *[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+            F.col("_surprise").alias("surprise"), F.col("_alone").alias("rarity"), failed.alias("base_failed"), (~failed & F.coalesce(within, F.lit(True))).alias("kept"),
         ).alias("_quality"),
     )
 
