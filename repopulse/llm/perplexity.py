@@ -204,7 +204,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         *[measured[c] for c in docs.columns],
         F.struct(
             *[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
-            F.col("_surprise").alias("surprise"), F.col("_alone").alias("rarity"), failed.alias("base_failed"), (~failed & F.coalesce(within, F.lit(True))).alias("kept"),
+            F.col("_surprise").alias("surprise"), failed.alias("base_failed"), (~failed & F.coalesce(within, F.lit(True))).alias("kept"),
         ).alias("_quality"),
     )
 

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repopulse.llm.tables import BATCH_ROWS, map_batches, store
+from repopulse.llm.tables import BATCH_ROWS, map_batches, store, trim_worker
 from repopulse.llm.words import Words, characters, mix, split_words
 
 #: Words with a count of their own below the sequences. All others are spelled.
@@ -36,14 +36,16 @@ FREQUENT_ONE_IN = 2000
 #: Words in one group of contexts, and in one block of texts, about.
 GROUP_WORDS = 2_000_000
 BLOCK_WORDS = 1_000_000
+#: Texts cut into words together; more of them take more memory.
+SPLIT_TEXTS = 200
 BLOCK_TEXTS = 1 << 15
 #: Sequences are scored in so many rounds, each of which frees the disk space of its shuffle.
 ROUNDS = 2
 #: Bits of a hash by which listed words are looked up.
 FIRST_BITS = 18
 WORD_BITS = np.uint64(24)
-#: Bits not needed to tell sequences apart that are only counted.
-UNUSED_BITS = np.uint64(16)
+#: Bits for the number of a listed word, at the end of sequences that are only counted.
+NUMBER_BITS = np.uint64(16)
 GRAM = np.dtype([("key", "<u8"), ("text", "<u2"), ("value", "<u2")])
 TEXT = np.dtype([("key", "<i8"), ("bits", "<f8"), ("words", "<i8"), ("chars", "<i8")])
 SUM = np.dtype([("text", "<u2"), ("bits", "<f4"), ("alone", "<f4")])
@@ -61,6 +63,12 @@ def discounts(times: np.ndarray) -> np.ndarray:
     return np.clip(found, 0, [0, 0.95, 1.9, 2.85])
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Different values in order. Sorting is much faster here than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][:len(values)]]
+
+
 class Vocabulary:
     """Listed words by hash: which are frequent, and in how many contexts each occurs."""
 
@@ -93,7 +101,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = split_words(batch.column(0).to_pylist())
         found, at, times = np.unique(words.hashes, return_inverse=True, return_counts=True)
-        pairs = np.unique(at * batch.num_rows + words.texts) // max(batch.num_rows, 1)
+        pairs = distinct(at * batch.num_rows + words.texts) // max(batch.num_rows, 1)
         yield pa.RecordBatch.from_arrays(
             [pa.array(found.view(np.int64)), pa.array(np.bincount(pairs, minlength=len(found))), pa.array(times)], ["word", "texts", "times"]
         )
@@ -125,17 +133,25 @@ def sequence_keys(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _deal(
     frame: DataFrame, vocabulary: Vocabulary, groups: range, total: int,
-    value: Callable[[Words, np.ndarray, np.ndarray], np.ndarray], scores: bool = True,
+    value: Callable[[Words, np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """The words of ``text`` dealt to those ``groups`` of ``total`` that hold their contexts.
 
-    ``value`` gives 16 bits for each chosen word. The first words of texts have no context;
+    ``value`` gives 16 bits for each chosen word, those of its bits alone. The first words of texts have no context;
     in the first round, their bits and the number of words go with the text's key. Without
-    ``scores``, nothing refers to the texts, and only equal sequences meet.
+    ``value``, nothing refers to the texts, and only equal sequences meet.
     """
+    scores = value is not None
 
     def cells(block: int, grams: np.ndarray, texts: np.ndarray) -> Iterator[tuple]:
-        grams = grams[np.argsort(grams["key"])]
+        if scores:  # order by the first bits of the keys, with the places in the last ones
+            bits = np.uint64(len(grams).bit_length())
+            places = np.sort(grams["key"] >> bits << bits | np.arange(len(grams), dtype=np.uint64))
+            grams = grams[places & (np.uint64(1) << bits) - np.uint64(1)]
+        else:
+            keys = distinct(grams["key"])
+            grams = np.zeros(len(keys), GRAM)
+            grams["key"] = keys
         ends = np.searchsorted(_group(grams["key"], total), np.arange(groups.start, groups.stop + 1))
         for group, start, end in zip(groups, ends, ends[1:]):
             own = texts if group == groups[block % len(groups)] else texts[:0]
@@ -146,7 +162,7 @@ def _deal(
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, grams, texts, n_texts, n_grams = TaskContext.get().partitionId() << 32, [], [], 0, 0
-        for batch in batches:
+        for batch in (b.slice(i, SPLIT_TEXTS) for b in batches for i in range(0, b.num_rows, SPLIT_TEXTS)):
             words = split_words(batch.column(0).to_pylist())
             keys = np.asarray(batch.column(1), np.int64)
             numbers = vocabulary.numbers(words.hashes)
@@ -154,7 +170,7 @@ def _deal(
             own = np.zeros(len(keys), TEXT)
             own["key"] = keys
             if not scores:
-                sequences = mix(sequences) >> UNUSED_BITS << UNUSED_BITS
+                sequences = mix(sequences) >> NUMBER_BITS << NUMBER_BITS | numbers.astype(np.uint64)
             elif groups.start == 0:
                 own["words"] = np.bincount(words.texts, minlength=len(keys))
                 own["chars"] = np.bincount(words.texts, characters(words), len(keys))
@@ -162,8 +178,10 @@ def _deal(
             group = _group(sequences, total)
             chosen = np.flatnonzero(~first & (group >= groups.start) & (group < groups.stop))
             found = np.empty(len(chosen), GRAM)
-            found["key"], found["value"] = sequences[chosen], value(words, numbers, chosen)
-            found["text"] = (n_texts + words.texts[chosen]) * 2 + (keys & 1)[words.texts[chosen]] if scores else 0
+            found["key"] = sequences[chosen]
+            if scores:
+                found["value"] = value(words, numbers, chosen)
+                found["text"] = (n_texts + words.texts[chosen]) * 2 + (keys & 1)[words.texts[chosen]]
             grams.append(found)
             texts.append(own if scores else own[:0])
             n_texts, n_grams = n_texts + len(own), n_grams + len(found)
@@ -196,10 +214,10 @@ def _grams(cells: pa.Table) -> list[np.ndarray]:
 
 def _count_contexts(cells: pa.Table) -> pa.Table:
     """In how many contexts of a group each listed word occurs; number zero is all others."""
-    grams = np.concatenate(_grams(cells))
-    _, at = np.unique(grams["key"], return_index=True)
-    numbers, contexts = np.unique(grams["value"][at], return_counts=True)
-    return pa.table({"number": pa.array(numbers, pa.int64()), "contexts": pa.array(contexts, pa.int64())})
+    sequences = distinct(np.concatenate([g["key"] for g in _grams(cells)]))
+    contexts = np.bincount((sequences & np.uint64(0xFFFF)).astype(np.int64))
+    numbers = np.flatnonzero(contexts)
+    return pa.table({"number": pa.array(numbers, pa.int64()), "contexts": pa.array(contexts[numbers], pa.int64())})
 
 
 def sequence_bits(keys: np.ndarray, halves: np.ndarray, lower: np.ndarray) -> np.ndarray:
@@ -253,6 +271,18 @@ def _score_block(groups: pa.Table) -> pa.Table:
     return pa.table({"key": texts["key"].copy(), "bits": bits, "alone": alone, "words": texts["words"].copy(), "chars": texts["chars"].copy()})
 
 
+def _trimmed(task: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """``task`` on one group, after which its worker gives back the memory it no longer uses."""
+
+    def run(group: pa.Table) -> pa.Table:
+        try:
+            return task(group)
+        finally:
+            trim_worker()
+
+    return run
+
+
 def _rounds(total: int) -> list[range]:
     """The groups of each round."""
     edges = [total * i // ROUNDS for i in range(ROUNDS + 1)]
@@ -271,10 +301,7 @@ def score_words(texts: DataFrame, train_spelling: Callable[[Vocabulary], object]
     vocabulary, n_words = list_words(texts)
     total = 1 + n_words // GROUP_WORDS
 
-    def number(words: Words, numbers: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        return numbers[chosen].astype(np.uint16)
-
-    counted = _deal(texts, vocabulary, range(total), total, number, scores=False).groupBy("cell").applyInArrow(_count_contexts, "number long, contexts long")
+    counted = _deal(texts, vocabulary, range(total), total).groupBy("cell").applyInArrow(_trimmed(_count_contexts), "number long, contexts long")
     found = store(counted.groupBy("number").agg(F.sum("contexts").alias("contexts")), "contexts", frees=True).toPandas()
     contexts = np.zeros(len(vocabulary.bits))
     contexts[found["number"]] = found["contexts"]
@@ -292,8 +319,8 @@ def score_words(texts: DataFrame, train_spelling: Callable[[Vocabulary], object]
 
     scored = []
     for groups in _rounds(total):
-        sums = _deal(texts, vocabulary, groups, total, alone).groupBy("cell").applyInArrow(_score_group, "block long, sums binary, texts binary")
-        scored.append(store(sums.groupBy("block").applyInArrow(_score_block, SCORES), "scores", frees=True))
+        sums = _deal(texts, vocabulary, groups, total, alone).groupBy("cell").applyInArrow(_trimmed(_score_group), "block long, sums binary, texts binary")
+        scored.append(store(sums.groupBy("block").applyInArrow(_trimmed(_score_block), SCORES), "scores", frees=True))
     every = scored[0]
     for more in scored[1:]:
         every = every.union(more)
