@@ -12,31 +12,21 @@ need no padding either.
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm.tables import keep_in_worker, map_batches, prepare, read_table, tokenizer_path
+from repopulse.llm.word_ids import WordEncoder
 
 SEQUENCE_TOKENS = 2048
 #: Id appended to every document.
 END_ID = 1
-#: Distinct words, and distinct pieces of them, whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
-#: Words handed to the tokenizer at once; its results take far more memory than the ids.
-ENCODED_WORDS = 5_000
-#: Pieces of words that the tokenizer gets as one text.
-LINE_PIECES = 200
-#: Takes the place of a token id between two words.
-BREAK_ID = np.uint32(2**32 - 1)
 #: Bits of a sequence id that number the sequences of one task.
 TASK_SEQUENCE_BITS = 40
 
@@ -45,83 +35,6 @@ PIECE_SCHEMA = (
 )
 
 
-class WordEncoder:
-    """Ids of whole texts, remembered word by word and piece by piece.
-
-    The tokenizer drops white space and never joins text across it, so a text's ids are
-    those of its white-space separated words, one after the other. It cuts a word further
-    into pieces: runs of letters, single digits and runs of other characters. Most new words
-    consist of known pieces, so few are left to be encoded.
-    """
-
-    PIECES = r"\x00|'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[^ {letters}{digits}\x00]+"
-    #: Follows each word when many are cut together. Words that hold it, or may hold a special token, are encoded alone.
-    BREAK = "\0"
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer, normalizers
-
-        # Tasks already use all cores, and each thread of the tokenizer would hold memory of its own.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.normalizer, self.no_normalizer = self.tokenizer.normalizer, normalizers.Sequence([])
-        ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]
-        self.ends_piece = np.isin(np.arange(self.tokenizer.get_vocab_size()), ends)
-        self.find = regex.compile(self.PIECES.format(letters=r"\p{L}", digits=r"\p{N}")).findall
-        self.find_ascii = re.compile(self.PIECES.format(letters="a-z", digits="0-9")).findall
-        self.ids: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def encode_batch(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """The ids of each text, after all unknown words of the texts have been encoded together."""
-        if len(self.ids) > REMEMBERED_WORDS:
-            self.ids = {}
-        if len(self.pieces) > REMEMBERED_WORDS:
-            self.pieces = {}
-        split = [text.split() for text in texts]
-        self._learn(set().union(*split).difference(self.ids))
-        ids = self.ids
-        for words in split:
-            yield np.frombuffer(b"".join(map(ids.__getitem__, words)), "<u4")
-
-    def _learn(self, words: set[bytes]) -> None:
-        joined = b" ".join(words)  # hardly any batch has words that must be encoded alone
-        alone = [w for w in words if b"\0" in w or b"<|" in w] if b"\0" in joined or b"<|" in joined else []
-        words = words.difference(alone)
-        plain = [w for w in words if w.isascii()]
-        other = [w for w in words if not w.isascii()]
-        for word in alone:
-            found = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
-            self.ids[word] = np.array(found.ids, "<u4").tobytes()
-        self.tokenizer.normalizer = self.no_normalizer  # pieces are normal already
-        self._learn_cut(plain, lambda text: self.find_ascii(text.lower()))
-        self._learn_cut(other, lambda text: self.find(self.normalizer.normalize_str(text)))
-        self.tokenizer.normalizer = self.normalizer
-
-    def _learn_cut(self, words: list[bytes], find: Callable[[str], list[str]]) -> None:
-        """Ids of words from those of their pieces."""
-        for at in range(0, len(words), ENCODED_WORDS):
-            part = words[at:at + ENCODED_WORDS]
-            found = find(b"\0".join([*part, b""]).decode("utf-8", "replace"))
-            self._learn_pieces(list(set(found).difference(self.pieces, self.BREAK)))
-            self.pieces[self.BREAK] = BREAK_ID.tobytes()
-            ids = b"".join(map(self.pieces.__getitem__, found))
-            breaks = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == BREAK_ID)).tolist()
-            self.ids.update(zip(part, map(ids.__getitem__, map(slice, [0, *(b + 4 for b in breaks)], breaks))))
-
-    def _learn_pieces(self, pieces: list[str]) -> None:
-        """Encode many pieces as few texts, and part their ids where a piece ends."""
-        lines = [" ".join(pieces[at:at + LINE_PIECES]) for at in range(0, len(pieces), LINE_PIECES)]
-        found = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
-        if found:
-            ids = np.concatenate(found)
-            ends = (4 * np.flatnonzero(self.ends_piece[ids]) + 4).tolist()
-            ids = ids.tobytes()
-            self.pieces.update(zip(pieces, map(ids.__getitem__, map(slice, [0, *ends], ends))))
-
-
 class HarmonicBins:
     """The open sequences of one task, one per class of piece lengths."""
 

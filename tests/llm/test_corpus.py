@@ -83,6 +83,14 @@ def test_remembered_pieces_equal_the_tokenizer():
         assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_that_differ_in_case_or_punctuation_are_encoded_once():
+    encoder = packing.WordEncoder(tokenizer_path("word_bpe_49k.json"))
+    list(encoder.encode_batch([b"the house, the garden."]))
+    encoder.tokenizer = None  # nothing is left to be encoded
+    first, second = encoder.encode_batch([b"The GARDEN, the House.", b"garden.house"])
+    assert len(first) == 6 and second.tolist() == [first[1], first[5], first[4]]
+
+
 def test_codec_equals_the_tokenizer_and_round_trips(docs):
     path = tokenizer_path("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
