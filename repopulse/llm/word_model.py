@@ -16,7 +16,8 @@ each half is scored with the counts of the other.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ BLOCK_WORDS = 1_000_000
 #: Texts cut into words together; more of them take more memory.
 SPLIT_TEXTS = 200
 BLOCK_TEXTS = 1 << 15
+#: Cells of a block that are handed to Spark together.
+BATCH_CELLS = 10
 #: Sequences are scored in so many rounds, each of which frees the disk space of its shuffle.
 ROUNDS = 2
 #: Bits of a hash by which listed words are looked up.
@@ -146,20 +149,34 @@ def _deal(
     def cells(block: int, grams: np.ndarray, texts: np.ndarray) -> Iterator[tuple]:
         if scores:  # order by the first bits of the keys, with the places in the last ones
             bits = np.uint64(len(grams).bit_length())
-            places = np.sort(grams["key"] >> bits << bits | np.arange(len(grams), dtype=np.uint64))
-            grams = grams[places & (np.uint64(1) << bits) - np.uint64(1)]
+            order = grams["key"] >> bits
+            order <<= bits
+            order |= np.arange(len(grams), dtype=np.uint64)
+            order.sort()
         else:
-            keys = distinct(grams["key"])
-            grams = np.zeros(len(keys), GRAM)
-            grams["key"] = keys
-        ends = np.searchsorted(_group(grams["key"], total), np.arange(groups.start, groups.stop + 1))
+            order = distinct(grams["key"])
+        ends = [*np.searchsorted(order, _first_keys(groups, total)), len(order)]
         for group, start, end in zip(groups, ends, ends[1:]):
             own = texts if group == groups[block % len(groups)] else texts[:0]
             if end > start or len(own):
+                if scores:
+                    cell = grams[order[start:end] & (np.uint64(1) << bits) - np.uint64(1)]
+                else:
+                    cell = np.zeros(end - start, GRAM)
+                    cell["key"] = order[start:end]
                 # Bytes of equal weight stand together, as those of sorted keys are alike.
-                planes = grams[start:end].view(np.uint8).reshape(-1, GRAM.itemsize).T.tobytes()
+                planes = cell.view(np.uint8).reshape(-1, GRAM.itemsize).T.tobytes()
                 yield block, group, end - start, pa.compress(planes, "zstd", asbytes=True), own.tobytes()
 
+    def batches_of(block: int, grams: list[np.ndarray], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """The cells of a block, whose parts are freed as soon as they are joined."""
+        joined = np.concatenate(grams), np.concatenate(texts)
+        grams.clear()
+        for rows in batched(cells(block, *joined), BATCH_CELLS):
+            yield _batch(rows, CELLS)
+        del joined
+        trim_worker()
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, grams, texts, n_texts, n_grams = TaskContext.get().partitionId() << 32, [], [], 0, 0
         for batch in (b.slice(i, SPLIT_TEXTS) for b in batches for i in range(0, b.num_rows, SPLIT_TEXTS)):
@@ -186,10 +203,10 @@ def _deal(
             texts.append(own if scores else own[:0])
             n_texts, n_grams = n_texts + len(own), n_grams + len(found)
             if n_grams >= BLOCK_WORDS or n_texts > BLOCK_TEXTS - BATCH_ROWS:
-                yield _batch(cells(block, np.concatenate(grams), np.concatenate(texts)), CELLS)
+                yield from batches_of(block, grams, texts)
                 block, grams, texts, n_texts, n_grams = block + 1, [], [], 0, 0
         if texts:
-            yield _batch(cells(block, np.concatenate(grams), np.concatenate(texts)), CELLS)
+            yield from batches_of(block, grams, texts)
 
     return map_batches(frame.select("text", "key"), task, CELLS)
 
@@ -198,7 +215,12 @@ def _group(keys: np.ndarray, total: int) -> np.ndarray:
     return ((keys >> np.uint64(40)) * np.uint64(total) >> np.uint64(24)).astype(np.int64)
 
 
-def _batch(rows: Iterator[tuple], schema: str) -> pa.RecordBatch:
+def _first_keys(groups: range, total: int) -> np.ndarray:
+    """The smallest key that each group can hold."""
+    return np.array([-(-(group << 24) // total) << 40 for group in groups], np.uint64)
+
+
+def _batch(rows: Iterable[tuple], schema: str) -> pa.RecordBatch:
     kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary()}
     fields = [(name, kinds[kind]) for name, kind in (column.split() for column in schema.split(", "))]
     columns = list(zip(*rows)) or [()] * len(fields)
@@ -228,34 +250,42 @@ def sequence_bits(keys: np.ndarray, halves: np.ndarray, lower: np.ndarray) -> np
     if not len(keys):
         return np.zeros(0)
     order = np.argsort(keys)
-    keys, halves, chance = keys[order], halves[order], np.exp2(-lower[order])
+    keys, halves = keys[order], halves[order]
     new = np.r_[True, keys[1:] != keys[:-1]]
-    gram = np.cumsum(new) - 1
     contexts = keys[new] >> WORD_BITS
+    del keys
+    gram = np.cumsum(new) - 1
     context = np.cumsum(np.r_[True, contexts[1:] != contexts[:-1]]) - 1
+    del new, contexts
+    chance = np.exp2(-lower[order].astype(float))
     for half in (0, 1):
         times = np.bincount(gram[halves != half], minlength=len(context))
         taken = discounts(times)[np.minimum(times, 3)]
         total = np.bincount(context, times)
         left = np.where(total > 0, np.bincount(context, taken) / np.maximum(total, 1), 1.0)
         known = (times - taken) / np.maximum(total, 1)[context]
+        del times, taken
         own = np.flatnonzero(halves == half)
         chance[own] = known[gram[own]] + left[context[gram[own]]] * chance[own]
-    bits = np.empty(len(keys))
-    bits[order] = -np.log2(chance)
+        del known, own
+    del gram, context
+    bits = np.empty(len(order))
+    bits[order] = -np.log2(chance, out=chance)
     return bits
 
 
 def _score_group(cells: pa.Table) -> pa.Table:
     """The bits of all words of a group of contexts, summed for each text of each block."""
-    parts = _grams(cells)
-    grams = np.concatenate(parts)
-    alone = grams["value"].copy().view(np.float16).astype(float)
-    bits = sequence_bits(grams["key"], grams["text"] & 1, alone)
+    grams = np.concatenate(_grams(cells))
+    alone = grams["value"].copy().view(np.float16)
+    texts = grams["text"].copy()
+    keys = grams["key"].copy()
+    del grams
+    bits = sequence_bits(keys, texts & 1, alone)
     sums, end = [], 0
-    for part in parts:
-        start, end = end, end + len(part)
-        found, at = np.unique(part["text"] >> 1, return_inverse=True)
+    for size in cells.column("size").to_pylist():
+        start, end = end, end + size
+        found, at = np.unique(texts[start:end] >> 1, return_inverse=True)
         packed = np.empty(len(found), SUM)
         packed["text"], packed["bits"] = found, np.bincount(at, bits[start:end], len(found))
         packed["alone"] = np.bincount(at, alone[start:end], len(found))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from repopulse.llm import perplexity, word_model
 from repopulse.llm.words import split_words
@@ -31,6 +33,22 @@ def test_probabilities_equal_a_direct_computation():
                 assert math.isclose(bits, -math.log2(known + left * 2 ** -own), rel_tol=1e-9)
 
 
+def test_scoring_a_group_takes_little_memory():
+    """The groups are made up. Two tasks of an executor score groups of some million words at the same time."""
+    rng = np.random.default_rng(6)
+    grams = np.zeros(200_000, word_model.GRAM)
+    grams["key"] = np.sort(rng.integers(0, 1 << 40, len(grams), np.uint64))
+    grams["text"] = rng.integers(0, 2000, len(grams))
+    planes = pa.compress(grams.view(np.uint8).reshape(len(grams), -1).T.tobytes(), "zstd", asbytes=True)
+    cells = pa.table({"block": [0], "size": [len(grams)], "grams": pa.array([planes], pa.binary()), "texts": pa.array([b""], pa.binary())})
+    tracemalloc.start()
+    try:
+        word_model._score_group(cells)
+        assert tracemalloc.get_traced_memory()[1] < 110 * len(grams)
+    finally:
+        tracemalloc.stop()
+
+
 def test_words_of_a_batch_are_those_of_its_texts():
     texts = [b"", b" The the\tTHE\n", "é É a".encode(), b"x" * 70_000 + b" ab ba", b"ab"]
     words = split_words(texts)
